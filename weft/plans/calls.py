@@ -188,10 +188,12 @@ def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_callers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_callers(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Distinct callers per UTC day from mergeable HLL sketches (2**lg_k
+    buckets each; relative standard error about 0.8% at the default)."""
     calls = load(spark, data_dir, "call_records")
     return calls.groupBy(utc_day(F.col("started_at")).alias("day")).agg(
-        F.approx_count_distinct("caller", rsd).cast("double").alias("callers_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("caller", lg_k)).cast("double").alias("callers_estimate")
     )
 
 
