@@ -287,3 +287,5 @@ CALLER_OUT_DEGREE_SQL = (
 )
 
 EXPORT_EDGES_SQL = "SELECT caller AS src, callee AS dst, duration, call_type FROM call_records"
+
+CALL_TYPE_COUNTS_SQL = f"SELECT f[3] AS call_type, count(*)::BIGINT AS lines FROM {_CDR_FIELDS} WHERE len(f) >= 3 GROUP BY 1"

@@ -17,7 +17,8 @@ from weft.functions.fields import parse_id_set
 from weft.plans.sql import split_sql
 from weft.tables import load
 
-_EMPTY_IDS = F.array().cast("array<bigint>")
+def _empty_ids():
+    return F.array().cast("array<bigint>")
 
 
 def parsed_rows(friend_lists: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def _collect_sorted(pairs: DataFrame, owners: DataFrame, value: str, name: str)
     """Per owner, the sorted distinct values (an empty array when none)."""
     grouped = pairs.groupBy("member_id").agg(F.array_sort(F.collect_set(value)).alias(name))
     return owners.join(grouped, "member_id", "left").select(
-        "member_id", F.coalesce(F.col(name), _EMPTY_IDS).alias(name)
+        "member_id", F.coalesce(F.col(name), _empty_ids()).alias(name)
     )
 
 
@@ -120,9 +121,9 @@ def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
 _TOKENS = f"(SELECT member_id, friends, {split_sql('friends', ' ')} AS t FROM friend_lists)"
 
 _WELL_FORMED = (
-    "(SELECT member_id, list_sort(list_distinct(list_transform(t, x -> x::BIGINT))) AS ids FROM "
+    "(SELECT member_id, list_sort(list_distinct(list_transform(t, lambda x: x::BIGINT))) AS ids FROM "
     f"{_TOKENS} WHERE friends IS NOT NULL AND friends <> '' "
-    "AND list_bool_and(list_transform(t, x -> regexp_full_match(x, '[+-]?[0-9]+') "
+    "AND list_bool_and(list_transform(t, lambda x: regexp_full_match(x, '[+-]?[0-9]+') "
     "AND TRY_CAST(x AS BIGINT) IS NOT NULL)) IS NOT FALSE)"
 )
 
@@ -131,7 +132,7 @@ _PAIRS = f"(SELECT DISTINCT member_id AS u, unnest(ids) AS f FROM {_WELL_FORMED}
 FRIEND_ID_SETS_SQL = f"SELECT member_id, ids AS friend_ids FROM {_WELL_FORMED}"
 
 FRIEND_IDS_WITHOUT_SELF_SQL = (
-    f"SELECT member_id, list_filter(ids, x -> x <> member_id) AS friend_ids FROM {_WELL_FORMED}"
+    f"SELECT member_id, list_filter(ids, lambda x: x <> member_id) AS friend_ids FROM {_WELL_FORMED}"
 )
 
 MERGED_FRIEND_SETS_SQL = (

@@ -398,3 +398,8 @@ MEMBER_SENTENCES_SQL = (
 )
 
 MEMBERS_CSV_SQL = "SELECT member_id, name, age FROM members"
+
+MEMBER_AGE_ORDER_SQL = (
+    "SELECT member_id, name, age, "
+    "row_number() OVER (ORDER BY age ASC NULLS FIRST, member_id ASC, name ASC NULLS FIRST) AS position FROM members"
+)
