@@ -2,26 +2,31 @@
 
 Both algorithms take a number of rounds that grows with the logarithm of
 the path lengths rather than with the paths themselves, so long follow
-chains do not turn into hundreds of Spark jobs.  Every round is saved to the
-checkpoint folder, so plans stay one round deep and a lost executor only
-costs the current round.
+chains do not turn into hundreds of Spark jobs.  Several rounds are chained
+inside one job and the result is saved to the checkpoint folder, so plans
+stay a few rounds deep and a lost executor only costs the current batch.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators.graph import Graph
 from weft.storage import Scratch
 
+log = logging.getLogger(__name__)
+
 
 # ---------------------------------------------------------------------------
 # Weak components: alternating large-star and small-star (Kiveris et al.,
 # "Connected Components in MapReduce and Beyond", 2014).  Edges are kept
 # oriented as (hi, lo) with hi > lo.  The run ends when the edge set is a
 # forest of stars: no id is both a hi and a lo, and every hi has one edge.
-# Each star's centre is the lowest id of its component.
+# Each star's centre is the lowest id of its component.  Both steps leave a
+# star forest unchanged, so extra rounds in a batch are harmless.
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
@@ -61,7 +66,8 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(graph: Graph, scratch: Scratch, max_rounds: int = 200) -> DataFrame:
+def connected_components(graph: Graph, scratch: Scratch, max_rounds: int = 200,
+                         rounds_per_job: int = 1) -> DataFrame:
     """``(id, component)``: lowest id connected to each vertex, ignoring
     direction; isolated vertices label themselves."""
     edges = scratch.save(
@@ -72,18 +78,23 @@ def connected_components(graph: Graph, scratch: Scratch, max_rounds: int = 200)
     )
     rounds = 0
     while not _is_star_forest(edges):
-        rounds += 1
-        if rounds > max_rounds:
+        if rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        large = scratch.save(_large_star(edges), f"cc-{rounds}-large")
-        scratch.drop(f"cc-{rounds - 1}" if rounds > 1 else "cc-0")
-        edges = scratch.save(_small_star(large), f"cc-{rounds}")
-        scratch.drop(f"cc-{rounds}-large")
+        nxt = edges
+        for _ in range(rounds_per_job):
+            nxt = _small_star(_large_star(nxt))
+        previous = f"cc-{rounds}"
+        rounds += rounds_per_job
+        edges = scratch.save(nxt, f"cc-{rounds}")
+        scratch.drop(previous)
+    log.debug("weak components: %d rounds", rounds)
     labels = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     result = graph.vertices.select("id").join(labels, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )
-    return scratch.save(result, "components")
+    saved = scratch.save(result, "components")
+    scratch.drop(f"cc-{rounds}")
+    return saved
 
 
 # ---------------------------------------------------------------------------
@@ -95,79 +106,80 @@ def connected_components(graph: Graph, scratch: Scratch, max_rounds: int = 200)
 # rest repeats.  The lowest id of every (F, B) class finishes in the next
 # round, and chains split into singletons in one or two rounds.
 #
-# F and B come from min-label propagation with pointer jumping: a label is
+# F and B come from one min-label propagation over a direction-tagged graph
+# (dir 0: edges as given, dir 1: reversed), with pointer jumping: a label is
 # always a vertex that reaches v, and the label of that vertex reaches it
 # too, so ``label(v) = min(label(v), label(label(v)))`` stays sound and
 # shortens long paths geometrically.
 
-class _Stage:
-    def __init__(self, scratch: Scratch, name: str):
-        self.scratch = scratch
-        self.name = name
-        self.labels = scratch.spark.read.parquet(scratch.path(name)).select("id", "label")
-
-    def drop(self) -> None:
-        self.scratch.drop(self.name)
+def _propagation_step(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One step: take the lowest label among in-neighbours, then jump through
+    the (previous) label of that label.  ``labels`` is read, never the
+    intermediate result, so the step's plan holds each input once."""
+    incoming = (
+        edges.join(labels.select("dir", F.col("id").alias("src"), "label"), ["dir", "src"])
+        .groupBy("dir", F.col("dst").alias("id"))
+        .agg(F.min("label").alias("_in"))
+    )
+    spread = labels.join(incoming, ["dir", "id"], "left").select(
+        "dir", "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_in", "label")).alias("label")
+    )
+    via = labels.select("dir", F.col("id").alias("label"), F.col("label").alias("_via"))
+    return spread.join(via, ["dir", "label"], "left").select(
+        "dir", "id", "_old", F.least("label", F.coalesce("_via", "label")).alias("label")
+    )
 
 
-def _lowest_reacher(edges: DataFrame, scratch: Scratch, tag: str, max_rounds: int) -> "_Stage":
-    ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    labels = scratch.save(ids.withColumn("label", F.col("id")), f"{tag}-0")
+def _lowest_reachers(edges: DataFrame, scratch: Scratch, tag: str, max_steps: int) -> str:
+    """Propagate to a fixed point; returns the name of the saved label stage."""
+    ids = edges.select("dir", F.explode(F.array("src", "dst")).alias("id")).distinct()
+    current = f"{tag}-0"
+    labels = scratch.save(ids.withColumn("label", F.col("id")), current)
     step = 0
     while True:
+        if step >= max_steps:
+            raise RuntimeError(f"label propagation did not converge in {max_steps} steps")
+        nxt = _propagation_step(edges, labels)
+        marked = nxt.select("dir", "id", "label", (F.col("label") != F.col("_old")).alias("_changed"))
         step += 1
-        if step > max_rounds:
-            raise RuntimeError(f"label propagation did not converge in {max_rounds} rounds")
-        incoming = (
-            edges.join(labels.select(F.col("id").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("_in"))
-        )
-        spread = labels.join(incoming, "id", "left").select(
-            "id", F.col("label").alias("_old"), F.least("label", F.coalesce("_in", "label")).alias("label")
-        )
-        jumped = spread.join(
-            spread.select(F.col("id").alias("label"), F.col("label").alias("_via")), "label", "left"
-        ).select(
-            "id",
-            F.least("label", F.coalesce("_via", "label")).alias("label"),
-            "_old",
-        )
-        marked = jumped.select("id", "label", (F.col("label") != F.col("_old")).alias("_changed"))
-        saved = scratch.save(marked, f"{tag}-{step}")
-        scratch.drop(f"{tag}-{step - 1}")
-        labels = saved.select("id", "label")
+        name = f"{tag}-{step}"
+        saved = scratch.save(marked, name)
+        scratch.drop(current)
+        current = name
+        labels = saved.select("dir", "id", "label")
         if saved.filter("_changed").isEmpty():
-            return _Stage(scratch, f"{tag}-{step}")
+            log.debug("%s: labels stable after %d steps", tag, step)
+            return current
 
 
 def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: int = 10_000) -> DataFrame:
     """``(id, component)``: lowest id that each vertex reaches and is reached by.
 
-    Raises if ``max_rounds`` outer rounds are not enough, rather than
-    returning partial labels.
+    Raises if ``max_rounds`` rounds are not enough, rather than returning
+    partial labels.
     """
     edges = scratch.save(
         graph.edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "scc-edges-0"
     )
     outer = 0
-    finished = []
     while not edges.isEmpty():
         outer += 1
         if outer > max_rounds:
             raise RuntimeError(f"strong components did not converge in {max_rounds} rounds")
-        forward_stage = _lowest_reacher(edges, scratch, f"scc-{outer}-f", max_rounds)
-        backward_stage = _lowest_reacher(
-            edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")), scratch, f"scc-{outer}-b", max_rounds
+        tagged = edges.select(F.lit(0).alias("dir"), "src", "dst").unionByName(
+            edges.select(F.lit(1).alias("dir"), F.col("dst").alias("src"), F.col("src").alias("dst"))
+        )
+        stage = _lowest_reachers(tagged, scratch, f"scc-{outer}-labels", max_rounds)
+        labels = scratch.spark.read.parquet(scratch.path(stage))
+        classes = (
+            labels.filter(F.col("dir") == 0).select("id", F.col("label").alias("f"))
+            .join(labels.filter(F.col("dir") == 1).select("id", F.col("label").alias("b")), "id")
         )
-        forward, backward = forward_stage.labels, backward_stage.labels
-        classes = forward.withColumnRenamed("label", "f").join(backward.withColumnRenamed("label", "b"), "id")
         classes = scratch.save(classes, f"scc-{outer}-classes")
-        finished.append(
-            scratch.save(
-                classes.filter(F.col("f") == F.col("b")).select("id", F.col("f").alias("component")),
-                f"scc-done/round={outer}",
-            )
+        scratch.drop(stage)
+        scratch.save(
+            classes.filter(F.col("f") == F.col("b")).select("id", F.col("f").alias("component")),
+            f"scc-done/round={outer}",
         )
         open_ = classes.filter(F.col("f") != F.col("b"))
         kept = (
@@ -179,15 +191,15 @@ def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: in
         edges = scratch.save(kept, f"scc-edges-{outer}")
         scratch.drop(f"scc-edges-{outer - 1}")
         scratch.drop(f"scc-{outer}-classes")
-        forward_stage.drop()
-        backward_stage.drop()
-    done = (
-        scratch.spark.read.parquet(scratch.path("scc-done")).select("id", "component")
-        if finished else None
-    )
+        if log.isEnabledFor(logging.DEBUG):
+            log.debug("strong components round %d: %d edges left", outer, edges.count())
     vertices = graph.vertices.select("id")
-    if done is None:
+    if outer == 0:
         result = vertices.select("id", F.col("id").alias("component"))
     else:
+        done = scratch.spark.read.parquet(scratch.path("scc-done")).select("id", "component")
         result = vertices.join(done, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
-    return scratch.save(result, "scc-components")
+    saved = scratch.save(result, "scc-components")
+    scratch.drop(f"scc-edges-{outer}")
+    scratch.forget("scc-done")
+    return saved

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators.graph import Graph
-from weft.storage import Scratch
+from weft.storage import Scratch, path_exists
 
 
 def _links(graph: Graph) -> DataFrame:
@@ -28,47 +28,70 @@ def _links(graph: Graph) -> DataFrame:
     return pairs.join(out, "src").select("src", "dst", (F.col("_mult") / F.col("_out")).alias("share"))
 
 
+def _step(links: DataFrame, active: DataFrame, reset: float) -> DataFrame:
+    """Deltas received in one round from the ``active`` senders."""
+    return (
+        links.join(active, links.src == active.id)
+        .groupBy(F.col("dst").alias("id"))
+        .agg((F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("share"))).alias("delta"))
+    )
+
+
 def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_mass: float | None,
-         max_rounds: int | None) -> tuple[DataFrame, int]:
+         max_rounds: int | None, rounds_per_job: int) -> tuple[DataFrame, int]:
+    """Rounds are computed ``rounds_per_job`` at a time: each round of a batch
+    is derived from the previous one inside one plan, and all of them are
+    written together, partitioned by round.  Rounds after the last send
+    receive nothing and write no rows, so batching never changes a rank."""
     links = scratch.save(_links(graph), "links")
     active = links.select(F.col("src").alias("id")).distinct().withColumn("delta", F.lit(float(reset)))
     rounds = 0
     while True:
-        received = (
-            links.join(active, links.src == active.id)
-            .groupBy(F.col("dst").alias("id"))
-            .agg((F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("share"))).alias("delta"))
-        )
-        saved = scratch.save(received, f"rounds/round={rounds}")
-        rounds += 1
+        batch = []
+        senders = active
+        for _ in range(rounds_per_job):
+            received = _step(links, senders, reset)
+            batch.append(received.withColumn("round", F.lit(rounds)))
+            rounds += 1
+            senders = received.filter(F.col("delta") > F.lit(float(tol)))
+        written = batch[0]
+        for part in batch[1:]:
+            written = written.unionByName(part)
+        written.write.mode("append").partitionBy("round").parquet(scratch.path("rounds"))
+        last = scratch.spark.read.schema("id BIGINT, delta DOUBLE").parquet(
+            scratch.path(f"rounds/round={rounds - 1}")
+        ) if path_exists(scratch.spark, scratch.path(f"rounds/round={rounds - 1}")) else None
+        if last is None:
+            break
         if stop_mass is not None:
-            mass = saved.agg(F.sum("delta")).first()[0]
+            mass = last.agg(F.sum("delta")).first()[0]
             if mass is None or mass <= stop_mass:
                 break
-            active = saved.filter(F.col("delta") > 0)
-        else:
-            active = saved.filter(F.col("delta") > F.lit(float(tol)))
-            if active.isEmpty():
-                break
+        active = last.filter(F.col("delta") > F.lit(float(tol)))
+        if active.isEmpty():
+            break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-    gained = scratch.spark.read.parquet(scratch.path("rounds")).groupBy("id").agg(F.sum("delta").alias("_gain"))
+    gained = (
+        scratch.spark.read.parquet(scratch.path("rounds"))
+        .groupBy("id").agg(F.sum("delta").alias("_gain"))
+    )
     ranks = graph.vertices.select("id").join(gained, "id", "left").select(
         "id", (F.lit(float(reset)) + F.coalesce("_gain", F.lit(0.0))).alias("rank")
     )
     result = scratch.save(ranks, "ranks")
-    scratch.drop("rounds")
+    scratch.forget("rounds")
     scratch.drop("links")
     return result, rounds
 
 
 def pagerank(graph: Graph, scratch: Scratch, tol: float = 1e-4, reset: float = 0.15,
-             normalize: bool = False, max_rounds: int | None = None) -> DataFrame:
+             normalize: bool = False, max_rounds: int | None = None, rounds_per_job: int = 8) -> DataFrame:
     """``(id, rank)`` by delta propagation to a per-vertex tolerance.
 
     With ``normalize`` the ranks are scaled so they sum to the vertex count.
     """
-    ranks, _ = _run(graph, scratch, reset, tol, None, max_rounds)
+    ranks, _ = _run(graph, scratch, reset, tol, None, max_rounds, rounds_per_job)
     if not normalize:
         return ranks
     total, count = ranks.agg(F.sum("rank"), F.count(F.lit(1))).first()
@@ -77,7 +100,8 @@ def pagerank(graph: Graph, scratch: Scratch, tol: float = 1e-4, reset: float = 0
 
 
 def pagerank_fixed_point(graph: Graph, scratch: Scratch, rel_error: float = 0.01,
-                         reset: float = 0.15, max_rounds: int | None = None) -> DataFrame:
+                         reset: float = 0.15, max_rounds: int | None = None,
+                         rounds_per_job: int = 8) -> DataFrame:
     """``(id, rank)`` within ``rel_error`` of the exact solution of
     ``r(v) = reset + (1 - reset) * sum over u->v of r(u) / out(u)``.
 
@@ -87,5 +111,5 @@ def pagerank_fixed_point(graph: Graph, scratch: Scratch, rel_error: float = 0.01
     once that bound drops below ``rel_error * reset``.
     """
     stop_mass = rel_error * reset * reset / (1.0 - reset)
-    ranks, _ = _run(graph, scratch, reset, 0.0, stop_mass, max_rounds)
+    ranks, _ = _run(graph, scratch, reset, 0.0, stop_mass, max_rounds, rounds_per_job)
     return ranks

@@ -66,6 +66,12 @@ class Scratch:
         self._made.add(name)
         return self.spark.read.parquet(target)
 
+    def forget(self, name: str) -> None:
+        """Delete a folder that was written under this scratch root directly
+        (not through :meth:`save`), such as a partitioned append target."""
+        self._made.add(name)
+        self.drop(name)
+
     def drop(self, name: str) -> None:
         if name not in self._made:
             return
