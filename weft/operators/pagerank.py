@@ -72,10 +72,12 @@ def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_mass: fl
             break
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-    gained = (
-        scratch.spark.read.parquet(scratch.path("rounds"))
-        .groupBy("id").agg(F.sum("delta").alias("_gain"))
-    )
+    spark = scratch.spark
+    if path_exists(spark, scratch.path("rounds")):
+        received = spark.read.schema("id BIGINT, delta DOUBLE, round INT").parquet(scratch.path("rounds"))
+    else:
+        received = spark.createDataFrame([], "id BIGINT, delta DOUBLE")
+    gained = received.groupBy("id").agg(F.sum("delta").alias("_gain"))
     ranks = graph.vertices.select("id").join(gained, "id", "left").select(
         "id", (F.lit(float(reset)) + F.coalesce("_gain", F.lit(0.0))).alias("rank")
     )
