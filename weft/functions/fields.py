@@ -49,10 +49,9 @@ def replace_field(value, sep: str, index: int, replacement, n_fields: int) -> Co
     col = as_column(value)
     fields = split_fields(col, sep)
     new = as_column(replacement) if isinstance(replacement, Column) else F.lit(replacement)
-    rewritten = F.array_join(
-        F.transform(fields, lambda f, i: F.when(i == index, new).otherwise(f)), sep
-    )
-    return F.when(F.size(fields) == n_fields, rewritten).otherwise(col)
+    parts = [F.get(fields, i) for i in range(n_fields)]
+    parts[index] = new
+    return F.when(F.size(fields) == n_fields, F.concat_ws(sep, *parts)).otherwise(col)
 
 
 # A token is an id when it is a decimal integer that fits in 64 bits.

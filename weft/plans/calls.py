@@ -20,7 +20,7 @@ from weft.operators.ordering import with_position
 from weft.plans.sql import split_sql
 from weft.sources.text import write_text
 from weft.storage import Scratch
-from weft.tables import load
+from weft.tables import load, spread
 
 # Call-type markers: outgoing ("主叫") and incoming ("被叫"); a line that is
 # exactly "-" is the rejection sentinel and is always dropped.
@@ -36,10 +36,13 @@ def call_fields(line="line") -> Column:
     return split_fields(line, FIELD_SEP)
 
 
-def call_outcome(line="line") -> Column:
-    """Which cleaning rule applies to a raw line, first match wins."""
+def call_outcome(line="line", fields: Column | None = None) -> Column:
+    """Which cleaning rule applies to a raw line, first match wins.
+
+    ``fields`` is the line's split, when it is already a column.
+    """
     col = F.col(line) if isinstance(line, str) else line
-    fields = call_fields(col)
+    fields = call_fields(col) if fields is None else fields
     kind = field_at(fields, TYPE_FIELD)
     return (
         F.when(col == F.lit(SENTINEL), F.lit("sentinel"))
@@ -50,20 +53,32 @@ def call_outcome(line="line") -> Column:
     )
 
 
-def clean_call_line(line="line") -> Column:
+def _with_type(fields: Column, value: str) -> Column:
+    parts = [field_at(fields, i) for i in range(RECORD_FIELDS)]
+    parts[TYPE_FIELD] = F.lit(value)
+    return F.concat_ws(FIELD_SEP, *parts)
+
+
+def clean_call_line(line="line", fields: Column | None = None) -> Column:
     """The cleaned line, or null when the line is dropped."""
     col = F.col(line) if isinstance(line, str) else line
-    outcome = call_outcome(col)
+    fields = call_fields(col) if fields is None else fields
+    kind = field_at(fields, TYPE_FIELD)
     return (
-        F.when(outcome == "unchanged", col)
-        .when(outcome == "outgoing", replace_field(col, FIELD_SEP, TYPE_FIELD, OUTGOING, RECORD_FIELDS))
-        .when(outcome == "incoming", replace_field(col, FIELD_SEP, TYPE_FIELD, INCOMING, RECORD_FIELDS))
+        F.when(col == F.lit(SENTINEL), F.lit(None).cast("string"))
+        .when(F.size(fields) != RECORD_FIELDS, col)
+        .when(kind.contains(OUTGOING), _with_type(fields, OUTGOING))
+        .when(kind.contains(INCOMING), _with_type(fields, INCOMING))
     )
 
 
 def normalize_call_lines(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Kept lines after cleaning, one per kept input row: ``line``."""
-    return lines.select(clean_call_line(column).alias("line")).filter(F.col("line").isNotNull())
+    """Kept lines after cleaning, one per kept input row: ``line``.
+
+    The line is split once into a column; every rule reads that column.
+    """
+    split = lines.select(F.col(column).alias("_line"), call_fields(column).alias("_f"))
+    return split.select(clean_call_line(F.col("_line"), F.col("_f")).alias("line")).filter(F.col("line").isNotNull())
 
 
 @dataclass(frozen=True)
@@ -95,7 +110,8 @@ def summarize_call_types(lines: DataFrame, scratch: Scratch, column: str = "line
 def audit_call_cleaning(lines: DataFrame) -> DataFrame:
     """``day, outcome, lines``: rule outcomes per day folder."""
     day = F.regexp_extract(F.col("path"), r"cdr/([0-9]{8})/", 1)
-    return lines.groupBy(day.alias("day"), call_outcome("line").alias("outcome")).agg(
+    split = lines.select(day.alias("day"), "line", call_fields("line").alias("_f"))
+    return split.groupBy("day", call_outcome(F.col("line"), F.col("_f")).alias("outcome")).agg(
         F.count(F.lit(1)).alias("lines")
     )
 
@@ -130,6 +146,10 @@ def utc_day(ts: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Query functions over a folder of input tables.
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "cdr_lines"))
+
+
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "cdr_lines").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -139,34 +159,34 @@ def filter_not_equal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_call_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "cdr_lines").select("line", call_fields("line").alias("fields"))
+    return _lines(spark, data_dir).select("line", call_fields("line").alias("fields"))
 
 
 def call_type_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "cdr_lines").select("line", field_at(call_fields("line"), TYPE_FIELD).alias("call_type"))
+    return _lines(spark, data_dir).select("line", field_at(call_fields("line"), TYPE_FIELD).alias("call_type"))
 
 
 def call_field_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "cdr_lines").select("line", F.size(call_fields("line")).alias("n_fields"))
+    return _lines(spark, data_dir).select("line", F.size(call_fields("line")).alias("n_fields"))
 
 
 def replace_call_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = load(spark, data_dir, "cdr_lines")
+    lines = _lines(spark, data_dir)
     return lines.select(replace_field("line", FIELD_SEP, TYPE_FIELD, OUTGOING, RECORD_FIELDS).alias("line"))
 
 
 def call_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarize_call_types(load(spark, data_dir, "cdr_lines"), Scratch(spark, "call-type-summary"))
+    return summarize_call_types(_lines(spark, data_dir), Scratch(spark, "call-type-summary"))
 
 
 def normalize_call_types(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch = Scratch(spark, "normalize-call-types")
-    result = clean_call_files(spark, load(spark, data_dir, "cdr_lines"), scratch.path("kept"))
+    result = clean_call_files(spark, _lines(spark, data_dir), scratch.path("kept"))
     return spark.read.text(result.path).select(F.col("value").alias("line"))
 
 
 def call_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return audit_call_cleaning(load(spark, data_dir, "cdr_lines"))
+    return audit_call_cleaning(_lines(spark, data_dir))
 
 
 def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
