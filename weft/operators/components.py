@@ -152,17 +152,92 @@ def _lowest_reachers(edges: DataFrame, scratch: Scratch, tag: str, max_steps: in
             return current
 
 
-def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: int = 10_000) -> DataFrame:
+def _finish_locally(edges: DataFrame) -> DataFrame:
+    """Strong components of a small edge set in one task (the caller has
+    checked its size).  The helpers are nested so they travel with the task."""
+    import pandas as pd
+
+    def _tarjan_labels(src, dst) -> dict:
+        """Lowest-id strong component label of every vertex of a small edge list."""
+        adjacency: dict = {}
+        for s, d in zip(src, dst):
+            adjacency.setdefault(s, []).append(d)
+            adjacency.setdefault(d, [])
+        index: dict = {}
+        low: dict = {}
+        on_stack: set = set()
+        stack: list = []
+        label: dict = {}
+        counter = 0
+        for root in adjacency:
+            if root in index:
+                continue
+            index[root] = low[root] = counter
+            counter += 1
+            stack.append(root)
+            on_stack.add(root)
+            work = [(root, iter(adjacency[root]))]
+            while work:
+                v, neighbours = work[-1]
+                descended = False
+                for w in neighbours:
+                    if w not in index:
+                        index[w] = low[w] = counter
+                        counter += 1
+                        stack.append(w)
+                        on_stack.add(w)
+                        work.append((w, iter(adjacency[w])))
+                        descended = True
+                        break
+                    if w in on_stack:
+                        low[v] = min(low[v], index[w])
+                if descended:
+                    continue
+                work.pop()
+                if work:
+                    parent = work[-1][0]
+                    low[parent] = min(low[parent], low[v])
+                if low[v] == index[v]:
+                    members = []
+                    while True:
+                        w = stack.pop()
+                        on_stack.discard(w)
+                        members.append(w)
+                        if w == v:
+                            break
+                    lowest = min(members)
+                    for w in members:
+                        label[w] = lowest
+        return label
+
+    def solve(frame: "pd.DataFrame") -> "pd.DataFrame":
+        labels = _tarjan_labels(frame["src"].tolist(), frame["dst"].tolist())
+        return pd.DataFrame({"id": list(labels.keys()), "component": list(labels.values())}, dtype="int64")
+
+    return edges.groupBy(F.lit(0).alias("_all")).applyInPandas(solve, schema="id long, component long")
+
+
+def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: int = 10_000,
+                                  local_edge_limit: int = 20_000) -> DataFrame:
     """``(id, component)``: lowest id that each vertex reaches and is reached by.
 
-    Raises if ``max_rounds`` rounds are not enough, rather than returning
-    partial labels.
+    After the first distributed round, a remainder of at most
+    ``local_edge_limit`` edges (a fixed bound, checked by counting) is
+    finished in a single task with Tarjan's algorithm instead of more rounds
+    of Spark jobs.  Raises if ``max_rounds`` rounds are not enough, rather
+    than returning partial labels.
     """
     edges = scratch.save(
         graph.edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "scc-edges-0"
     )
+    edges_stage = "scc-edges-0"
     outer = 0
     while not edges.isEmpty():
+        if outer >= 1 and local_edge_limit and edges.count() <= local_edge_limit:
+            outer += 1
+            scratch.save(_finish_locally(edges), f"scc-done/round={outer}")
+            log.debug("strong components: remainder finished in one task after round %d", outer - 1)
+            break
         outer += 1
         if outer > max_rounds:
             raise RuntimeError(f"strong components did not converge in {max_rounds} rounds")
@@ -189,7 +264,8 @@ def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: in
             .select("src", "dst")
         )
         edges = scratch.save(kept, f"scc-edges-{outer}")
-        scratch.drop(f"scc-edges-{outer - 1}")
+        scratch.drop(edges_stage)
+        edges_stage = f"scc-edges-{outer}"
         scratch.drop(f"scc-{outer}-classes")
         if log.isEnabledFor(logging.DEBUG):
             log.debug("strong components round %d: %d edges left", outer, edges.count())
@@ -200,6 +276,6 @@ def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: in
         done = scratch.spark.read.parquet(scratch.path("scc-done")).select("id", "component")
         result = vertices.join(done, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
     saved = scratch.save(result, "scc-components")
-    scratch.drop(f"scc-edges-{outer}")
+    scratch.drop(edges_stage)
     scratch.forget("scc-done")
     return saved
