@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations used to check the graph jobs."""
+"""Brute-force plain-Python versions of the graph algorithms, used to check the jobs."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests import graph_reference as ref
+from tests import brute_force as ref
 from weft.operators.components import connected_components, strongly_connected_components
 from weft.operators.graph import Graph
 from weft.operators.pagerank import pagerank, pagerank_fixed_point
@@ -112,7 +112,7 @@ def random_graph(rng, n, m):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_random_graphs_against_reference(spark, seed):
+def test_random_graphs_against_brute_force(spark, seed):
     rng = random.Random(seed)
     vertices, edges = random_graph(rng, 60, 90)
     ids = rng.sample(range(10_000), len(vertices))         # scramble ids so order is not a hint

@@ -69,7 +69,7 @@ def test_ingest_keeps_latest_copy_and_replays_idempotently(spark, tmp_dir):
 
     schema = ("call_id BIGINT, caller BIGINT, callee BIGINT, duration INT, call_type STRING, "
               "started_at TIMESTAMP, received_at TIMESTAMP")
-    day = [dt.datetime(2017, 3, d) for d in range(1, 4)]
+    day = [dt.datetime(2017, 3, d) for d in range(1, 4)]  # made-up call records
     newer = spark.createDataFrame([(1, 10, 20, 5, "x", day[0], day[2]), (2, 11, 21, 6, None, day[0], day[0])], schema)
     older = spark.createDataFrame([(1, 10, 20, None, "y", day[0], day[1])], schema)
     source, ckpt = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "ckpt")

@@ -20,7 +20,7 @@ from weft.operators.ordering import with_position
 from weft.plans.sql import split_sql
 from weft.sources.text import write_text
 from weft.storage import Scratch
-from weft.tables import load, spread
+from weft.tables import load
 
 # Call-type markers: outgoing ("主叫") and incoming ("被叫"); a line that is
 # exactly "-" is the rejection sentinel and is always dropped.
@@ -147,7 +147,7 @@ def utc_day(ts: Column) -> Column:
 # Query functions over a folder of input tables.
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load(spark, data_dir, "cdr_lines"))
+    return load(spark, data_dir, "cdr_lines")
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +242,7 @@ def export_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the jobs whose result SQL can state.
+# Expected results as DuckDB SQL, for the jobs whose result SQL can state.
 
 _CDR_FIELDS = f"(SELECT path, line, {split_sql('line', ',')} AS f FROM cdr_lines)"
 

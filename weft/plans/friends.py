@@ -116,7 +116,7 @@ def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 
 _TOKENS = f"(SELECT member_id, friends, {split_sql('friends', ' ')} AS t FROM friend_lists)"
 

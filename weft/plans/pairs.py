@@ -42,7 +42,7 @@ def limit_rows(spark: SparkSession, data_dir: str, n: int = FIRST_ROWS) -> DataF
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the same arithmetic generator.
+# Expected results as DuckDB SQL, using the same arithmetic generator.
 
 _PAIRS = (
     "(SELECT i::INTEGER AS key, " + pseudo_random_int_sql("i", SEED) + " AS value "

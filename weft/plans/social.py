@@ -272,7 +272,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Expected results as DuckDB SQL.
 
 VERTICES_SQL = """
 SELECT member_id,

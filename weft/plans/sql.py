@@ -1,4 +1,4 @@
-"""Reusable SQL fragments for the reference queries kept beside each job."""
+"""Reusable SQL fragments for the expected-result SQL kept beside each job."""
 
 
 def split_sql(value: str, sep: str) -> str:

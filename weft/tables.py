@@ -9,16 +9,3 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over the session's parallelism when its scan is narrower.
-
-    Tables stored as a single row group read as one partition, so per-row
-    work (splitting and rewriting long lines) would run in one task.  Wide
-    scans, as on a cluster with many files, are returned unchanged and never
-    pay for a shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
