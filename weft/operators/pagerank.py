@@ -37,7 +37,7 @@ def _step(links: DataFrame, active: DataFrame, reset: float) -> DataFrame:
     )
 
 
-def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_mass: float | None,
+def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_delta: float | None,
          max_rounds: int | None, rounds_per_job: int) -> tuple[DataFrame, int]:
     """Rounds are computed ``rounds_per_job`` at a time: each round of a batch
     is derived from the previous one inside one plan, and all of them are
@@ -63,9 +63,9 @@ def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_mass: fl
         ) if path_exists(scratch.spark, scratch.path(f"rounds/round={rounds - 1}")) else None
         if last is None:
             break
-        if stop_mass is not None:
-            mass = last.agg(F.sum("delta")).first()[0]
-            if mass is None or mass <= stop_mass:
+        if stop_delta is not None:
+            largest = last.agg(F.max("delta")).first()[0]
+            if largest is None or largest <= stop_delta:
                 break
         active = last.filter(F.col("delta") > F.lit(float(tol)))
         if active.isEmpty():
@@ -107,11 +107,13 @@ def pagerank_fixed_point(graph: Graph, scratch: Scratch, rel_error: float = 0.01
     """``(id, rank)`` within ``rel_error`` of the exact solution of
     ``r(v) = reset + (1 - reset) * sum over u->v of r(u) / out(u)``.
 
-    Every vertex that received something keeps sending.  The ranks still
-    missing are bounded by ``(1 - reset) / reset`` times the total delta of
-    the last round, and every rank is at least ``reset``, so the run stops
-    once that bound drops below ``rel_error * reset``.
+    Every vertex that received something keeps sending.  What is still
+    missing from the ranks is ``sum_{j>=1} A^j d`` for the last round's deltas
+    ``d`` (``A`` the non-negative propagation step), which is at most
+    ``(I - A)^-1 d <= (max(d) / reset) * r``.  So once the largest delta of a
+    round is at most ``rel_error * reset``, every rank is within
+    ``rel_error`` of its exact value.
     """
-    stop_mass = rel_error * reset * reset / (1.0 - reset)
-    ranks, _ = _run(graph, scratch, reset, 0.0, stop_mass, max_rounds, rounds_per_job)
+    stop_delta = rel_error * reset
+    ranks, _ = _run(graph, scratch, reset, 0.0, stop_delta, max_rounds, rounds_per_job)
     return ranks
