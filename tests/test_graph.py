@@ -63,6 +63,14 @@ def test_cohort_components(spark, people):
     assert got == {3: (3, 3), 4: (4, 4), 5: (3, 5), 6: (3, 6)}
 
 
+def test_mutual_pairs(spark):
+    members = spark.createDataFrame([(1, "a", 1), (2, "b", 2)], "member_id long, name string, age int")
+    follows = spark.createDataFrame([(1, 2, 1), (2, 1, 1), (2, 1, 3), (3, 3, 1), (1, 3, 1), (4, 5, 1), (5, 4, 1)],
+                                    "src long, dst long, weight int")
+    got = sorted(tuple(r) for r in social.mutual_pairs(social.social_graph(members, follows)).collect())
+    assert got == [(1, "a", 2, "b"), (4, None, 5, None)]
+
+
 def test_missing_endpoints_become_vertices(spark):
     members = spark.createDataFrame([(1, "b", 3), (1, "a", 9), (1, None, 1), (2, "x", 5)],
                                     "member_id long, name string, age int")

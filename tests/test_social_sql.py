@@ -34,6 +34,7 @@ from weft.plans import social
     (social.sort_by_value, social.MEMBER_AGE_ORDER_SQL),
     (social.format_rows, social.MEMBER_SENTENCES_SQL),
     (social.csv_sink, social.MEMBERS_CSV_SQL),
+    (social.mutual_follows, social.MUTUAL_FOLLOWS_SQL),
 ])
 def test_social_queries_match_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)

@@ -236,6 +236,27 @@ def join_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def normalized_call_type(call_type="call_type") -> Column:
+    """Outgoing or incoming marker of a raw call type (outgoing wins), else null."""
+    col = F.col(call_type) if isinstance(call_type, str) else call_type
+    return F.when(col.contains(OUTGOING), F.lit(OUTGOING)).when(col.contains(INCOMING), F.lit(INCOMING))
+
+
+def durations_by_type(calls: DataFrame) -> DataFrame:
+    """``call_type, calls, total_duration, mean_duration`` per normalized type;
+    calls whose type has neither marker (or is null) are left out."""
+    typed = calls.select(normalized_call_type().alias("call_type"), "duration").filter(F.col("call_type").isNotNull())
+    return typed.groupBy("call_type").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum(F.col("duration").cast("bigint")).alias("total_duration"),
+        F.avg("duration").alias("mean_duration"),
+    )
+
+
+def call_duration_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return durations_by_type(load(spark, data_dir, "call_records"))
+
+
 def export_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = call_graph(load(spark, data_dir, "call_records"))
     return graph.edges.select("src", "dst", "duration", "call_type")
@@ -309,3 +330,9 @@ CALLER_OUT_DEGREE_SQL = (
 EXPORT_EDGES_SQL = "SELECT caller AS src, callee AS dst, duration, call_type FROM call_records"
 
 CALL_TYPE_COUNTS_SQL = f"SELECT f[3] AS call_type, count(*)::BIGINT AS lines FROM {_CDR_FIELDS} WHERE len(f) >= 3 GROUP BY 1"
+
+DURATION_BY_TYPE_SQL = (
+    "SELECT t AS call_type, count(*)::BIGINT AS calls, sum(duration)::BIGINT AS total_duration, "
+    "avg(duration) AS mean_duration FROM (SELECT CASE WHEN contains(call_type, '主叫') THEN '主叫' "
+    "WHEN contains(call_type, '被叫') THEN '被叫' END AS t, duration FROM call_records) WHERE t IS NOT NULL GROUP BY t"
+)

@@ -215,6 +215,27 @@ def cohort_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_component_table(load_graph(spark, data_dir), Scratch(spark, "cohort-components"))
 
 
+def mutual_pairs(graph: Graph) -> DataFrame:
+    """``member_a < member_b`` pairs that follow each other, with both names.
+
+    Parallel edges and self-loops are ignored.  The join is on the pair of
+    endpoints, so a heavily followed member does not concentrate work.
+    """
+    edges = graph.edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    pairs = edges.filter(F.col("src") < F.col("dst")).join(back, ["src", "dst"], "left_semi")
+    names = graph.vertices.select("id", "name")
+    return (
+        pairs.join(names.select(F.col("id").alias("src"), F.col("name").alias("name_a")), "src", "left")
+        .join(names.select(F.col("id").alias("dst"), F.col("name").alias("name_b")), "dst", "left")
+        .select(F.col("src").alias("member_a"), "name_a", F.col("dst").alias("member_b"), "name_b")
+    )
+
+
+def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mutual_pairs(load_graph(spark, data_dir))
+
+
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "members").select(F.col("member_id").alias("id"), "name")
 
@@ -403,3 +424,9 @@ MEMBER_AGE_ORDER_SQL = (
     "SELECT member_id, name, age, "
     "row_number() OVER (ORDER BY age ASC NULLS FIRST, member_id ASC, name ASC NULLS FIRST) AS position FROM members"
 )
+
+MUTUAL_FOLLOWS_SQL = (
+    "SELECT p.src AS member_a, a.name AS name_a, p.dst AS member_b, b.name AS name_b FROM "
+    "(SELECT DISTINCT f.src, f.dst FROM follows f JOIN follows g ON g.src = f.dst AND g.dst = f.src "
+    f"WHERE f.src < f.dst) p JOIN {_V} a ON a.member_id = p.src JOIN {_V} b ON b.member_id = p.dst"
+)
