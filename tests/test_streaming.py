@@ -80,3 +80,14 @@ def test_ingest_keeps_latest_copy_and_replays_idempotently(spark, tmp_dir):
     table.merge(older, 99)  # a replayed batch changes nothing
     got = {r.call_id: (r.duration, r.call_type) for r in table.read(spark).collect()}
     assert got == {1: (5, "x"), 2: (6, None)}
+
+
+def test_keyed_table_refuses_foreign_folders(spark, tmp_dir):
+    import pytest
+
+    folder = os.path.join(tmp_dir, "someone-elses")
+    spark.createDataFrame([(1,)], "x int").write.parquet(folder)
+    table = word_counts_table(folder, buckets=2)
+    with pytest.raises(ValueError):
+        table.merge(spark.createDataFrame([("w", 1)], "word string, count bigint"), 0)
+    assert spark.read.parquet(folder).count() == 1

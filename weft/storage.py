@@ -36,6 +36,16 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(p)]
 
 
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file (fails if it already exists)."""
+    fs, p = _filesystem(spark, path)
+    stream = fs.create(p, False)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+
+
 def rename_path(spark: SparkSession, source: str, target: str) -> None:
     fs, src = _filesystem(spark, source)
     _, dst = _filesystem(spark, target)

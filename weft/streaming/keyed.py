@@ -5,6 +5,10 @@ only the buckets its batch touches, picks the winning row per key, stages
 the result in the checkpoint folder and replaces just those buckets
 (dynamic partition overwrite).  The merge is idempotent, so a batch that is
 replayed after a crash leaves the table as a single run would.
+
+The table owns its folder: the first merge creates it together with a
+marker file, and a merge refuses to touch an existing folder without that
+marker, so only bucket files written by earlier merges are ever replaced.
 """
 
 from __future__ import annotations
@@ -12,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.storage import Scratch, path_exists
+from weft.storage import Scratch, path_exists, write_marker
 
 BUCKET = "bucket"
+MARKER = "_keyed_table"
 
 
 class KeyedTable:
@@ -38,7 +43,10 @@ class KeyedTable:
         if not touched:
             return
         rows = incoming.withColumn("_newer", F.lit(1))
-        if path_exists(spark, self.path):
+        exists = path_exists(spark, self.path)
+        if exists and not path_exists(spark, f"{self.path}/{MARKER}"):
+            raise ValueError(f"{self.path} exists and is not a keyed table; refusing to overwrite it")
+        if exists:
             current = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
             rows = current.select(*self.columns, BUCKET).withColumn("_newer", F.lit(0)).unionByName(rows)
         rank = F.struct(self.order, F.col("_newer")) if self.order is not None else F.col("_newer")
@@ -53,6 +61,8 @@ class KeyedTable:
             .partitionBy(BUCKET)
             .parquet(self.path)
         )
+        if not path_exists(spark, f"{self.path}/{MARKER}"):
+            write_marker(spark, f"{self.path}/{MARKER}", ",".join(self.keys))
         scratch.drop(f"epoch-{epoch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
