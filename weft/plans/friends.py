@@ -60,16 +60,17 @@ def friend_of_friend_candidates(friend_lists: DataFrame) -> DataFrame:
     """``member_id, candidates`` = (union of N(u) over u listing f) - f - N(f).
 
     Only members listed by someone and owning a well-formed row appear.
-    Friendship is taken as listed.  Each list is joined once onto the
-    members it names (hot lists are split by adaptive skew handling), its
-    co-listed pairs are deduplicated map-side before the shuffle, and only
-    the distinct candidates reach the final per-member collect.
+    Friendship is taken as listed.  Co-listed pairs come from a self-join of
+    the exploded pairs on the list owner, so no list is ever gathered into
+    one row; a very long list is a skewed join key that adaptive execution
+    splits on both sides.  Pairs are deduplicated map-side before the
+    shuffle, and only the distinct candidates reach the final per-member
+    collect.
     """
     pairs = friend_pairs(friend_lists)
-    lists = pairs.groupBy("member_id").agg(F.collect_list("friend").alias("_listed"))
     co_listed = (
-        pairs.join(lists, "member_id")
-        .select(F.col("friend").alias("f"), F.explode("_listed").alias("g"))
+        pairs.alias("a").join(pairs.alias("b"), "member_id")
+        .select(F.col("a.friend").alias("f"), F.col("b.friend").alias("g"))
         .filter(F.col("f") != F.col("g"))
         .distinct()
     )
