@@ -35,6 +35,7 @@ from weft.plans import social
     (social.format_rows, social.MEMBER_SENTENCES_SQL),
     (social.csv_sink, social.MEMBERS_CSV_SQL),
     (social.mutual_follows, social.MUTUAL_FOLLOWS_SQL),
+    (social.top_followed_per_age, social.TOP_FOLLOWED_PER_AGE_SQL),
 ])
 def test_social_queries_match_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)

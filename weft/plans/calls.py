@@ -208,6 +208,25 @@ def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def activity_by_caller_day(calls: DataFrame) -> DataFrame:
+    """``caller, day, calls, distinct_callees, total_duration`` per calling
+    number and UTC day of call start.
+
+    The exact distinct count is planned as two aggregations, the first keyed
+    by ``(caller, day, callee)``, so a number placing a large share of all
+    calls is spread by its callees before its per-day rows are combined.
+    """
+    return calls.groupBy("caller", utc_day(F.col("started_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.countDistinct("callee").alias("distinct_callees"),
+        F.sum(F.col("duration").cast("bigint")).alias("total_duration"),
+    )
+
+
+def caller_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity_by_caller_day(load(spark, data_dir, "call_records"))
+
+
 def approx_distinct_callers(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Distinct callers per UTC day from mergeable HLL sketches (2**lg_k
     buckets each; relative standard error about 0.8% at the default)."""
@@ -336,3 +355,9 @@ DURATION_BY_TYPE_SQL = (
     "avg(duration) AS mean_duration FROM (SELECT CASE WHEN contains(call_type, '主叫') THEN '主叫' "
     "WHEN contains(call_type, '被叫') THEN '被叫' END AS t, duration FROM call_records) WHERE t IS NOT NULL GROUP BY t"
 )
+
+CALLER_DAY_ACTIVITY_SQL = (
+    "SELECT caller, CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*)::BIGINT AS calls, "
+    "count(DISTINCT callee)::BIGINT AS distinct_callees, sum(duration)::BIGINT AS total_duration "
+    "FROM call_records GROUP BY 1, 2"
+)

@@ -8,7 +8,7 @@ directed follower to followed; repeats, parallel edges and self-loops count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.fields import format_sentence
@@ -25,6 +25,7 @@ from weft.tables import load
 ADULT_AGE = 30        # cohort threshold, inclusive
 OLDER_THAN = 30       # vertex filter threshold, exclusive
 HEAVY_WEIGHT = 5      # edge filter threshold, exclusive
+TOP_PER_AGE = 3       # members reported per age by follower count
 PAGERANK_TOL = 1e-4
 RESET_PROBABILITY = 0.15
 
@@ -236,6 +237,30 @@ def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutual_pairs(load_graph(spark, data_dir))
 
 
+def top_followed_by_age(graph: Graph, k: int = TOP_PER_AGE) -> DataFrame:
+    """Per age, the ``k`` members with the most followers (ties to the lower
+    id), ranked from 1.  Members nobody follows are left out; a null age is
+    a group of its own.
+
+    Follower counts are combined map-side before their shuffle, and the
+    ``rank <= k`` filter over a row-number window lets Spark keep only the
+    top ``k`` per age in every task before the rows move, so one very common
+    age sends at most ``k`` rows per task to its final sort.
+    """
+    counts = graph.in_degrees()
+    ranked = counts.join(graph.vertices.select("id", "name", "age"), "id").withColumn(
+        "rank",
+        F.row_number().over(Window.partitionBy("age").orderBy(F.col("in_degree").desc(), F.col("id").asc())),
+    )
+    return ranked.filter(F.col("rank") <= k).select(
+        "age", "rank", F.col("id").alias("member_id"), "name", F.col("in_degree").alias("followers")
+    )
+
+
+def top_followed_per_age(spark: SparkSession, data_dir: str, k: int = TOP_PER_AGE) -> DataFrame:
+    return top_followed_by_age(load_graph(spark, data_dir), k)
+
+
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "members").select(F.col("member_id").alias("id"), "name")
 
@@ -430,3 +455,10 @@ MUTUAL_FOLLOWS_SQL = (
     "(SELECT DISTINCT f.src, f.dst FROM follows f JOIN follows g ON g.src = f.dst AND g.dst = f.src "
     f"WHERE f.src < f.dst) p JOIN {_V} a ON a.member_id = p.src JOIN {_V} b ON b.member_id = p.dst"
 )
+
+TOP_FOLLOWED_PER_AGE_SQL = (
+    "SELECT age, rank, member_id, name, followers FROM (SELECT v.age, v.member_id, v.name, d.n AS followers, "
+    "row_number() OVER (PARTITION BY v.age ORDER BY d.n DESC, v.member_id ASC) AS rank "
+    f"FROM (SELECT dst, count(*)::BIGINT AS n FROM follows GROUP BY dst) d JOIN {_V} v ON v.member_id = d.dst) "
+    "WHERE rank <= 3"
+)
