@@ -7,9 +7,13 @@ that receives messages sets ``delta = (1 - reset) * sum`` and adds it to
 its rank; all others get delta 0.  The run stops when nothing is sent.
 Sinks pass nothing on and ranks are not rescaled unless asked.
 
-Only the deltas of one round move between rounds.  Each round's deltas are
-saved to the checkpoint folder, and the ranks are ``reset`` plus the sum of
-all deltas a vertex received, computed once at the end.
+Only the deltas of one round move between rounds.  The links are saved
+once, bucketed by sender into as many buckets as there are shuffle
+partitions; each round's received deltas come out of a grouping on the
+receiver with that same partitioning, so the next round joins them to the
+links without moving the links again.  Each round's deltas are saved to the
+checkpoint folder, and the ranks are ``reset`` plus the sum of all deltas a
+vertex received, computed once at the end.
 """
 
 from __future__ import annotations
@@ -28,6 +32,11 @@ def _links(graph: Graph) -> DataFrame:
     return pairs.join(out, "src").select("src", "dst", (F.col("_mult") / F.col("_out")).alias("share"))
 
 
+def _shuffle_partitions(spark) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _step(links: DataFrame, active: DataFrame, reset: float) -> DataFrame:
     """Deltas received in one round from the ``active`` senders."""
     return (
@@ -43,7 +52,7 @@ def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_delta: f
     is derived from the previous one inside one plan, and all of them are
     written together, partitioned by round.  Rounds after the last send
     receive nothing and write no rows, so batching never changes a rank."""
-    links = scratch.save(_links(graph), "links")
+    links = scratch.save_bucketed(_links(graph), "links", "src", _shuffle_partitions(scratch.spark))
     active = links.select(F.col("src").alias("id")).distinct().withColumn("delta", F.lit(float(reset)))
     rounds = 0
     while True:

@@ -65,6 +65,7 @@ class Scratch:
         self.spark = spark
         self.root = f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex}"
         self._made: set[str] = set()
+        self._tables: dict[str, str] = {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -76,6 +77,18 @@ class Scratch:
         self._made.add(name)
         return self.spark.read.parquet(target)
 
+    def save_bucketed(self, df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+        """Write ``df`` hash-bucketed and sorted by ``key`` and return it as a
+        table.  A join on ``key`` against data already hash-partitioned the
+        same way (for example the output of a grouping on that key with
+        ``buckets`` shuffle partitions) then moves neither side."""
+        target = self.path(name)
+        table = f"scratch_{uuid.uuid4().hex}"
+        df.write.bucketBy(buckets, key).sortBy(key).option("path", target).saveAsTable(table)
+        self._made.add(name)
+        self._tables[name] = table
+        return self.spark.table(table)
+
     def forget(self, name: str) -> None:
         """Delete a folder that was written under this scratch root directly
         (not through :meth:`save`), such as a partitioned append target."""
@@ -85,6 +98,10 @@ class Scratch:
     def drop(self, name: str) -> None:
         if name not in self._made:
             return
+        table = self._tables.pop(name, None)
+        if table is not None:
+            self.spark.catalog.dropTempView(table)
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
         fs, p = _filesystem(self.spark, self.path(name))
         fs.delete(p, True)
         self._made.discard(name)
