@@ -61,6 +61,7 @@ def test_utc_day_ignores_session_zone(spark):
     (calls.export_edges, calls.EXPORT_EDGES_SQL),
     (calls.call_duration_by_type, calls.DURATION_BY_TYPE_SQL),
     (calls.caller_day_activity, calls.CALLER_DAY_ACTIVITY_SQL),
+    (calls.reciprocal_call_pairs, calls.RECIPROCAL_CALL_PAIRS_SQL),
 ])
 def test_call_queries_match_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)

@@ -227,6 +227,30 @@ def caller_day_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity_by_caller_day(load(spark, data_dir, "call_records"))
 
 
+def reciprocal_pairs(calls: DataFrame) -> DataFrame:
+    """``number_a < number_b`` pairs that have called each other, with the
+    number of calls each way.  Calls to oneself are left out.
+
+    Calls are first counted per directed pair (combined map-side), and the
+    two directions meet in a join keyed by the pair itself, so a number that
+    takes part in a large share of all calls is spread over its partners.
+    """
+    directed = calls.filter(F.col("caller") != F.col("callee")).groupBy("caller", "callee").agg(
+        F.count(F.lit(1)).alias("calls")
+    )
+    forward = directed.filter(F.col("caller") < F.col("callee")).select(
+        F.col("caller").alias("number_a"), F.col("callee").alias("number_b"), F.col("calls").alias("calls_a_to_b")
+    )
+    backward = directed.filter(F.col("caller") > F.col("callee")).select(
+        F.col("callee").alias("number_a"), F.col("caller").alias("number_b"), F.col("calls").alias("calls_b_to_a")
+    )
+    return forward.join(backward, ["number_a", "number_b"])
+
+
+def reciprocal_call_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reciprocal_pairs(load(spark, data_dir, "call_records"))
+
+
 def approx_distinct_callers(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
     """Distinct callers per UTC day from mergeable HLL sketches (2**lg_k
     buckets each; relative standard error about 0.8% at the default)."""
@@ -361,3 +385,10 @@ CALLER_DAY_ACTIVITY_SQL = (
     "count(DISTINCT callee)::BIGINT AS distinct_callees, sum(duration)::BIGINT AS total_duration "
     "FROM call_records GROUP BY 1, 2"
 )
+
+RECIPROCAL_CALL_PAIRS_SQL = (
+    "SELECT a.caller AS number_a, a.callee AS number_b, a.n AS calls_a_to_b, b.n AS calls_b_to_a FROM "
+    "(SELECT caller, callee, count(*)::BIGINT AS n FROM call_records GROUP BY 1, 2) a JOIN "
+    "(SELECT caller, callee, count(*)::BIGINT AS n FROM call_records GROUP BY 1, 2) b "
+    "ON a.caller = b.callee AND a.callee = b.caller WHERE a.caller < a.callee"
+)
