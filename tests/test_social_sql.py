@@ -36,6 +36,7 @@ from weft.plans import social
     (social.csv_sink, social.MEMBERS_CSV_SQL),
     (social.mutual_follows, social.MUTUAL_FOLLOWS_SQL),
     (social.top_followed_per_age, social.TOP_FOLLOWED_PER_AGE_SQL),
+    (social.follower_age_gap, social.FOLLOWER_AGE_GAP_SQL),
 ])
 def test_social_queries_match_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)

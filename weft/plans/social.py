@@ -182,6 +182,26 @@ def average_follower_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_members(joined).select("member_id", "name", "mean_follower_age")
 
 
+def follower_age_gaps(graph: Graph) -> DataFrame:
+    """Per member of known age followed by someone of known age: how many
+    such follow edges there are and the mean of (own age - follower age)
+    over them.  Parallel edges each count, as in the follower mean."""
+    received = graph.aggregate_messages(
+        message={"age": F.col("src_age")},
+        merge={"aged_followers": F.count("age"), "mean_follower_age": F.avg("age")},
+        sender_attrs=["age"],
+    ).filter(F.col("aged_followers") > 0)
+    joined = graph.vertices.filter(F.col("age").isNotNull()).join(received, "id")
+    return _as_members(joined).select(
+        "member_id", "name", "age", "aged_followers",
+        (F.col("age") - F.col("mean_follower_age")).alias("mean_age_gap"),
+    )
+
+
+def follower_age_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return follower_age_gaps(load_graph(spark, data_dir))
+
+
 def follower_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return follower_profile_table(load_graph(spark, data_dir))
 
@@ -462,3 +482,10 @@ TOP_FOLLOWED_PER_AGE_SQL = (
     f"FROM (SELECT dst, count(*)::BIGINT AS n FROM follows GROUP BY dst) d JOIN {_V} v ON v.member_id = d.dst) "
     "WHERE rank <= 3"
 )
+
+FOLLOWER_AGE_GAP_SQL = (
+    "SELECT v.member_id, v.name, v.age, count(f.age)::BIGINT AS aged_followers, "
+    f"avg(v.age - f.age) AS mean_age_gap FROM follows e JOIN {_V} v ON v.member_id = e.dst "
+    f"JOIN {_V} f ON f.member_id = e.src WHERE v.age IS NOT NULL AND f.age IS NOT NULL "
+    "GROUP BY v.member_id, v.name, v.age"
+)
