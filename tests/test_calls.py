@@ -78,3 +78,27 @@ def test_distinct_callers_estimate_is_close(spark, data_root):
     ).fetchall())
     assert set(got) == set(exact)
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+
+
+def test_reciprocal_pairs_against_brute_force(spark):
+    # Made-up calls with repeats, a self-call, a one-way pair and a hot number.
+    rows = [(1, 2), (2, 1), (2, 1), (3, 3), (3, 3), (4, 5), (9, 1), (1, 9), (9, 2), (2, 9), (9, 4), (4, 9), (9, 4)]
+    df = spark.createDataFrame([(a, b, 10, "主叫") for a, b in rows],
+                               "caller long, callee long, duration int, call_type string")
+    counts = {}
+    for a, b in rows:
+        counts[(a, b)] = counts.get((a, b), 0) + 1
+    want = sorted((a, b, n, counts[(b, a)]) for (a, b), n in counts.items() if a < b and (b, a) in counts)
+    assert sorted(tuple(r) for r in calls.reciprocal_pairs(df).collect()) == want
+
+
+def test_activity_by_caller_day_splits_at_utc_midnight(spark):
+    df = spark.sql(
+        "SELECT * FROM VALUES "
+        "(1L, 2L, 10, TIMESTAMP '2017-03-01 23:59:59 UTC'), (1L, 2L, 5, TIMESTAMP '2017-03-02 00:00:00 UTC'), "
+        "(1L, 3L, 7, TIMESTAMP '2017-03-02 12:00:00 UTC'), (1L, 2L, 1, TIMESTAMP '2017-03-02 13:00:00 UTC') "
+        "AS t(caller, callee, duration, started_at)"
+    )
+    got = sorted((r.caller, str(r.day), r.calls, r.distinct_callees, r.total_duration)
+                 for r in calls.activity_by_caller_day(df).collect())
+    assert got == [(1, "2017-03-01", 1, 1, 10), (1, "2017-03-02", 3, 2, 13)]

@@ -174,3 +174,27 @@ def test_empty_edge_set(spark):
     assert as_dict(strongly_connected_components(graph, Scratch(spark, "t")), value="component") == {1: 1, 2: 2}
     assert as_dict(connected_components(graph, Scratch(spark, "t")), value="component") == {1: 1, 2: 2}
     assert as_dict(pagerank(graph, Scratch(spark, "t")), value="rank") == {1: 0.15, 2: 0.15}
+
+
+def test_top_followed_by_age_breaks_ties_by_id(spark):
+    # Made-up members: two ages with ties in follower counts, one member of unknown age.
+    members = spark.createDataFrame(
+        [(1, "a", 30), (2, "b", 30), (3, "c", 30), (4, "d", 30), (5, "e", 40), (6, "f", None)],
+        "member_id long, name string, age int",
+    )
+    follows = spark.createDataFrame(
+        [(9, 1, 1), (8, 1, 1), (9, 2, 1), (8, 2, 1), (9, 3, 1), (9, 4, 1), (9, 4, 1), (9, 5, 1), (9, 6, 1)],
+        "src long, dst long, weight int",
+    )
+    got = sorted((r.age if r.age is not None else -1, r.rank, r.member_id, r.followers)
+                 for r in social.top_followed_by_age(social.social_graph(members, follows), 3).collect())
+    # Member 4's two parallel edges both count; member 3 is fourth at age 30.
+    assert got == [(-1, 1, 6, 1), (30, 1, 1, 2), (30, 2, 2, 2), (30, 3, 4, 2), (40, 1, 5, 1)]
+
+
+def test_follower_age_gaps(people):
+    gaps = as_dict(social.follower_age_gaps(people), key="member_id", value="mean_age_gap")
+    # Alice (28) is followed by Bob (27) and David (42); Fran (50) by Charlie (65) and Ed (55).
+    assert gaps[1] == pytest.approx(28 - (27 + 42) / 2)
+    assert gaps[6] == pytest.approx(50 - (65 + 55) / 2)
+    assert set(gaps) == {1, 2, 3, 4, 6}
