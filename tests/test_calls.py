@@ -42,6 +42,17 @@ def test_utc_day_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def test_utc_hour_ignores_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        df = spark.sql(
+            "SELECT * FROM VALUES (TIMESTAMP '2017-03-01 23:30:00 UTC'), (TIMESTAMP '1969-12-31 22:15:00 UTC') AS t(ts)"
+        ).select(calls.utc_hour(F.col("ts")).alias("h"))
+        assert sorted(r.h for r in df.collect()) == [22, 23]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query, sql", [
     (calls.call_type_summary, calls.CALL_TYPE_SUMMARY_SQL),
@@ -62,6 +73,7 @@ def test_utc_day_ignores_session_zone(spark):
     (calls.call_duration_by_type, calls.DURATION_BY_TYPE_SQL),
     (calls.caller_day_activity, calls.CALLER_DAY_ACTIVITY_SQL),
     (calls.reciprocal_call_pairs, calls.RECIPROCAL_CALL_PAIRS_SQL),
+    (calls.call_hour_profile, calls.CALL_HOUR_PROFILE_SQL),
 ])
 def test_call_queries_match_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)

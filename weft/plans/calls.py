@@ -143,6 +143,11 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def utc_hour(ts: Column) -> Column:
+    """Hour of the day (0-23) of an instant in UTC, whatever the session time zone."""
+    return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
+
+
 # ---------------------------------------------------------------------------
 # Query functions over a folder of input tables.
 
@@ -296,6 +301,23 @@ def durations_by_type(calls: DataFrame) -> DataFrame:
     )
 
 
+def hourly_profile(calls: DataFrame) -> DataFrame:
+    """``hour, call_type, calls, mean_duration`` per UTC hour of call start
+    (0-23) and normalized call type; calls of neither type are left out."""
+    typed = calls.select(
+        utc_hour(F.col("started_at")).alias("hour"),
+        normalized_call_type().alias("call_type"),
+        "duration",
+    ).filter(F.col("call_type").isNotNull())
+    return typed.groupBy("hour", "call_type").agg(
+        F.count(F.lit(1)).alias("calls"), F.avg("duration").alias("mean_duration")
+    )
+
+
+def call_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hourly_profile(load(spark, data_dir, "call_records"))
+
+
 def call_duration_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations_by_type(load(spark, data_dir, "call_records"))
 
@@ -392,3 +414,10 @@ RECIPROCAL_CALL_PAIRS_SQL = (
     "(SELECT caller, callee, count(*)::BIGINT AS n FROM call_records GROUP BY 1, 2) b "
     "ON a.caller = b.callee AND a.callee = b.caller WHERE a.caller < a.callee"
 )
+
+CALL_HOUR_PROFILE_SQL = (
+    "SELECT hour(started_at AT TIME ZONE 'UTC')::INTEGER AS hour, t AS call_type, count(*)::BIGINT AS calls, "
+    "avg(duration) AS mean_duration FROM (SELECT started_at, duration, CASE WHEN contains(call_type, '主叫') "
+    "THEN '主叫' WHEN contains(call_type, '被叫') THEN '被叫' END AS t FROM call_records) WHERE t IS NOT NULL "
+    "GROUP BY 1, 2"
+)
