@@ -74,6 +74,7 @@ def test_utc_hour_ignores_session_zone(spark):
     (calls.caller_day_activity, calls.CALLER_DAY_ACTIVITY_SQL),
     (calls.reciprocal_call_pairs, calls.RECIPROCAL_CALL_PAIRS_SQL),
     (calls.call_hour_profile, calls.CALL_HOUR_PROFILE_SQL),
+    (calls.busiest_callees_per_day, calls.BUSIEST_CALLEES_SQL),
 ])
 def test_call_queries_match_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
@@ -114,3 +115,16 @@ def test_activity_by_caller_day_splits_at_utc_midnight(spark):
     got = sorted((r.caller, str(r.day), r.calls, r.distinct_callees, r.total_duration)
                  for r in calls.activity_by_caller_day(df).collect())
     assert got == [(1, "2017-03-01", 1, 1, 10), (1, "2017-03-02", 3, 2, 13)]
+
+
+def test_busiest_callees_by_day_ranks_ties_by_number(spark):
+    # Made-up calls over two UTC days; numbers 5 and 7 tie on the first day.
+    df = spark.sql(
+        "SELECT * FROM VALUES "
+        "(1L, 7L, TIMESTAMP '2017-03-01 01:00:00 UTC'), (2L, 7L, TIMESTAMP '2017-03-01 02:00:00 UTC'), "
+        "(1L, 5L, TIMESTAMP '2017-03-01 03:00:00 UTC'), (3L, 5L, TIMESTAMP '2017-03-01 23:59:59 UTC'), "
+        "(1L, 9L, TIMESTAMP '2017-03-01 04:00:00 UTC'), (1L, 8L, TIMESTAMP '2017-03-01 05:00:00 UTC'), "
+        "(1L, 9L, TIMESTAMP '2017-03-02 00:00:00 UTC') AS t(caller, callee, started_at)"
+    )
+    got = sorted((str(r.day), r.rank, r.callee, r.calls) for r in calls.busiest_callees_by_day(df, 3).collect())
+    assert got == [("2017-03-01", 1, 5, 2), ("2017-03-01", 2, 7, 2), ("2017-03-01", 3, 8, 1), ("2017-03-02", 1, 9, 1)]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.fields import field_at, replace_field, split_fields
@@ -30,6 +30,7 @@ SENTINEL = "-"
 FIELD_SEP = ","
 TYPE_FIELD = 2
 RECORD_FIELDS = 4
+TOP_CALLEES = 3       # numbers reported per day by calls received
 
 
 def call_fields(line="line") -> Column:
@@ -318,6 +319,27 @@ def call_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_profile(load(spark, data_dir, "call_records"))
 
 
+def busiest_callees_by_day(calls: DataFrame, k: int = TOP_CALLEES) -> DataFrame:
+    """``day, rank, callee, calls``: per UTC day of call start, the ``k``
+    most-called numbers (ties to the lower number), ranked from 1.
+
+    Calls are counted per ``(day, callee)`` with map-side combining, and the
+    ``rank <= k`` filter lets Spark keep only ``k`` rows per day in every
+    task before the final per-day sort.
+    """
+    counts = calls.groupBy(utc_day(F.col("started_at")).alias("day"), "callee").agg(
+        F.count(F.lit(1)).alias("calls")
+    )
+    order = Window.partitionBy("day").orderBy(F.col("calls").desc(), F.col("callee").asc())
+    return counts.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+        "day", "rank", "callee", "calls"
+    )
+
+
+def busiest_callees_per_day(spark: SparkSession, data_dir: str, k: int = TOP_CALLEES) -> DataFrame:
+    return busiest_callees_by_day(load(spark, data_dir, "call_records"), k)
+
+
 def call_duration_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations_by_type(load(spark, data_dir, "call_records"))
 
@@ -421,3 +443,9 @@ CALL_HOUR_PROFILE_SQL = (
     "THEN '主叫' WHEN contains(call_type, '被叫') THEN '被叫' END AS t FROM call_records) WHERE t IS NOT NULL "
     "GROUP BY 1, 2"
 )
+
+BUSIEST_CALLEES_SQL = (
+    "SELECT day, rank, callee, calls FROM (SELECT day, callee, calls, row_number() OVER "
+    "(PARTITION BY day ORDER BY calls DESC, callee ASC) AS rank FROM (SELECT CAST(started_at AT TIME ZONE 'UTC' "
+    "AS DATE) AS day, callee, count(*)::BIGINT AS calls FROM call_records GROUP BY 1, 2)) WHERE rank <= 3"
+)
