@@ -75,6 +75,7 @@ def test_utc_hour_ignores_session_zone(spark):
     (calls.reciprocal_call_pairs, calls.RECIPROCAL_CALL_PAIRS_SQL),
     (calls.call_hour_profile, calls.CALL_HOUR_PROFILE_SQL),
     (calls.busiest_callees_per_day, calls.BUSIEST_CALLEES_SQL),
+    (calls.long_call_share, calls.LONG_CALL_SHARE_SQL),
 ])
 def test_call_queries_match_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
@@ -128,3 +129,16 @@ def test_busiest_callees_by_day_ranks_ties_by_number(spark):
     )
     got = sorted((str(r.day), r.rank, r.callee, r.calls) for r in calls.busiest_callees_by_day(df, 3).collect())
     assert got == [("2017-03-01", 1, 5, 2), ("2017-03-01", 2, 7, 2), ("2017-03-01", 3, 8, 1), ("2017-03-02", 1, 9, 1)]
+
+
+def test_long_call_shares_against_brute_force(spark):
+    # Made-up calls: one number with many calls, a null duration, and a call
+    # exactly at the threshold, which is not long.
+    rows = [(1, 301), (1, 300), (1, None), (1, 5000), (2, 10), (3, 301)] + [(4, d) for d in range(0, 1000, 7)]
+    df = spark.createDataFrame(rows, "caller long, duration int")
+    want = {}
+    for caller, d in rows:
+        n, k = want.get(caller, (0, 0))
+        want[caller] = (n + 1, k + (1 if d is not None and d > 300 else 0))
+    got = {r.caller: (r.calls, r.long_calls, r.long_share) for r in calls.long_call_shares(df, 300).collect()}
+    assert got == {c: (n, k, k / n) for c, (n, k) in want.items()}

@@ -31,6 +31,7 @@ FIELD_SEP = ","
 TYPE_FIELD = 2
 RECORD_FIELDS = 4
 TOP_CALLEES = 3       # numbers reported per day by calls received
+LONG_CALL_SECONDS = 300  # a call lasting longer than this counts as long
 
 
 def call_fields(line="line") -> Column:
@@ -340,6 +341,27 @@ def busiest_callees_per_day(spark: SparkSession, data_dir: str, k: int = TOP_CAL
     return busiest_callees_by_day(load(spark, data_dir, "call_records"), k)
 
 
+def long_call_shares(calls: DataFrame, threshold: int = LONG_CALL_SECONDS) -> DataFrame:
+    """``caller, calls, long_calls, long_share`` per calling number: how many
+    of its calls lasted longer than ``threshold`` seconds, and that count as
+    a share of all its calls.  Calls of unknown duration count as calls but
+    not as long ones.
+
+    One aggregation keyed by caller with map-side partial sums, so a number
+    placing a large share of all calls arrives at its reducer as one partial
+    row per task, not as its raw calls.
+    """
+    long_call = F.when(F.col("duration") > F.lit(threshold), F.lit(1)).otherwise(F.lit(0))
+    counted = calls.groupBy("caller").agg(
+        F.count(F.lit(1)).alias("calls"), F.sum(long_call).cast("bigint").alias("long_calls")
+    )
+    return counted.withColumn("long_share", F.col("long_calls") / F.col("calls"))
+
+
+def long_call_share(spark: SparkSession, data_dir: str, threshold: int = LONG_CALL_SECONDS) -> DataFrame:
+    return long_call_shares(load(spark, data_dir, "call_records").select("caller", "duration"), threshold)
+
+
 def call_duration_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations_by_type(load(spark, data_dir, "call_records"))
 
@@ -449,3 +471,8 @@ BUSIEST_CALLEES_SQL = (
     "(PARTITION BY day ORDER BY calls DESC, callee ASC) AS rank FROM (SELECT CAST(started_at AT TIME ZONE 'UTC' "
     "AS DATE) AS day, callee, count(*)::BIGINT AS calls FROM call_records GROUP BY 1, 2)) WHERE rank <= 3"
 )
+
+LONG_CALL_SHARE_SQL = (
+    "SELECT caller, count(*)::BIGINT AS calls, count(*) FILTER (WHERE duration > 300)::BIGINT AS long_calls, "
+    "(count(*) FILTER (WHERE duration > 300))::DOUBLE / count(*) AS long_share FROM call_records GROUP BY 1"
+)
