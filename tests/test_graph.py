@@ -71,6 +71,24 @@ def test_mutual_pairs(spark):
     assert got == [(1, "a", 2, "b"), (4, None, 5, None)]
 
 
+def test_follow_back_rates_against_brute_force(spark):
+    # Made-up follows with a parallel edge, a self-loop, a one-way edge, a
+    # much-followed member 9 and endpoints missing from the members table.
+    members = spark.createDataFrame([(1, "a", 1), (2, "b", 2), (9, "z", 40)], "member_id long, name string, age int")
+    rows = [(1, 2), (2, 1), (2, 1), (3, 3), (1, 3), (4, 9), (9, 4), (5, 9), (6, 9), (1, 9), (9, 1), (7, 9)]
+    follows = spark.createDataFrame([(a, b, 1) for a, b in rows], "src long, dst long, weight int")
+    edges = {(a, b) for a, b in rows if a != b}
+    names = {1: "a", 2: "b", 9: "z"}
+    want = {}
+    for member in {b for _, b in edges}:
+        followers = {a for a, b in edges if b == member}
+        back = sum(1 for a in followers if (member, a) in edges)
+        want[member] = (names.get(member), len(followers), back, back / len(followers))
+    got = {r.member_id: (r.name, r.followers, r.followed_back, r.follow_back_rate)
+           for r in social.follow_back_rates(social.social_graph(members, follows)).collect()}
+    assert got == want
+
+
 def test_missing_endpoints_become_vertices(spark):
     members = spark.createDataFrame([(1, "b", 3), (1, "a", 9), (1, None, 1), (2, "x", 5)],
                                     "member_id long, name string, age int")

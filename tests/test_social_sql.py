@@ -37,6 +37,7 @@ from weft.plans import social
     (social.mutual_follows, social.MUTUAL_FOLLOWS_SQL),
     (social.top_followed_per_age, social.TOP_FOLLOWED_PER_AGE_SQL),
     (social.follower_age_gap, social.FOLLOWER_AGE_GAP_SQL),
+    (social.follow_back_rate, social.FOLLOW_BACK_RATE_SQL),
 ])
 def test_social_queries_match_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)

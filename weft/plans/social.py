@@ -257,6 +257,34 @@ def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutual_pairs(load_graph(spark, data_dir))
 
 
+def follow_back_rates(graph: Graph) -> DataFrame:
+    """``member_id, name, followers, followed_back, follow_back_rate`` per
+    member with at least one follower: how many distinct members follow it,
+    how many of those it follows in return, and that count as a share.
+    Parallel edges and self-loops are ignored.
+
+    Each follow edge learns whether its reverse exists through a join keyed
+    by the pair of endpoints, so a heavily followed member does not gather
+    its followers in one task; the per-member counts are then combined
+    map-side before their shuffle.
+    """
+    edges = graph.edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+    back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(1).alias("_back"))
+    marked = edges.join(back, ["src", "dst"], "left")
+    counts = marked.groupBy(F.col("dst").alias("id")).agg(
+        F.count(F.lit(1)).alias("followers"), F.count("_back").alias("followed_back")
+    )
+    named = counts.join(graph.vertices.select("id", "name"), "id", "left")
+    return _as_members(named).select(
+        "member_id", "name", "followers", "followed_back",
+        (F.col("followed_back") / F.col("followers")).alias("follow_back_rate"),
+    )
+
+
+def follow_back_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return follow_back_rates(load_graph(spark, data_dir))
+
+
 def top_followed_by_age(graph: Graph, k: int = TOP_PER_AGE) -> DataFrame:
     """Per age, the ``k`` members with the most followers (ties to the lower
     id), ranked from 1.  Members nobody follows are left out; a null age is
@@ -489,3 +517,11 @@ FOLLOWER_AGE_GAP_SQL = (
     f"JOIN {_V} f ON f.member_id = e.src WHERE v.age IS NOT NULL AND f.age IS NOT NULL "
     "GROUP BY v.member_id, v.name, v.age"
 )
+
+FOLLOW_BACK_RATE_SQL = (
+    "WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst) "
+    "SELECT e.dst AS member_id, v.name, count(*)::BIGINT AS followers, count(b.src)::BIGINT AS followed_back, "
+    "count(b.src)::DOUBLE / count(*) AS follow_back_rate "
+    f"FROM e LEFT JOIN e b ON b.src = e.dst AND b.dst = e.src LEFT JOIN {_V} v ON v.member_id = e.dst "
+    "GROUP BY e.dst, v.name"
+)
