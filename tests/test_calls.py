@@ -76,6 +76,7 @@ def test_utc_hour_ignores_session_zone(spark):
     (calls.call_hour_profile, calls.CALL_HOUR_PROFILE_SQL),
     (calls.busiest_callees_per_day, calls.BUSIEST_CALLEES_SQL),
     (calls.long_call_share, calls.LONG_CALL_SHARE_SQL),
+    (calls.call_minutes_histogram, calls.CALL_MINUTES_HISTOGRAM_SQL),
 ])
 def test_call_queries_match_sql(spark, data_root, folder, query, sql):
     data_dir = os.path.join(data_root, folder)
@@ -142,3 +143,12 @@ def test_long_call_shares_against_brute_force(spark):
         want[caller] = (n + 1, k + (1 if d is not None and d > 300 else 0))
     got = {r.caller: (r.calls, r.long_calls, r.long_share) for r in calls.long_call_shares(df, 300).collect()}
     assert got == {c: (n, k, k / n) for c, (n, k) in want.items()}
+
+
+def test_minutes_histogram_bands_and_skips(spark):
+    # Made-up calls: band edges at 59/60 seconds, a null duration and a type
+    # carrying neither marker.
+    rows = [(59, "主叫"), (60, "主叫"), (119, "主叫X"), (0, "被叫"), (None, "主叫"), (300, "呼转")]
+    df = spark.createDataFrame(rows, "duration int, call_type string")
+    got = sorted(tuple(r) for r in calls.minutes_histogram(df).collect())
+    assert got == [("主叫", 0, 1), ("主叫", 1, 2), ("被叫", 0, 1)]

@@ -362,6 +362,22 @@ def long_call_share(spark: SparkSession, data_dir: str, threshold: int = LONG_CA
     return long_call_shares(load(spark, data_dir, "call_records").select("caller", "duration"), threshold)
 
 
+def minutes_histogram(calls: DataFrame) -> DataFrame:
+    """``call_type, minutes, calls``: how many calls of each normalized type
+    lasted each whole number of minutes (duration in seconds divided by 60,
+    rounded down).  Calls of unknown duration or of neither type are left
+    out.  One aggregation over a small key space, combined map-side."""
+    typed = calls.select(
+        normalized_call_type().alias("call_type"),
+        F.floor(F.col("duration") / F.lit(60)).cast("int").alias("minutes"),
+    ).filter(F.col("call_type").isNotNull() & F.col("minutes").isNotNull())
+    return typed.groupBy("call_type", "minutes").agg(F.count(F.lit(1)).alias("calls"))
+
+
+def call_minutes_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return minutes_histogram(load(spark, data_dir, "call_records"))
+
+
 def call_duration_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return durations_by_type(load(spark, data_dir, "call_records"))
 
@@ -476,3 +492,10 @@ LONG_CALL_SHARE_SQL = (
     "SELECT caller, count(*)::BIGINT AS calls, count(*) FILTER (WHERE duration > 300)::BIGINT AS long_calls, "
     "(count(*) FILTER (WHERE duration > 300))::DOUBLE / count(*) AS long_share FROM call_records GROUP BY 1"
 )
+
+CALL_MINUTES_HISTOGRAM_SQL = (
+    "SELECT call_type, minutes, count(*)::BIGINT AS calls FROM (SELECT CASE WHEN contains(call_type, '主叫') "
+    "THEN '主叫' WHEN contains(call_type, '被叫') THEN '被叫' END AS call_type, "
+    "floor(duration / 60)::INTEGER AS minutes FROM call_records) "
+    "WHERE call_type IS NOT NULL AND minutes IS NOT NULL GROUP BY 1, 2"
+)
