@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.llm import textops
 from weft.storage import Scratch
 
 #: Parts in which the pieces of one length are ranked, so that a length which
@@ -92,52 +93,125 @@ def best_fit_decreasing(counts: dict[int, int], size: int) -> list[tuple[int, in
     return plan
 
 
-class PieceEncoder:
+_SPACE_LIKE = textops.IS_SPACE | ((np.arange(256) >= 0x1C) & (np.arange(256) <= 0x1F))
+#: First bytes of the UTF-8 characters that white space beyond ASCII is among.
+_WIDE_2, _WIDE_3 = 0xC2, (0xE1, 0xE2, 0xE3)
+
+
+class WordEncoder:
     """Token ids of whole texts by a byte-level BPE vocabulary.
 
-    Such a tokenizer never joins bytes across a space that stands between two
-    other characters, so each word with the space before it is encoded once
-    and remembered.  Texts with any other white space beside a space are
-    encoded whole.
+    Such a tokenizer never joins bytes across a single space or line end, so
+    texts are cut there, a space staying with the word after it, and each
+    word is encoded once.  The ids of recent words are kept in a table with
+    one word for each value of some hash bits; others are encoded again.
     """
 
-    _IRREGULAR = r"(^|[\s\x0b\x1c-\x1f\x{85}\p{Z}]) | ([\s\x0b\x1c-\x1f\x{85}\p{Z}]|$)"
-    _REMEMBERED = 400_000
+    SLOTS, WIDTH = 1 << 21, 10
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.line_end = self._encode(["\n"])[0][0]
+        self.hashes = np.zeros(self.SLOTS, np.uint64)
+        self.sizes = np.zeros(self.SLOTS, np.uint8)
+        self.ids = np.zeros((self.SLOTS, self.WIDTH), np.min_scalar_type(self.tokenizer.get_vocab_size()))
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    @staticmethod
+    def _cut(block: textops.Block) -> np.ndarray:
+        """Where words start: at each text and around single separators."""
+        data = np.concatenate([np.full(3, 0x20, np.uint8), block.data, np.full(2, 0x20, np.uint8)])
+        place = np.flatnonzero((block.data == 0x20) | (block.data == 0x0A))
+        before, after = data[place + 2], data[place + 4]
+        single = ~(_SPACE_LIKE[before] | _SPACE_LIKE[after] | (data[place + 1] == _WIDE_2) | np.isin(data[place], _WIDE_3)
+                   | (after == _WIDE_2) | np.isin(after, _WIDE_3))
+        place = place[single]
+        cuts = np.zeros(len(block.data) + 1, bool)
+        cuts[place] = True
+        cuts[place[block.data[place] == 0x0A] + 1] = True
+        cuts[block.bounds] = True
+        return np.flatnonzero(cuts)
+
+    def _encode_words(self, block: textops.Block, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in turn, and how many each has.  Words are lines
+        of one text, which is much faster than one by one, but for those with
+        white space of their own."""
+        raw, data = block.data.tobytes(), block.data
+        words = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
+        spaces = np.concatenate([[0], np.cumsum(_SPACE_LIKE[data])])
+        head = starts + (data[starts] == 0x20)
+        first = data[np.minimum(head, len(data) - 1)]
+        odd = ((spaces[ends] > spaces[head]) | (head == ends) | (first == _WIDE_2) | np.isin(first, _WIDE_3)
+               | (data[np.maximum(ends - 2, 0)] == _WIDE_2) | np.isin(data[np.maximum(ends - 3, 0)], _WIDE_3))
+        ids, sizes = [None] * len(words), np.zeros(len(words), np.int64)
+        plain = np.flatnonzero(~odd)
+        if len(plain):
+            together = self._encode(["\n".join(words[i] for i in plain.tolist()) + "\n"])[0]
+            line_ends = np.flatnonzero(together == self.line_end)
+            sizes[plain] = np.diff(np.concatenate([[-1], line_ends])) - 1
+            together = together[together != self.line_end]
+        else:
+            together = np.zeros(0, np.uint32)
+        alone = np.flatnonzero(odd)
+        found = self._encode([words[i] for i in alone.tolist()])
+        sizes[alone] = [len(x) for x in found]
+        order = np.argsort(np.concatenate([plain, alone]), kind="stable")
+        flat = np.concatenate([together, *found])
+        given = np.concatenate([sizes[plain], sizes[alone]])
+        begins = (np.cumsum(given) - given)[order]
+        return flat[_ranges(begins, sizes)], sizes
+
+    def encode(self, block: textops.Block) -> list[np.ndarray]:
         """The ids of each text."""
-        irregular = pc.match_substring_regex(texts, self._IRREGULAR).to_numpy(zero_copy_only=False)
-        words = pc.split_pattern(texts, " ")
-        flat, bounds = words.flatten(), np.asarray(words.offsets) - words.offsets[0].as_py()
-        heads = np.zeros(len(flat), bool)
-        heads[bounds[:-1]] = True
-        pieces = pc.if_else(pa.array(heads), flat, pc.binary_join_element_wise(pa.scalar(""), flat, " "))
-        coded = pieces.dictionary_encode()
-        names, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self.known) > self._REMEMBERED:
-            self.known.clear()
-        new = [n for n in names if n not in self.known]
-        self.known.update(zip(new, self._encode(new)))
-        ids = [self.known[n] for n in names]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        table = np.concatenate([*ids, np.zeros(0, np.uint32)])
-        count = sizes[codes]
-        ends = np.cumsum(count)
-        out = table[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[codes] - ends + count, count)]
-        cuts = np.concatenate([[0], ends])[bounds]
-        for i, odd in enumerate(irregular):
-            yield self._encode([texts[i].as_py()])[0] if odd else out[cuts[i]:cuts[i + 1]]
+        if not len(block.data):
+            return [np.zeros(0, np.uint32)] * block.rows
+        cuts = self._cut(block)
+        starts, ends = cuts[:-1], cuts[1:]
+        hashes = textops.SubstringHashes(block.data).of(starts, ends) | np.uint64(1)
+        slots = (hashes >> np.uint64(64 - self.SLOTS.bit_length() + 1)).astype(np.int64)
+        missing = np.flatnonzero(self.hashes[slots] != hashes)
+        _, first, which = np.unique(hashes[missing], return_index=True, return_inverse=True)
+        new = missing[first]
+        flat, sizes = self._encode_words(block, starts[new], ends[new])
+        begins = np.cumsum(sizes) - sizes
+        # Known words first, from the table as it is; then it takes the new ones.
+        counts = self.sizes[slots].astype(np.int64)
+        counts[missing] = sizes[which]
+        total = np.cumsum(counts)
+        out = np.empty(total[-1], np.uint32)
+        known = np.ones(len(starts), bool)
+        known[missing] = False
+        known = np.flatnonzero(known)
+        for k in range(self.WIDTH):
+            known = known[counts[known] > k]
+            out[total[known] - counts[known] + k] = self.ids[slots[known], k]
+        out[_ranges(total[missing] - counts[missing], counts[missing])] = flat[_ranges(begins[which], counts[missing])]
+        short = np.flatnonzero(sizes <= self.WIDTH)
+        slot, at = np.unique(slots[new[short]], return_index=True)
+        short = short[at]
+        self.hashes[slot], self.sizes[slot] = hashes[new[short]], sizes[short]
+        for k in range(self.WIDTH):
+            longer = sizes[short] > k
+            self.ids[slot[longer], k] = flat[begins[short[longer]] + k]
+        edges = np.concatenate([[0], total])[np.searchsorted(cuts, block.bounds)]
+        return [out[a:b] for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+
+
+def _ranges(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``begin, begin + 1, ...``, ``size`` of them for each begin in turn."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a Python worker."""
+    return WordEncoder(path)
 
 
 def encode_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -154,14 +228,11 @@ def encode_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     schema = f"`{id_col}` {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from weft.llm import textops
-
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         for batch in batches:
-            texts = pc.fill_null(batch.column(1), "")
-            for block in textops.blocks(texts, 2 << 20):
+            for block in textops.blocks(batch.column(1)):
                 rows, pieces, ids = [], [], []
-                for row, found in enumerate(encoder.encode(texts.slice(block.first, block.rows)), block.first):
+                for row, found in enumerate(encoder.encode(block), block.first):
                     tokens = np.append(found, np.uint32(end_id)).astype("<u4")
                     for start in range(0, len(tokens), size):
                         piece = tokens[start:start + size]
