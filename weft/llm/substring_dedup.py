@@ -111,9 +111,10 @@ def repeated_starts(docs: DataFrame, scratch: Scratch, length: int) -> DataFrame
     of starts, in bytes, of strings that also start elsewhere."""
     kind = docs.schema["id"].dataType.simpleString()
     anchors = scratch.save(_find_anchors(docs, length), "anchors")
-    twice = anchors.groupBy("anchor").agg(
+    # Saved, so that both sides of the join are dealt out anew and a hot anchor can be split.
+    twice = scratch.save(anchors.groupBy("anchor").agg(
         F.count(F.lit(1)).alias("n"), (F.min("content") == F.max("content")).alias("alike")
-    ).filter("n > 1").select("anchor", "alike")
+    ).filter("n > 1").select("anchor", "alike"), "repeated-anchors")
     shared = scratch.save(anchors.join(twice, "anchor"), "shared-anchors")
     scratch.drop("anchors")
     ranges = ["id", "body", "start", "count"]
