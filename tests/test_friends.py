@@ -46,3 +46,15 @@ def test_friend_queries_match_sql(spark, data_root, folder, query, sql):
     if not os.path.isdir(data_dir):
         pytest.skip(f"no {folder} tables")
     assert_same(query(spark, data_dir), connect(data_dir), sql)
+
+
+def test_one_sided_lists_can_count_both_ways(spark):
+    lists = spark.createDataFrame([(1, "2 3"), (4, "3")], "member_id long, friends string")
+    found = friends.friend_of_friend_candidates(lists, symmetrize=True)
+    assert {r.member_id: r.candidates for r in found.collect()} == {1: [4], 2: [3], 3: [2], 4: [1]}
+
+
+def test_a_long_list_is_shared_out_and_complete(spark):
+    lists = spark.createDataFrame([(0, " ".join(map(str, range(1, 601)))), (1, "0")], "member_id long, friends string")
+    found = friends.friend_of_friend_candidates(lists)
+    assert {r.member_id: len(r.candidates) for r in found.collect()} == {0: 0, 1: 599}

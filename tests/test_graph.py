@@ -152,9 +152,8 @@ def test_random_graphs_against_brute_force(spark, seed):
     assert as_dict(connected_components(graph, Scratch(spark, "t")), value="component") == \
         ref.weak_components(vertices, edges)
     expected_strong = ref.strong_components(vertices, edges)
-    for limit in (0, 20_000):  # fully distributed, and with the remainder finished in one task
-        got = strongly_connected_components(graph, Scratch(spark, "t"), local_edge_limit=limit)
-        assert as_dict(got, value="component") == expected_strong
+    got = strongly_connected_components(graph, Scratch(spark, "t"))
+    assert as_dict(got, value="component") == expected_strong
     ranks = as_dict(pagerank(graph, Scratch(spark, "t")), value="rank")
     expected = ref.delta_pagerank(vertices, edges)
     assert all(abs(ranks[v] - expected[v]) < 1e-9 for v in vertices)

@@ -91,3 +91,28 @@ def test_keyed_table_refuses_foreign_folders(spark, tmp_dir):
     with pytest.raises(ValueError):
         table.merge(spark.createDataFrame([("w", 1)], "word string, count bigint"), 0)
     assert spark.read.parquet(folder).count() == 1
+
+
+def test_merge_stopped_at_any_step_can_be_replayed(spark, tmp_dir, monkeypatch):
+    import pytest
+
+    from weft.streaming import keyed
+
+    table = word_counts_table(os.path.join(tmp_dir, "counts"), buckets=2)
+    batches = [spark.createDataFrame([(w, n) for w in "abcdef"[:n + 3]], "word string, count bigint") for n in (1, 2, 3)]
+    expected = {}
+    for epoch, batch in enumerate(batches):
+        for step in ("write_marker", "rename_path"):
+            def stop(*args):
+                raise OSError("stopped for the test")
+
+            with monkeypatch.context() as patch:
+                patch.setattr(keyed, step, stop)
+                with pytest.raises(OSError):
+                    table.merge(batch, epoch)
+            if expected:
+                assert {r.word: r["count"] for r in table.read(spark).collect()} == expected
+        table.merge(batch, epoch)
+        table.merge(batch, epoch)
+        expected |= {r.word: r["count"] for r in batch.collect()}
+        assert {r.word: r["count"] for r in table.read(spark).collect()} == expected

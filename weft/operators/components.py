@@ -66,7 +66,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(graph: Graph, scratch: Scratch, max_rounds: int = 200,
+def connected_components(graph: Graph, scratch: Scratch, max_rounds: int | None = None,
                          rounds_per_job: int = 1) -> DataFrame:
     """``(id, component)``: lowest id connected to each vertex, ignoring
     direction; isolated vertices label themselves."""
@@ -78,7 +78,7 @@ def connected_components(graph: Graph, scratch: Scratch, max_rounds: int = 200,
     )
     rounds = 0
     while not _is_star_forest(edges):
-        if rounds >= max_rounds:
+        if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         nxt = edges
         for _ in range(rounds_per_job):
@@ -130,14 +130,14 @@ def _propagation_step(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
-def _lowest_reachers(edges: DataFrame, scratch: Scratch, tag: str, max_steps: int) -> str:
+def _lowest_reachers(edges: DataFrame, scratch: Scratch, tag: str, max_steps: int | None) -> str:
     """Propagate to a fixed point; returns the name of the saved label stage."""
     ids = edges.select("dir", F.explode(F.array("src", "dst")).alias("id")).distinct()
     current = f"{tag}-0"
     labels = scratch.save(ids.withColumn("label", F.col("id")), current)
     step = 0
     while True:
-        if step >= max_steps:
+        if max_steps is not None and step >= max_steps:
             raise RuntimeError(f"label propagation did not converge in {max_steps} steps")
         nxt = _propagation_step(edges, labels)
         marked = nxt.select("dir", "id", "label", (F.col("label") != F.col("_old")).alias("_changed"))
@@ -152,94 +152,28 @@ def _lowest_reachers(edges: DataFrame, scratch: Scratch, tag: str, max_steps: in
             return current
 
 
-def _finish_locally(edges: DataFrame) -> DataFrame:
-    """Strong components of a small edge set in one task (the caller has
-    checked its size).  The helpers are nested so they travel with the task."""
-    import pandas as pd
+def _on_possible_cycles(edges: DataFrame) -> DataFrame:
+    """Edges whose source is entered and whose target is left by some edge;
+    the ends of all others that have no such edge are components of their own."""
+    return edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi").join(
+        edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"
+    ).select("src", "dst")
 
-    def _tarjan_labels(src, dst) -> dict:
-        """Lowest-id strong component label of every vertex of a small edge list."""
-        adjacency: dict = {}
-        for s, d in zip(src, dst):
-            adjacency.setdefault(s, []).append(d)
-            adjacency.setdefault(d, [])
-        index: dict = {}
-        low: dict = {}
-        on_stack: set = set()
-        stack: list = []
-        label: dict = {}
-        counter = 0
-        for root in adjacency:
-            if root in index:
-                continue
-            index[root] = low[root] = counter
-            counter += 1
-            stack.append(root)
-            on_stack.add(root)
-            work = [(root, iter(adjacency[root]))]
-            while work:
-                v, neighbours = work[-1]
-                descended = False
-                for w in neighbours:
-                    if w not in index:
-                        index[w] = low[w] = counter
-                        counter += 1
-                        stack.append(w)
-                        on_stack.add(w)
-                        work.append((w, iter(adjacency[w])))
-                        descended = True
-                        break
-                    if w in on_stack:
-                        low[v] = min(low[v], index[w])
-                if descended:
-                    continue
-                work.pop()
-                if work:
-                    parent = work[-1][0]
-                    low[parent] = min(low[parent], low[v])
-                if low[v] == index[v]:
-                    members = []
-                    while True:
-                        w = stack.pop()
-                        on_stack.discard(w)
-                        members.append(w)
-                        if w == v:
-                            break
-                    lowest = min(members)
-                    for w in members:
-                        label[w] = lowest
-        return label
 
-    def solve(frame: "pd.DataFrame") -> "pd.DataFrame":
-        labels = _tarjan_labels(frame["src"].tolist(), frame["dst"].tolist())
-        return pd.DataFrame({"id": list(labels.keys()), "component": list(labels.values())}, dtype="int64")
-
-    return edges.groupBy(F.lit(0).alias("_all")).applyInPandas(solve, schema="id long, component long")
-
-
-def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: int = 10_000,
-                                  local_edge_limit: int = 20_000) -> DataFrame:
+def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: int | None = None) -> DataFrame:
     """``(id, component)``: lowest id that each vertex reaches and is reached by.
 
-    After the first distributed round, a remainder of at most
-    ``local_edge_limit`` edges (a fixed bound, checked by counting) is
-    finished in a single task with Tarjan's algorithm instead of more rounds
-    of Spark jobs.  Raises if ``max_rounds`` rounds are not enough, rather
-    than returning partial labels.
+    Runs until all labels are final.  With ``max_rounds`` it raises if those
+    are not enough, rather than returning partial labels.
     """
     edges = scratch.save(
-        graph.edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct(), "scc-edges-0"
+        _on_possible_cycles(graph.edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()), "scc-edges-0"
     )
     edges_stage = "scc-edges-0"
     outer = 0
     while not edges.isEmpty():
-        if outer >= 1 and local_edge_limit and edges.count() <= local_edge_limit:
-            outer += 1
-            scratch.save(_finish_locally(edges), f"scc-done/round={outer}")
-            log.debug("strong components: remainder finished in one task after round %d", outer - 1)
-            break
         outer += 1
-        if outer > max_rounds:
+        if max_rounds is not None and outer > max_rounds:
             raise RuntimeError(f"strong components did not converge in {max_rounds} rounds")
         tagged = edges.select(F.lit(0).alias("dir"), "src", "dst").unionByName(
             edges.select(F.lit(1).alias("dir"), F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -263,7 +197,7 @@ def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: in
             .filter((F.col("sf") == F.col("df")) & (F.col("sb") == F.col("db")))
             .select("src", "dst")
         )
-        edges = scratch.save(kept, f"scc-edges-{outer}")
+        edges = scratch.save(_on_possible_cycles(kept), f"scc-edges-{outer}")
         scratch.drop(edges_stage)
         edges_stage = f"scc-edges-{outer}"
         scratch.drop(f"scc-{outer}-classes")

@@ -53,6 +53,8 @@ def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_delta: f
     written together, partitioned by round.  Rounds after the last send
     receive nothing and write no rows, so batching never changes a rank."""
     links = scratch.save_bucketed(_links(graph), "links", "src", _shuffle_partitions(scratch.spark))
+    # The joins ask for this anyway; said here, all rounds share one plan and none is computed twice.
+    links = links.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
     active = links.select(F.col("src").alias("id")).distinct().withColumn("delta", F.lit(float(reset)))
     rounds = 0
     while True:

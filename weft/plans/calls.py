@@ -120,7 +120,7 @@ def audit_call_cleaning(lines: DataFrame) -> DataFrame:
 
 def keep_registered_calls(calls: DataFrame, caller: str = "caller", callee: str = "callee") -> DataFrame:
     """Calls whose callee is also a caller somewhere (one pass, no fixed point)."""
-    callers = calls.select(F.col(caller).alias("_registered"))
+    callers = calls.select(F.col(caller).alias("_registered")).distinct()
     return calls.join(callers, calls[callee] == callers["_registered"], "left_semi")
 
 

@@ -56,27 +56,38 @@ def unreciprocated_friends(friend_lists: DataFrame) -> DataFrame:
     return _collect_sorted(one_sided, owners, "friend", "unreciprocated")
 
 
-def friend_of_friend_candidates(friend_lists: DataFrame) -> DataFrame:
+#: Friends of one list that a task pairs with the whole list at once.
+_SHARE = 256
+
+
+def friend_of_friend_candidates(friend_lists: DataFrame, symmetrize: bool = False) -> DataFrame:
     """``member_id, candidates`` = (union of N(u) over u listing f) - f - N(f).
 
     Only members listed by someone and owning a well-formed row appear.
-    Friendship is taken as listed.  Co-listed pairs come from a self-join of
-    the exploded pairs on the list owner, so no list is ever gathered into
-    one row; a very long list is a skewed join key that adaptive execution
-    splits on both sides.  Pairs are deduplicated map-side before the
-    shuffle, and only the distinct candidates reach the final per-member
-    collect.
+    Friendship is taken as listed, or with ``symmetrize`` as mutual if either
+    lists the other; then everyone listed by a well-formed row has a list.
+    Co-listed pairs come from a self-join of the exploded pairs on the list
+    owner, so no list is ever gathered into one row.  A long list is divided
+    into shares that each meet the whole list in a task of their own.  Pairs
+    are deduplicated map-side before the shuffle, and only the distinct
+    candidates reach the final per-member collect.
     """
     pairs = friend_pairs(friend_lists)
+    if symmetrize:
+        pairs = pairs.unionByName(pairs.select(F.col("friend").alias("member_id"), F.col("member_id").alias("friend"))).distinct()
+    shares = pairs.groupBy("member_id").agg((1 + F.floor(F.count(F.lit(1)) / _SHARE)).alias("shares"))
+    sized = pairs.join(shares, "member_id")
+    one = sized.select("member_id", "friend", F.pmod(F.xxhash64("friend"), F.col("shares")).alias("share"))
+    whole = sized.select("member_id", "friend", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
     co_listed = (
-        pairs.alias("a").join(pairs.alias("b"), "member_id")
+        one.alias("a").join(whole.alias("b"), ["member_id", "share"])
         .select(F.col("a.friend").alias("f"), F.col("b.friend").alias("g"))
         .filter(F.col("f") != F.col("g"))
         .distinct()
     )
     own = pairs.select(F.col("member_id").alias("f"), F.col("friend").alias("g"))
     candidates = co_listed.join(own, ["f", "g"], "left_anti").withColumnRenamed("f", "member_id")
-    owners = parsed_rows(friend_lists).select("member_id").distinct()
+    owners = (pairs if symmetrize else parsed_rows(friend_lists)).select("member_id").distinct()
     listed = pairs.select(F.col("friend").alias("member_id")).distinct()
     subjects = listed.join(owners, "member_id", "left_semi")
     return _collect_sorted(candidates, subjects, "g", "candidates")

@@ -38,6 +38,17 @@ def load_graph(spark: SparkSession, data_dir: str) -> Graph:
     return social_graph(load(spark, data_dir, "members"), load(spark, data_dir, "follows"))
 
 
+def load_linked_members(spark: SparkSession, data_dir: str) -> Graph:
+    """The graph for jobs that start from its edges.  Endpoints without a
+    member row are left out of the vertices: a join finds nothing for them
+    either way.  The vertices are saved once, so that joins deal out both
+    sides anew and adaptive execution can split a celebrity's edges."""
+    members = load(spark, data_dir, "members")
+    follows = load(spark, data_dir, "follows")
+    vertices = social_graph(members, follows.limit(0)).vertices
+    return Graph(Scratch(spark, "members").save(vertices, "vertices"), follows)
+
+
 def _as_members(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("id", "member_id")
 
@@ -96,11 +107,11 @@ _TRIPLET_COLUMNS = ["src", "src_name", "src_age", "dst", "dst_name", "dst_age",
 
 
 def triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_graph(spark, data_dir).triplets().select(*_TRIPLET_COLUMNS)
+    return load_linked_members(spark, data_dir).triplets().select(*_TRIPLET_COLUMNS)
 
 
 def filter_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    graph = load_graph(spark, data_dir)
+    graph = load_linked_members(spark, data_dir)
     heavy = Graph(graph.vertices, graph.edges.filter(F.col("weight") > HEAVY_WEIGHT))
     return heavy.triplets().select(*_TRIPLET_COLUMNS)
 
@@ -141,7 +152,7 @@ def balanced_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
-    graph = load_graph(spark, data_dir)
+    graph = load_linked_members(spark, data_dir)
     kept = graph.subgraph(vertex_pred=F.col("age") >= ADULT_AGE, edge_pred=F.col("weight") > HEAVY_WEIGHT)
     return kept.edges.select("src", "dst", "weight")
 
@@ -156,7 +167,7 @@ def vertex_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    graph = load_graph(spark, data_dir)
+    graph = load_linked_members(spark, data_dir)
     received = graph.aggregate_messages(
         message={"one": F.lit(1), "age": F.col("src_age")},
         merge={"messages": F.count(F.lit(1)), "age_sum": F.sum(F.col("age").cast("bigint"))},

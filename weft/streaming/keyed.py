@@ -1,25 +1,27 @@
 """A Parquet table holding one row per key, merged batch by batch.
 
-Rows are spread over ``buckets`` folders by a hash of the key.  A merge reads
-only the buckets its batch touches, picks the winning row per key, stages
-the result in the checkpoint folder and replaces just those buckets
-(dynamic partition overwrite).  The merge is idempotent, so a batch that is
-replayed after a crash leaves the table as a single run would.
+Rows are spread over ``buckets`` by a hash of the key.  A merge reads only the
+buckets its batch touches, picks the winning row per key and writes those
+buckets to a new folder.  Then it publishes a list of where each bucket lies,
+by renaming one small file.  Readers and later merges follow the newest list,
+so a merge that stops anywhere before the rename has changed nothing, and one
+that is replayed leaves the table as a single run would.
 
-The table owns its folder: the first merge creates it together with a
-marker file, and a merge refuses to touch an existing folder without that
-marker, so only bucket files written by earlier merges are ever replaced.
+The table owns its folder: a merge refuses one that holds anything else.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.storage import Scratch, path_exists, write_marker
+from weft.storage import list_children, rename_path, write_marker
 
 BUCKET = "bucket"
-MARKER = "_keyed_table"
+_PARTS = {"data", "lists", "unpublished"}
 
 
 class KeyedTable:
@@ -36,34 +38,48 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
+    def _placed(self, spark: SparkSession) -> tuple[int, dict[str, str]]:
+        """Number of the newest list, and the folder of each bucket in it."""
+        found = list_children(spark, self.path)
+        if set(found) - _PARTS:
+            raise ValueError(f"{self.path} exists and is not a keyed table; refusing to write there")
+        numbers = [int(name) for name in list_children(spark, f"{self.path}/lists")]
+        if not numbers:
+            return 0, {}
+        text = spark.read.text(f"{self.path}/lists/{max(numbers)}", wholetext=True).first()[0]
+        return max(numbers), json.loads(text)
+
+    def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        return spark.read.parquet(*[f"{self.path}/data/{folder}" for folder in folders]).select(*self.columns)
+
     def merge(self, batch: DataFrame, epoch_id: int) -> None:
+        """Upsert the rows of ``batch``.  Folders that a merge replaces stay
+        until someone removes them, as readers may still use them."""
         spark = batch.sparkSession
-        incoming = batch.select(*self.columns).withColumn(BUCKET, self._bucket())
-        touched = [row[0] for row in incoming.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        rows = incoming.withColumn("_newer", F.lit(1))
-        exists = path_exists(spark, self.path)
-        if exists and not path_exists(spark, f"{self.path}/{MARKER}"):
-            raise ValueError(f"{self.path} exists and is not a keyed table; refusing to overwrite it")
-        if exists:
-            current = spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
-            rows = current.select(*self.columns, BUCKET).withColumn("_newer", F.lit(0)).unionByName(rows)
-        rank = F.struct(self.order, F.col("_newer")) if self.order is not None else F.col("_newer")
-        winners = rows.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*self.columns, BUCKET), rank).alias("_row")
-        ).select("_row.*")
-        scratch = Scratch(spark, "keyed-merge")
-        staged = scratch.save(winners, f"epoch-{epoch_id}")
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-        if not path_exists(spark, f"{self.path}/{MARKER}"):
-            write_marker(spark, f"{self.path}/{MARKER}", ",".join(self.keys))
-        scratch.drop(f"epoch-{epoch_id}")
+        number, placed = self._placed(spark)
+        incoming = batch.select(*self.columns).withColumn(BUCKET, self._bucket()).persist()
+        try:
+            touched = [str(row[0]) for row in incoming.select(BUCKET).distinct().collect()]
+            if not touched:
+                return
+            rows = incoming.withColumn("_newer", F.lit(1))
+            known = [placed[b] for b in touched if b in placed]
+            if known:
+                current = self._rows(spark, known).withColumn(BUCKET, self._bucket())
+                rows = current.withColumn("_newer", F.lit(0)).unionByName(rows)
+            rank = F.struct(self.order, F.col("_newer")) if self.order is not None else F.col("_newer")
+            winners = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*self.columns, BUCKET), rank).alias("_row")).select("_row.*")
+            folder = f"{epoch_id}-{uuid.uuid4().hex}"
+            winners.write.partitionBy(BUCKET).parquet(f"{self.path}/data/{folder}")
+        finally:
+            incoming.unpersist()
+        placed |= {b: f"{folder}/{BUCKET}={b}" for b in touched}
+        self._publish(spark, number + 1, placed)
+
+    def _publish(self, spark: SparkSession, number: int, placed: dict[str, str]) -> None:
+        draft = f"{self.path}/unpublished/{uuid.uuid4().hex}"
+        write_marker(spark, draft, json.dumps(placed))
+        rename_path(spark, draft, f"{self.path}/lists/{number}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).select(*self.columns)
+        return self._rows(spark, sorted(self._placed(spark)[1].values()))
