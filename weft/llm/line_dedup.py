@@ -96,24 +96,25 @@ def drop_common_lines(docs: DataFrame, scratch: Scratch, id_col: str = "doc_id",
     """All rows of ``docs`` with the lines that :func:`keep_bitmaps` drops cut
     from the text, plus ``n_lines`` (before) and ``n_dropped``.  Columns of
     ``docs`` with those two names are replaced."""
-    bitmaps = keep_bitmaps(docs, scratch, id_col, text_col, min_chars, min_docs).select(
-        F.col("id").alias("_id"), F.col("body").alias("_body"), F.col("keep").alias("_keep")
+    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    row, text = F.col("row"), F.col("row")[text_col]
+    bitmaps = keep_bitmaps(docs, scratch, id_col, text_col, min_chars, min_docs)
+    # Rows travel as one column, whatever the names of theirs.
+    joined = docs.select(F.struct(*others).alias("row")).join(
+        bitmaps, row[id_col].eqNullSafe(F.col("id")) & (_body(text) == F.col("body")), "left"
     )
-    joined = docs.drop("n_lines", "n_dropped").join(
-        bitmaps, docs[id_col].eqNullSafe(F.col("_id")) & (_body(docs[text_col]) == F.col("_body")), "left"
-    )
-    lines = _lines(F.col(text_col))
 
     def stays(_: Column, i: Column) -> Column:
-        word = F.coalesce(F.get(F.col("_keep"), F.floor(i / 64).cast("int")), F.lit(-1).cast("long"))
+        word = F.coalesce(F.get(F.col("keep"), F.floor(i / 64).cast("int")), F.lit(-1).cast("long"))
         return F.call_function("shiftrightunsigned", word, i % 64).bitwiseAND(F.lit(1)) == 1
 
-    kept = F.filter(lines, stays)
-    out = joined.withColumns({
-        "n_lines": F.size(lines).cast("long"),
-        "_kept": F.when(F.col("_keep").isNotNull(), kept),
-    })
-    return out.withColumns({
-        "n_dropped": F.when(F.col("_kept").isNotNull(), F.col("n_lines") - F.size("_kept")).otherwise(0).cast("long"),
-        text_col: F.when(F.col("_kept").isNotNull(), F.array_join("_kept", "\n")).otherwise(F.col(text_col)),
-    }).drop("_id", "_body", "_keep", "_kept")
+    cut = joined.select(
+        "row", F.size(_lines(text)).cast("long").alias("n_lines"),
+        F.when(F.col("keep").isNotNull(), F.filter(_lines(text), stays)).alias("kept"),
+    )
+    is_cut = F.col("kept").isNotNull()
+    new_text = F.when(is_cut, F.array_join("kept", "\n")).otherwise(text)
+    return cut.select(
+        *[(new_text if c == text_col else row[c]).alias(c) for c in others], "n_lines",
+        F.when(is_cut, F.col("n_lines") - F.size("kept")).otherwise(0).cast("long").alias("n_dropped"),
+    )

@@ -156,12 +156,8 @@ def keep_one_of_each_group(docs: DataFrame, scratch: Scratch, id_col: str = "doc
     """The rows of ``docs`` without near duplicates: of each group the one
     with the smallest id stays, once."""
     groups = near_duplicate_groups(docs, scratch, id_col, text_col, words, max_bits)
-    first = groups.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "body")).alias("first")).select(
-        F.col("first.id").alias("_id"), F.col("first.body").alias("_body")
-    )
-    bodied = docs.withColumn("_text", F.xxhash64(text_col))
-    return (
-        bodied.join(first, bodied[id_col].eqNullSafe(first["_id"]) & (bodied["_text"] == first["_body"]), "left_semi")
-        .dropDuplicates([id_col, "_text"])
-        .drop("_text")
-    )
+    first = groups.groupBy("group").agg(F.min(F.struct(F.col("id").isNull(), "id", "body")).alias("first")).select("first.id", "first.body")
+    # Rows travel as one column, whatever the names of theirs.
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_body"))
+    kept = rows.join(first, F.col("row_id").eqNullSafe(F.col("id")) & (F.col("row_body") == F.col("body")), "left_semi")
+    return kept.dropDuplicates(["row_id", "row_body"]).select("row.*")

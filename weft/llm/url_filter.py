@@ -102,14 +102,16 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], scratch: Scratch, url_col
     Null URLs are judged like empty ones.  Columns of ``pages`` with those
     names are replaced.
     """
-    taken = pages.drop("host", "path", "rule", "verdict", "score").withColumns({
-        "host": url_host(F.col(url_col)), "path": url_path(F.col(url_col)), "_url": F.coalesce(url_col, F.lit("")),
-    })
-    taken = taken.withColumns({
+    others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "score")]
+    url = F.col("page")[url_col]
+    # Rows travel as one column, whatever the names of theirs.
+    taken = pages.select(F.struct(*others).alias("page")).select(
+        "page", F.coalesce(url, F.lit("")).alias("url"), url_host(url).alias("host"), url_path(url).alias("path")
+    ).withColumns({
         "rule": _first_fit(rules, F.col("host"), F.col("path"), "place"),
-        "_by_rule": _first_fit(rules, F.col("host"), F.col("path"), "verdict"),
+        "label": _first_fit(rules, F.col("host"), F.col("path"), "verdict"),
     })
-    urls = taken.select(F.col("_url").alias("url"), F.col("_by_rule").alias("label")).distinct().withColumn(
+    urls = taken.select("url", "label").distinct().withColumn(
         "fold", F.pmod(F.xxhash64("url"), F.lit(2)).cast("int")
     )
     grams = scratch.save(_grams(urls), "grams")
@@ -127,6 +129,6 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule], scratch: Scratch, url_col
     if {"allow", "block"} <= moments.keys():
         (good, wide), (bad, narrow) = moments["allow"], moments["block"]
         threshold = (good * narrow + bad * wide) / (wide + narrow)
-    joined = taken.join(scores.select(F.col("url").alias("_url"), (F.col("raw") - threshold).alias("score")), "_url", "left")
+    joined = taken.join(scores.select("url", (F.col("raw") - threshold).alias("score")), "url", "left")
     by_score = F.when(F.col("score") >= 0, "allow").otherwise("block")
-    return joined.withColumn("verdict", F.coalesce("_by_rule", by_score)).drop("_url", "_by_rule")
+    return joined.select("page.*", "host", "path", "rule", F.coalesce("label", by_score).alias("verdict"), "score")
