@@ -76,18 +76,22 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(np.concatenate([np.zeros(0), *logits]).astype(float), -30, 30)))
 
 
-def _telling_terms(rows: np.ndarray, terms: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
-    """The terms whose share of toxic texts differs most surely from chance."""
-    pairs = np.unique(rows.astype(np.int64) << BITS | terms)
-    rows, terms = pairs >> BITS, pairs & ((1 << BITS) - 1)
-    seen = np.bincount(terms, minlength=1 << BITS).astype(float)
-    bad = np.bincount(terms, toxic[rows], minlength=1 << BITS)
-    share = toxic.mean()
-    surprise = np.abs(bad - share * seen) / np.sqrt(share * (1 - share) * (seen + 1))
+def _telling_terms(seen: np.ndarray, toxic: np.ndarray, share: float, most: int) -> np.ndarray:
+    """The terms whose share of toxic texts differs most surely from chance,
+    from how many texts and how many toxic ones each is in."""
+    surprise = np.abs(toxic - share * seen) / np.sqrt(share * (1 - share) * (seen + 1))
     best = np.argsort(-surprise, kind="stable")[:most]
     return np.sort(best[surprise[best] > 3])
 
 
+def _parts(table: pa.Table, rows: int = 512) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The table's terms a few texts at a time, with the row of each."""
+    for start in range(0, len(table), rows):
+        lists = table["terms"].slice(start, rows).combine_chunks()
+        sizes = np.diff(np.asarray(lists.offsets))
+        yield slice(start, start + len(lists)), lists.flatten().to_numpy(), np.repeat(np.arange(len(lists)), sizes)
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic", sample: int = 12_000, terms: int = 1024, factors: int = 4,
                  steps: int = 300) -> ToxicityModel | None:
@@ -116,15 +120,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     toxic = table["toxic"].to_numpy().astype(np.float64)
     if not 0 < toxic.sum() < len(toxic):
         return None
-    lists = table["terms"].combine_chunks()
-    found = lists.flatten().to_numpy().astype(np.int64)
-    rows = np.repeat(np.arange(len(toxic)), np.diff(np.asarray(lists.offsets)))
-    chosen_terms = _telling_terms(rows, found, toxic, terms)
+    seen, bad = np.zeros(1 << BITS), np.zeros(1 << BITS)
+    for own, found, rows in _parts(table):
+        seen += np.bincount(found, minlength=1 << BITS)
+        bad += np.bincount(found, toxic[own][rows], minlength=1 << BITS)
+    chosen_terms = _telling_terms(seen, bad, toxic.mean(), terms)
     column = np.full(1 << BITS, len(chosen_terms), np.int32)
     column[chosen_terms] = np.arange(len(chosen_terms))
-    x = np.zeros((len(toxic), len(chosen_terms) + 1), np.float32)
-    x[rows, column[found]] = 1
-    x = x[:, :-1]
+    x = np.zeros((len(toxic), len(chosen_terms)), np.float32)
+    for own, found, rows in _parts(table):
+        columns = column[found]
+        known = columns < len(chosen_terms)
+        x[own][rows[known], columns[known]] = 1
+    del table
     order = np.lexsort([x @ np.arange(1, x.shape[1] + 1), toxic])  # rows arrive in any order
     x, toxic = x[order], toxic[order]
 
