@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as ref
+from weft.operators import components, pagerank as ranking
 from weft.operators.components import connected_components, strongly_connected_components
 from weft.operators.graph import Graph
 from weft.operators.pagerank import pagerank, pagerank_fixed_point
@@ -215,3 +216,53 @@ def test_follower_age_gaps(people):
     assert gaps[1] == pytest.approx(28 - (27 + 42) / 2)
     assert gaps[6] == pytest.approx(50 - (65 + 55) / 2)
     assert set(gaps) == {1, 2, 3, 4, 6}
+
+
+def final_plan(df):
+    """The plan that ran, after adaptive execution."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.fixture()
+def without_broadcast(spark):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_hot_vertex_is_split_in_component_rounds(spark, without_broadcast):
+    scratch = Scratch(spark, "t")
+    # Made-up edges: vertex 0 has two thirds of them.
+    hot = F.when(F.col("id") % 3 > 0, F.lit(0)).otherwise(F.col("id") * 7 % 9973)
+    edges = spark.range(0, 60_000, 1, 8).select((F.col("id") + 10_000).alias("hi"), hot.alias("lo"))
+    edges = scratch.save(edges, "edges")
+    assert "skew=true" in final_plan(components._large_star(edges, scratch, "large"))
+    turned = edges.select(F.lit(100_000).cast("long").alias("hi"), F.col("hi").alias("lo")).unionByName(edges)
+    assert "skew=true" in final_plan(components._small_star(turned, scratch, "small"))
+
+
+def test_rank_rounds_join_once_and_leave_links_in_place(spark, cyclic, without_broadcast):
+    scratch = Scratch(spark, "t")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = scratch.save_bucketed(ranking._links(cyclic, scratch, 2), "links", ["src", "part"], partitions)
+    links = links.filter("src is not null and part is not null and dst is not null")
+    active = links.select(F.col("src").alias("id"), F.lit(0.15).alias("delta"), F.lit(1).alias("parts")).distinct()
+    plan = final_plan(ranking._rounds(links, active, 0.15, 1e-4, 0, 4))
+    assert plan.count("SortMergeJoin") == 4
+    scratch.drop("links")
+
+
+def test_ranks_do_not_depend_on_parts_of_a_senders_links(spark, cyclic):
+    whole, _ = ranking._run(cyclic, Scratch(spark, "t"), 0.15, 1e-4, None, None, 8)
+    parted, _ = ranking._run(cyclic, Scratch(spark, "t"), 0.15, 1e-4, None, None, 8, part_links=1)
+    whole, parted = as_dict(whole, value="rank"), as_dict(parted, value="rank")
+    assert whole.keys() == parted.keys() and all(abs(whole[v] - parted[v]) < 1e-12 for v in whole)

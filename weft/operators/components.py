@@ -2,9 +2,13 @@
 
 Both algorithms take a number of rounds that grows with the logarithm of
 the path lengths rather than with the paths themselves, so long follow
-chains do not turn into hundreds of Spark jobs.  Several rounds are chained
-inside one job and the result is saved to the checkpoint folder, so plans
-stay a few rounds deep and a lost executor only costs the current batch.
+chains do not turn into hundreds of Spark jobs.  Every round is saved to the
+checkpoint folder, so plans stay one round deep and a lost executor only
+costs the current one.
+
+What edges are joined to (a row for each id) is saved first too.  Both sides
+of the join are then shuffled for it, and only such joins are split by
+adaptive execution where one id has a large part of all edges.
 """
 
 from __future__ import annotations
@@ -25,14 +29,13 @@ log = logging.getLogger(__name__)
 # "Connected Components in MapReduce and Beyond", 2014).  Edges are kept
 # oriented as (hi, lo) with hi > lo.  The run ends when the edge set is a
 # forest of stars: no id is both a hi and a lo, and every hi has one edge.
-# Each star's centre is the lowest id of its component.  Both steps leave a
-# star forest unchanged, so extra rounds in a batch are harmless.
+# Each star's centre is the lowest id of its component.
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
         edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
     )
-    lowest = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+    lowest = scratch.save(both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")), name)
     return (
         both.filter(F.col("v") > F.col("u"))
         .join(lowest, "u")
@@ -41,8 +44,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+def _small_star(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    lowest = scratch.save(edges.groupBy("hi").agg(F.min("lo").alias("m")), name)
     to_centre = (
         edges.join(lowest, "hi")
         .select(F.col("lo").alias("x"), F.col("m"))
@@ -66,8 +69,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.isEmpty()
 
 
-def connected_components(graph: Graph, scratch: Scratch, max_rounds: int | None = None,
-                         rounds_per_job: int = 1) -> DataFrame:
+def connected_components(graph: Graph, scratch: Scratch, max_rounds: int | None = None) -> DataFrame:
     """``(id, component)``: lowest id connected to each vertex, ignoring
     direction; isolated vertices label themselves."""
     edges = scratch.save(
@@ -80,13 +82,12 @@ def connected_components(graph: Graph, scratch: Scratch, max_rounds: int | None
     while not _is_star_forest(edges):
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-        nxt = edges
-        for _ in range(rounds_per_job):
-            nxt = _small_star(_large_star(nxt))
-        previous = f"cc-{rounds}"
-        rounds += rounds_per_job
-        edges = scratch.save(nxt, f"cc-{rounds}")
-        scratch.drop(previous)
+        large = scratch.save(_large_star(edges, scratch, "cc-large-lowest"), "cc-large")
+        scratch.drop(f"cc-{rounds}")
+        rounds += 1
+        edges = scratch.save(_small_star(large, scratch, "cc-small-lowest"), f"cc-{rounds}")
+        for name in ("cc-large-lowest", "cc-large", "cc-small-lowest"):
+            scratch.drop(name)
     log.debug("weak components: %d rounds", rounds)
     labels = edges.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
     result = graph.vertices.select("id").join(labels, "id", "left").select(
@@ -152,11 +153,18 @@ def _lowest_reachers(edges: DataFrame, scratch: Scratch, tag: str, max_steps: in
             return current
 
 
-def _on_possible_cycles(edges: DataFrame) -> DataFrame:
-    """Edges whose source is entered and whose target is left by some edge;
-    the ends of all others that have no such edge are components of their own."""
-    return edges.join(edges.select(F.col("dst").alias("src")).distinct(), "src", "left_semi").join(
-        edges.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi"
+def _on_possible_cycles(edges: DataFrame, scratch: Scratch, name: str) -> DataFrame:
+    """Edges between ids that are entered and left by some edge; all other ids
+    are components of their own."""
+    roles = edges.select(F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.lit(True).alias("left")),
+        F.struct(F.col("dst").alias("id"), F.lit(False).alias("left")),
+    )).alias("r"))
+    passed = scratch.save(
+        roles.groupBy("r.id").agg(F.min("r.left").alias("a"), F.max("r.left").alias("b")).filter("a != b").select("id"), name
+    )
+    return edges.join(passed.withColumnRenamed("id", "src"), "src", "left_semi").join(
+        passed.withColumnRenamed("id", "dst"), "dst", "left_semi"
     ).select("src", "dst")
 
 
@@ -167,8 +175,11 @@ def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: in
     are not enough, rather than returning partial labels.
     """
     edges = scratch.save(
-        _on_possible_cycles(graph.edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct()), "scc-edges-0"
+        _on_possible_cycles(graph.edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct(),
+                            scratch, "scc-passed-0"),
+        "scc-edges-0",
     )
+    scratch.drop("scc-passed-0")
     edges_stage = "scc-edges-0"
     outer = 0
     while not edges.isEmpty():
@@ -197,7 +208,8 @@ def strongly_connected_components(graph: Graph, scratch: Scratch, max_rounds: in
             .filter((F.col("sf") == F.col("df")) & (F.col("sb") == F.col("db")))
             .select("src", "dst")
         )
-        edges = scratch.save(_on_possible_cycles(kept), f"scc-edges-{outer}")
+        edges = scratch.save(_on_possible_cycles(kept, scratch, f"scc-passed-{outer}"), f"scc-edges-{outer}")
+        scratch.drop(f"scc-passed-{outer}")
         scratch.drop(edges_stage)
         edges_stage = f"scc-edges-{outer}"
         scratch.drop(f"scc-{outer}-classes")

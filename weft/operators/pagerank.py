@@ -9,11 +9,11 @@ Sinks pass nothing on and ranks are not rescaled unless asked.
 
 Only the deltas of one round move between rounds.  The links are saved
 once, bucketed by sender into as many buckets as there are shuffle
-partitions; each round's received deltas come out of a grouping on the
-receiver with that same partitioning, so the next round joins them to the
-links without moving the links again.  Each round's deltas are saved to the
-checkpoint folder, and the ranks are ``reset`` plus the sum of all deltas a
-vertex received, computed once at the end.
+partitions, and each round joins the deltas to them without moving the links
+again.  A sender with very many links has them in several parts, each in a
+bucket of its own, and its delta goes to all of them.  Each round's deltas are
+saved to the checkpoint folder, and the ranks are ``reset`` plus the sum of
+all deltas a vertex received, computed once at the end.
 """
 
 from __future__ import annotations
@@ -25,11 +25,24 @@ from weft.operators.graph import Graph
 from weft.storage import Scratch, path_exists
 
 
-def _links(graph: Graph) -> DataFrame:
-    """``(src, dst, share)``: parallel edges merged, share = multiplicity / out-degree."""
-    out = graph.edges.groupBy("src").agg(F.count(F.lit(1)).alias("_out"))
-    pairs = graph.edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_mult"))
-    return pairs.join(out, "src").select("src", "dst", (F.col("_mult") / F.col("_out")).alias("share"))
+#: Out-edges of a sender in one part, about.
+PART_LINKS = 1 << 20
+
+
+def _links(graph: Graph, scratch: Scratch, part_links: int) -> DataFrame:
+    """``(src, part, dst, share, parts)``: parallel edges merged, share =
+    multiplicity / out-degree; ``parts`` is how many ``dst`` has its own links in."""
+    edges = graph.edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    # Saved, so that both sides of the joins are shuffled and a hot vertex can be split.
+    senders = scratch.save(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")).withColumn(
+        "parts", (1 + F.floor(F.col("out") / part_links)).cast("int")), "senders")
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    shares = pairs.join(senders, "src").select(
+        "src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst", (F.col("mult") / F.col("out")).alias("share")
+    )
+    return shares.join(senders.select(F.col("src").alias("dst"), "parts"), "dst", "left").select(
+        "src", "part", "dst", "share", F.coalesce("parts", F.lit(1)).alias("parts")
+    )
 
 
 def _shuffle_partitions(spark) -> int:
@@ -39,37 +52,42 @@ def _shuffle_partitions(spark) -> int:
 
 def _step(links: DataFrame, active: DataFrame, reset: float) -> DataFrame:
     """Deltas received in one round from the ``active`` senders."""
+    sent = active.select("id", "delta", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to_part"))
     return (
-        links.join(active, links.src == active.id)
+        links.join(sent, (links.src == sent.id) & (links.part == sent.to_part))
         .groupBy(F.col("dst").alias("id"))
-        .agg((F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("share"))).alias("delta"))
+        .agg((F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("share"))).alias("delta"), F.max(links.parts).alias("parts"))
     )
 
 
+def _rounds(links: DataFrame, active: DataFrame, reset: float, tol: float, first: int, count: int) -> DataFrame:
+    """``count`` rounds in one plan, each derived from the one before it, as
+    ``(id, delta, parts, round)`` with numbers from ``first`` on."""
+    together = None
+    for number in range(first, first + count):
+        received = _step(links, active, reset)
+        numbered = received.withColumn("round", F.lit(number))
+        together = numbered if together is None else together.unionByName(numbered)
+        active = received.filter(F.col("delta") > F.lit(float(tol)))
+    return together
+
+
 def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_delta: float | None,
-         max_rounds: int | None, rounds_per_job: int) -> tuple[DataFrame, int]:
-    """Rounds are computed ``rounds_per_job`` at a time: each round of a batch
-    is derived from the previous one inside one plan, and all of them are
-    written together, partitioned by round.  Rounds after the last send
+         max_rounds: int | None, rounds_per_job: int, part_links: int = PART_LINKS) -> tuple[DataFrame, int]:
+    """Rounds are computed ``rounds_per_job`` at a time and written together,
+    partitioned by round.  Rounds after the last send
     receive nothing and write no rows, so batching never changes a rank."""
-    links = scratch.save_bucketed(_links(graph), "links", "src", _shuffle_partitions(scratch.spark))
+    links = scratch.save_bucketed(_links(graph, scratch, part_links), "links", ["src", "part"], _shuffle_partitions(scratch.spark))
     # The joins ask for this anyway; said here, all rounds share one plan and none is computed twice.
-    links = links.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    active = links.select(F.col("src").alias("id")).distinct().withColumn("delta", F.lit(float(reset)))
+    links = links.filter(" and ".join(f"{c} is not null" for c in ("src", "part", "dst")))
+    active = scratch.spark.read.parquet(scratch.path("senders")).select(
+        F.col("src").alias("id"), F.lit(float(reset)).alias("delta"), "parts")
     rounds = 0
     while True:
-        batch = []
-        senders = active
-        for _ in range(rounds_per_job):
-            received = _step(links, senders, reset)
-            batch.append(received.withColumn("round", F.lit(rounds)))
-            rounds += 1
-            senders = received.filter(F.col("delta") > F.lit(float(tol)))
-        written = batch[0]
-        for part in batch[1:]:
-            written = written.unionByName(part)
-        written.write.mode("append").partitionBy("round").parquet(scratch.path("rounds"))
-        last = scratch.spark.read.schema("id BIGINT, delta DOUBLE").parquet(
+        batch = _rounds(links, active, reset, tol, rounds, rounds_per_job)
+        rounds += rounds_per_job
+        batch.write.mode("append").partitionBy("round").parquet(scratch.path("rounds"))
+        last = scratch.spark.read.schema("id BIGINT, delta DOUBLE, parts INT").parquet(
             scratch.path(f"rounds/round={rounds - 1}")
         ) if path_exists(scratch.spark, scratch.path(f"rounds/round={rounds - 1}")) else None
         if last is None:
@@ -95,6 +113,7 @@ def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_delta: f
     result = scratch.save(ranks, "ranks")
     scratch.forget("rounds")
     scratch.drop("links")
+    scratch.drop("senders")
     return result, rounds
 
 

@@ -77,14 +77,14 @@ class Scratch:
         self._made.add(name)
         return self.spark.read.parquet(target)
 
-    def save_bucketed(self, df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
-        """Write ``df`` hash-bucketed and sorted by ``key`` and return it as a
-        table.  A join on ``key`` against data already hash-partitioned the
-        same way (for example the output of a grouping on that key with
+    def save_bucketed(self, df: DataFrame, name: str, keys: list[str], buckets: int) -> DataFrame:
+        """Write ``df`` hash-bucketed and sorted by ``keys`` and return it as a
+        table.  A join on ``keys`` against data already hash-partitioned the
+        same way (for example the output of a grouping on them with
         ``buckets`` shuffle partitions) then moves neither side."""
         target = self.path(name)
         table = f"scratch_{uuid.uuid4().hex}"
-        df.write.bucketBy(buckets, key).sortBy(key).option("path", target).saveAsTable(table)
+        df.write.bucketBy(buckets, *keys).sortBy(*keys).option("path", target).saveAsTable(table)
         self._made.add(name)
         self._tables[name] = table
         return self.spark.table(table)
