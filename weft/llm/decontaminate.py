@@ -28,6 +28,8 @@ from weft.llm import textops
 HASHES = 64
 #: Text bytes of the items that travel to the documents at once.
 GROUP_BYTES = 16 << 20
+#: Shingles of the windows that get their signatures at once.
+WINDOW_SHINGLES = 1 << 20
 
 
 def _shingles(block: textops.Block, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +87,9 @@ class ItemIndex:
             windows = np.unique(np.concatenate([
                 np.stack([rows, step], 1), np.stack([rows, np.maximum(step - 1, 0)], 1)
             ]), axis=0)
-            for part in range(0, len(windows), 4096):
-                row, number = windows[part:part + 4096].T
+            many = max(1, WINDOW_SHINGLES // width)
+            for part in range(0, len(windows), many):
+                row, number = windows[part:part + many].T
                 start = bounds[row] + number * (width // 2)
                 cells = np.minimum(start[:, None] + np.arange(width), bounds[row + 1][:, None] - 1)
                 inside = hashes[cells]
