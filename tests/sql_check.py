@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["cdr_lines", "call_records", "members", "follows", "friend_lists", "kv_lines", "text_lines",
-          "students", "points"]
+          "students", "points", "subscribers"]
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -69,3 +69,19 @@ def test_prediction_threshold_law(spark, data_root):
 @pytest.mark.parametrize("query", [classify.logreg_fit, classify.logreg_fit_overrides, classify.logreg_train_and_score])
 def test_queries_run(spark, data_root, query):
     assert query(spark, os.path.join(data_root, "sf0.001")).count() >= 1
+
+
+def test_model_selection_keeps_the_better_model(spark, data_root, tmp_dir):
+    from pyspark.ml.classification import LogisticRegressionModel
+
+    points = spark.read.parquet(os.path.join(data_root, "sf0.001", "points.parquet"))
+    rows = classify.select_regularization(points, os.path.join(tmp_dir, "model")).collect()
+    assert [r.reg_param for r in rows if r.chosen] == [min(rows, key=lambda r: r.cv_log_loss).reg_param]
+    chosen = next(r for r in rows if r.chosen)
+    model = LogisticRegressionModel.load(os.path.join(tmp_dir, "model"))
+    test = points.filter("split = 'test'").toPandas()
+    margin = np.stack(test.features) @ model.coefficients.toArray() + model.intercept
+    label = test.label.to_numpy()
+    assert abs(np.mean(np.log1p(np.exp(np.where(label == 1, -margin, margin)))) - chosen.test_log_loss) < 1e-9
+    ahead = margin[label == 1][:, None] - margin[label == 0][None, :]
+    assert abs(np.mean((ahead > 0) + 0.5 * (ahead == 0)) - chosen.test_auc) < 0.01

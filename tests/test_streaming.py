@@ -116,3 +116,35 @@ def test_merge_stopped_at_any_step_can_be_replayed(spark, tmp_dir, monkeypatch):
         table.merge(batch, epoch)
         expected |= {r.word: r["count"] for r in batch.collect()}
         assert {r.word: r["count"] for r in table.read(spark).collect()} == expected
+
+
+def test_hourly_traffic_takes_back_older_copies_and_survives_stops(spark, tmp_dir, monkeypatch):
+    import datetime as dt
+
+    import pytest
+
+    from weft.streaming.jobs import CALL_RECORD_SCHEMA, HourlyTraffic
+
+    def record(call, duration, hour, received):  # a made-up call record
+        return call, 1, 2, duration, "x", dt.datetime(2017, 3, 1, hour, 30), dt.datetime(2017, 3, 2, received)
+
+    batches = [
+        ([record(1, 10, 5, 1), record(2, None, 5, 1), record(2, None, 5, 1)], {5: (2, 10)}),
+        ([record(1, 20, 6, 3), record(3, 7, 5, 1)], {5: (2, 7), 6: (1, 20)}),
+        ([record(1, 99, 7, 2), record(2, 4, 8, 4), record(3, 1, 8, 4)], {6: (1, 20), 8: (2, 5)}),
+    ]
+    traffic = HourlyTraffic(os.path.join(tmp_dir, "traffic"), buckets=2)
+    for epoch, (rows, expected) in enumerate(batches):
+        batch = spark.createDataFrame(rows, CALL_RECORD_SCHEMA)
+
+        def stop(*args):
+            raise OSError("stopped for the test")
+
+        with monkeypatch.context() as patch:  # totals are written, the copies are not
+            patch.setattr(traffic.calls, "merge", stop)
+            with pytest.raises(OSError):
+                traffic.add(batch, epoch)
+        traffic.add(batch, epoch)
+        traffic.add(batch, epoch)
+        got = {r.hour.hour: (r.calls, r.total_duration) for r in traffic.read(spark).collect()}
+        assert got == expected

@@ -150,6 +150,12 @@ def utc_hour(ts: Column) -> Column:
     return F.pmod(F.floor(F.unix_micros(ts) / F.lit(3_600_000_000)), F.lit(24)).cast("int")
 
 
+def start_of_hour(ts: Column) -> Column:
+    """The UTC clock hour that an instant lies in, as a timestamp."""
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(3_600_000_000)))
+
+
 # ---------------------------------------------------------------------------
 # Query functions over a folder of input tables.
 

@@ -10,16 +10,20 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from weft.storage import Scratch
 from weft.tables import load
 
 # Base model settings and the per-call overrides of the second model.
 BASE_PARAMS = {"maxIter": 10, "regParam": 0.01}
 OVERRIDES = {"maxIter": 30, "regParam": 0.1, "threshold": 0.55, "probabilityCol": "myProbability"}
+REGULARIZATIONS = (0.01, 0.1)
+FOLDS = 5
 
 
 def labeled_vectors(points: DataFrame, split: str = "train") -> DataFrame:
@@ -81,6 +85,40 @@ def train_and_score(points: DataFrame) -> TrainingRun:
     return TrainingRun(base, tuned, score(tuned, labeled_vectors(points, "test")))
 
 
+def _log_loss(scored: DataFrame) -> float:
+    """Mean log-loss, from margins so that sure predictions stay finite."""
+    margin = vector_to_array("rawPrediction").getItem(1) * F.when(F.col("label") == 1, -1.0).otherwise(1.0)
+    loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    return scored.agg(F.avg(loss)).first()[0]
+
+
+def select_regularization(points: DataFrame, model_path: str, candidates: tuple[float, ...] = REGULARIZATIONS) -> DataFrame:
+    """Cross-validate each regularization on the ``train`` rows (folds by
+    ``point_id``) and save the best model, fitted on all of them, to
+    ``model_path``.
+
+    Returns ``reg_param, cv_log_loss, test_log_loss, test_auc, chosen``; the
+    test measures do not take part in the choice, and ties go to the stronger
+    regularization.
+    """
+    train, test = labeled_vectors(points, "train").persist(), labeled_vectors(points, "test").persist()
+    in_fold = F.pmod(F.col("point_id"), F.lit(FOLDS))
+    models, measured = {}, []
+    for reg in candidates:
+        lr = LogisticRegression(maxIter=100, regParam=reg)
+        losses = [_log_loss(lr.fit(train.filter(in_fold != k)).transform(train.filter(in_fold == k))) for k in range(FOLDS)]
+        models[reg] = lr.fit(train)
+        scored = models[reg].transform(test)
+        measured.append((reg, sum(losses) / FOLDS, _log_loss(scored), BinaryClassificationEvaluator().evaluate(scored)))
+    train.unpersist()
+    test.unpersist()
+    best = min(measured, key=lambda m: (m[1], -m[0]))[0]
+    models[best].write().save(model_path)
+    return points.sparkSession.createDataFrame(
+        [(*m, m[0] == best) for m in measured],
+        "reg_param double, cv_log_loss double, test_log_loss double, test_auc double, chosen boolean")
+
+
 # ---------------------------------------------------------------------------
 # Query functions over a folder of input tables.
 
@@ -109,3 +147,7 @@ def logreg_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def logreg_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_and_score(_points(spark, data_dir)).scores
+
+
+def logreg_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return select_regularization(_points(spark, data_dir), Scratch(spark, "model-selection").path("model"))

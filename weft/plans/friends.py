@@ -60,6 +60,22 @@ def unreciprocated_friends(friend_lists: DataFrame) -> DataFrame:
 _SHARE = 256
 
 
+def _co_listed(pairs: DataFrame) -> DataFrame:
+    """``f, g`` for every two entries of one list, once for each list.  A long
+    list is divided into shares that each meet the whole list in a task of
+    their own."""
+    shares = pairs.groupBy("member_id").agg((1 + F.floor(F.count(F.lit(1)) / _SHARE)).alias("shares"))
+    sized = pairs.join(shares, "member_id")
+    one = sized.select("member_id", "friend", F.pmod(F.xxhash64("friend"), F.col("shares")).alias("share"))
+    whole = sized.select("member_id", "friend", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
+    return one.alias("a").join(whole.alias("b"), ["member_id", "share"]).select(
+        F.col("a.friend").alias("f"), F.col("b.friend").alias("g"))
+
+
+def _either_way(pairs: DataFrame) -> DataFrame:
+    return pairs.unionByName(pairs.select(F.col("friend").alias("member_id"), F.col("member_id").alias("friend"))).distinct()
+
+
 def friend_of_friend_candidates(friend_lists: DataFrame, symmetrize: bool = False) -> DataFrame:
     """``member_id, candidates`` = (union of N(u) over u listing f) - f - N(f).
 
@@ -67,24 +83,14 @@ def friend_of_friend_candidates(friend_lists: DataFrame, symmetrize: bool = Fals
     Friendship is taken as listed, or with ``symmetrize`` as mutual if either
     lists the other; then everyone listed by a well-formed row has a list.
     Co-listed pairs come from a self-join of the exploded pairs on the list
-    owner, so no list is ever gathered into one row.  A long list is divided
-    into shares that each meet the whole list in a task of their own.  Pairs
-    are deduplicated map-side before the shuffle, and only the distinct
+    owner, so no list is ever gathered into one row.  Pairs are deduplicated
+    map-side before the shuffle, and only the distinct
     candidates reach the final per-member collect.
     """
     pairs = friend_pairs(friend_lists)
     if symmetrize:
-        pairs = pairs.unionByName(pairs.select(F.col("friend").alias("member_id"), F.col("member_id").alias("friend"))).distinct()
-    shares = pairs.groupBy("member_id").agg((1 + F.floor(F.count(F.lit(1)) / _SHARE)).alias("shares"))
-    sized = pairs.join(shares, "member_id")
-    one = sized.select("member_id", "friend", F.pmod(F.xxhash64("friend"), F.col("shares")).alias("share"))
-    whole = sized.select("member_id", "friend", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
-    co_listed = (
-        one.alias("a").join(whole.alias("b"), ["member_id", "share"])
-        .select(F.col("a.friend").alias("f"), F.col("b.friend").alias("g"))
-        .filter(F.col("f") != F.col("g"))
-        .distinct()
-    )
+        pairs = _either_way(pairs)
+    co_listed = _co_listed(pairs).filter(F.col("f") != F.col("g")).distinct()
     own = pairs.select(F.col("member_id").alias("f"), F.col("friend").alias("g"))
     candidates = co_listed.join(own, ["f", "g"], "left_anti").withColumnRenamed("f", "member_id")
     owners = (pairs if symmetrize else parsed_rows(friend_lists)).select("member_id").distinct()
@@ -93,6 +99,23 @@ def friend_of_friend_candidates(friend_lists: DataFrame, symmetrize: bool = Fals
     return _collect_sorted(candidates, subjects, "g", "candidates")
 
 
+def suggest_friends(friend_lists: DataFrame) -> DataFrame:
+    """``member_id, suggested_id, common_friends`` for every two people who are
+    not friends but share one.  Being listed by either side makes friends.
+
+    Common friends are counted for the lower id first and then written for
+    both, so each pair moves once.
+    """
+    pairs = _either_way(friend_pairs(friend_lists).filter(F.col("member_id") != F.col("friend")))
+    shared = _co_listed(pairs).filter(F.col("f") < F.col("g")).groupBy("f", "g").agg(
+        F.count(F.lit(1)).alias("common_friends"))
+    strangers = shared.join(pairs.select(F.col("member_id").alias("f"), F.col("friend").alias("g")), ["f", "g"], "left_anti")
+    return strangers.select(F.inline(F.array(
+        F.struct(F.col("f").alias("member_id"), F.col("g").alias("suggested_id"), "common_friends"),
+        F.struct(F.col("g").alias("member_id"), F.col("f").alias("suggested_id"), "common_friends"),
+    )))
+
+
 # ---------------------------------------------------------------------------
 # Query functions over a folder of input tables.
 
@@ -117,6 +140,10 @@ def second_degree_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     return friend_of_friend_candidates(load(spark, data_dir, "friend_lists"))
 
 
+def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suggest_friends(load(spark, data_dir, "friend_lists"))
+
+
 def join_left(spark: SparkSession, data_dir: str) -> DataFrame:
     members = load(spark, data_dir, "members").select("member_id", "name", "age")
     lists = load(spark, data_dir, "friend_lists").select("member_id", "friends", F.lit(True).alias("_matched"))
@@ -169,6 +196,15 @@ SELECT s.member_id, coalesce(c.ids, []::BIGINT[]) AS candidates
 FROM subjects s LEFT JOIN (SELECT f, list_sort(list(g)) AS ids FROM cand GROUP BY f) c ON c.f = s.member_id
 """
 
+FRIEND_SUGGESTIONS_SQL = f"""
+WITH one AS (SELECT u, f FROM {_PAIRS} WHERE u <> f),
+p AS (SELECT u, f FROM one UNION SELECT f, u FROM one)
+SELECT a.f AS member_id, b.f AS suggested_id, count(*)::BIGINT AS common_friends
+FROM p a JOIN p b ON a.u = b.u AND a.f <> b.f
+WHERE (a.f, b.f) NOT IN (SELECT (u, f) FROM p)
+GROUP BY 1, 2
+"""
+
 MEMBERS_WITH_LISTS_SQL = (
     "SELECT m.member_id, m.name, m.age, CASE WHEN l.member_id IS NULL THEN '' ELSE l.friends END AS friends "
     "FROM members m LEFT JOIN friend_lists l ON l.member_id = m.member_id"

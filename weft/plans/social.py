@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weft.functions.fields import format_sentence
+from weft.operators.communities import count_triangles, hops_to
 from weft.operators.components import connected_components as weak_components
 from weft.operators.components import strongly_connected_components as strong_components
 from weft.operators.graph import Graph
@@ -22,6 +23,7 @@ from weft.sources.text import read_csv, write_csv
 from weft.storage import Scratch
 from weft.tables import load
 
+LANDMARKS = 5  # most-followed members that distances lead to
 ADULT_AGE = 30        # cohort threshold, inclusive
 OLDER_THAN = 30       # vertex filter threshold, exclusive
 HEAVY_WEIGHT = 5      # edge filter threshold, exclusive
@@ -235,6 +237,25 @@ def pagerank_fixed_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_members(ranks)
 
 
+def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbours, triangles and local clustering coefficient of every member."""
+    graph = load_graph(spark, data_dir)
+    found = count_triangles(graph.edges, Scratch(spark, "triangles"))
+    counts = graph.outer_join_vertices(found, {"neighbours": 0, "triangles": 0})
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return _as_members(counts).select(
+        "member_id", "neighbours", "triangles", F.when(F.col("neighbours") > 1, F.col("triangles") / pairs).alias("clustering"))
+
+
+def hops_to_most_followed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follows on the shortest way from each member to the most-followed ones."""
+    follows = load(spark, data_dir, "follows")
+    followers = follows.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct().groupBy("dst").count()
+    top = followers.orderBy(F.col("count").desc(), "dst").limit(LANDMARKS).collect()
+    hops = hops_to(follows, [row.dst for row in top], Scratch(spark, "hops"))
+    return _as_members(hops).withColumnRenamed("target", "landmark_id")
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_members(weak_components(load_graph(spark, data_dir), Scratch(spark, "connected-components")))
 
@@ -536,3 +557,26 @@ FOLLOW_BACK_RATE_SQL = (
     f"FROM e LEFT JOIN e b ON b.src = e.dst AND b.dst = e.src LEFT JOIN {_V} v ON v.member_id = e.dst "
     "GROUP BY e.dst, v.name"
 )
+
+TRIANGLE_COUNTS_SQL = """
+WITH near AS (SELECT src AS a, dst AS b FROM follows WHERE src <> dst UNION SELECT dst, src FROM follows WHERE src <> dst),
+ids AS (SELECT member_id AS id FROM members UNION SELECT src FROM follows UNION SELECT dst FROM follows),
+n AS (SELECT a AS id, count(*) AS n FROM near GROUP BY a),
+t AS (SELECT x.a AS id, count(*) AS t FROM near x JOIN near y ON y.a = x.b JOIN near z ON z.a = y.b AND z.b = x.a
+      WHERE x.b < y.b GROUP BY x.a)
+SELECT id AS member_id, coalesce(n, 0)::BIGINT AS neighbours, coalesce(t, 0)::BIGINT AS triangles,
+       CASE WHEN n > 1 THEN coalesce(t, 0) / (n * (n - 1) / 2) END AS clustering
+FROM ids LEFT JOIN n USING (id) LEFT JOIN t USING (id)
+"""
+
+HOPS_TO_MOST_FOLLOWED_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+top AS (SELECT dst FROM e GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 5),
+walk(member_id, landmark_id, hops) USING KEY (member_id, landmark_id) AS (
+  SELECT dst, dst, 0::BIGINT FROM top
+  UNION
+  SELECT e.src, w.landmark_id, min(w.hops) + 1 FROM walk w JOIN e ON e.dst = w.member_id
+  WHERE NOT EXISTS (FROM recurring.walk r WHERE r.member_id = e.src AND r.landmark_id = w.landmark_id)
+  GROUP BY e.src, w.landmark_id)
+SELECT member_id, landmark_id, hops FROM walk
+"""

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from weft.functions.fields import field_at
-from weft.plans.calls import TYPE_FIELD, call_fields, normalize_call_lines
+from weft.plans.calls import TYPE_FIELD, call_fields, normalize_call_lines, start_of_hour
 from weft.plans.text import words
 from weft.streaming.keyed import KeyedTable
 
@@ -104,3 +104,63 @@ def start_call_record_ingest(spark: SparkSession, source: str, table: KeyedTable
     records = arriving(spark, source, CALL_RECORD_SCHEMA, files_per_batch)
     writer = records.writeStream.foreachBatch(table.merge)
     return _start(writer, checkpoint, trigger)
+
+
+class HourlyTraffic:
+    """Calls and talk time per UTC hour of call start, kept current as records
+    arrive late or are sent again.
+
+    A batch is compared with the stored copy of each call.  What a newer copy
+    changes is added to the totals, then the copies are stored.  Each total
+    names the last batch in it, so a batch that is replayed after a stop
+    between these steps is not added twice.  Both tables belong to one
+    checkpoint, whose batch numbers they follow.
+    """
+
+    def __init__(self, path: str, buckets: int = 64):
+        self.calls = call_records_table(f"{path}/calls", buckets)
+        self.totals = KeyedTable(f"{path}/totals", ["hour"], ["hour", "calls", "total_duration", "batch"], buckets=buckets)
+
+    def add(self, batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            self._add_changes(batch, epoch_id)
+            self.calls.merge(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    def _add_changes(self, batch: DataFrame, epoch_id: int) -> None:
+        copy = F.struct("received_at", "started_at", "duration")
+        newest = batch.groupBy("call_id").agg(F.max_by(copy, F.col("received_at")).alias("new"))
+        stored = self.calls.stored_for(batch).select("call_id", copy.alias("old"))
+        changed = newest.join(stored, "call_id", "left").filter(
+            F.col("old").isNull() | (F.col("new.received_at") > F.col("old.received_at")))
+
+        def share(of: str, sign: int):
+            return F.struct(start_of_hour(F.col(f"{of}.started_at")).alias("hour"), F.lit(sign).alias("calls"),
+                            (F.coalesce(F.col(f"{of}.duration"), F.lit(0)).cast("bigint") * sign).alias("total_duration"))
+
+        changes = changed.select(F.inline(F.array(share("new", 1), share("old", -1)))).filter(
+            F.col("hour").isNotNull()).groupBy("hour").agg(
+            F.sum("calls").alias("calls"), F.sum("total_duration").alias("total_duration")).withColumn(
+            "batch", F.lit(epoch_id).cast("bigint")).persist()
+        try:
+            before = self.totals.stored_for(changes).select(
+                "hour", F.col("calls").alias("_calls"), F.col("total_duration").alias("_duration"), F.col("batch").alias("_batch"))
+            fresh = changes.join(before, "hour", "left").filter(F.col("_batch").isNull() | (F.col("_batch") < epoch_id))
+            self.totals.merge(fresh.select(
+                "hour", (F.col("calls") + F.coalesce("_calls", F.lit(0))).alias("calls"),
+                (F.col("total_duration") + F.coalesce("_duration", F.lit(0))).alias("total_duration"), "batch"), epoch_id)
+        finally:
+            changes.unpersist()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """``hour, calls, total_duration`` for hours in which a call started."""
+        return self.totals.read(spark).filter(F.col("calls") > 0).select("hour", "calls", "total_duration")
+
+
+def start_hourly_traffic(spark: SparkSession, source: str, traffic: HourlyTraffic, checkpoint: str,
+                         trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep ``traffic`` current with the call records that arrive."""
+    records = arriving(spark, source, CALL_RECORD_SCHEMA, files_per_batch)
+    return _start(records.writeStream.foreachBatch(traffic.add), checkpoint, trigger)

@@ -76,6 +76,17 @@ class KeyedTable:
         placed |= {b: f"{folder}/{BUCKET}={b}" for b in touched}
         self._publish(spark, number + 1, placed)
 
+    def stored_for(self, batch: DataFrame) -> DataFrame:
+        """Rows of the table with the keys of ``batch``, which has the table's
+        columns, read only from the buckets that can hold them."""
+        spark = batch.sparkSession
+        keys = batch.select(*self.keys).distinct()
+        placed = self._placed(spark)[1]
+        folders = [placed[str(row[0])] for row in keys.select(self._bucket()).distinct().collect() if str(row[0]) in placed]
+        if not folders:
+            return spark.createDataFrame([], batch.select(*self.columns).schema)
+        return self._rows(spark, folders).join(keys, self.keys, "left_semi")
+
     def _publish(self, spark: SparkSession, number: int, placed: dict[str, str]) -> None:
         draft = f"{self.path}/unpublished/{uuid.uuid4().hex}"
         write_marker(spark, draft, json.dumps(placed))
