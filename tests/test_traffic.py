@@ -35,3 +35,17 @@ def test_malformed_lines_are_set_aside_or_raise(spark, tmp_dir):
     assert sorted(r.line for r in aside.collect()) == sorted(rows[3:])
     with pytest.raises(ValueError, match="malformed call line"):
         traffic.load_registered_calls(lines, Scratch(spark, "test"), None)
+
+
+def test_regions_hold_from_their_start_and_are_not_filled_in(spark):
+    import datetime as dt
+
+    hour = [dt.datetime(2017, 3, 1, h) for h in range(8)]
+    # Made-up entries and calls.
+    entries = spark.createDataFrame(
+        [(1, " North ", hour[1]), (1, None, hour[3]), (1, "South", hour[5]), (2, "east", hour[0])],
+        "number long, region string, valid_from timestamp")
+    calls = spark.createDataFrame([(h, 1, 2, hour[h]) for h in range(8)], "call_id long, caller long, callee long, started_at timestamp")
+    found = traffic.regions_at_start(calls, entries, Scratch(spark, "test")).orderBy("call_id").collect()
+    assert [r.caller_region for r in found] == [None, "north", "north", None, None, "south", "south", "south"]
+    assert {r.callee_region for r in found} == {"east"}

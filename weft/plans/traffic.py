@@ -62,28 +62,44 @@ def concurrent_calls(calls: DataFrame) -> DataFrame:
         F.timestamp_micros(-F.col("peak.before")).alias("peak_at"), (F.col("busy") / F.lit(float(HOUR))).alias("mean_calls"))
 
 
-def region_history(subscribers: DataFrame) -> DataFrame:
-    """``number, region, since, until``: when each region held for a number.
-    Regions are trimmed and lower-cased; an empty one is null."""
-    region = F.nullif(F.lower(F.trim("region")), F.lit(""))
-    entries = subscribers.groupBy("number", F.col("valid_from").alias("since")).agg(F.max(region).alias("region"))
-    following = F.lead("since").over(Window.partitionBy("number").orderBy("since"))
-    return entries.withColumn("until", following)
-
-
-def traffic_between_regions(calls: DataFrame, history: DataFrame) -> DataFrame:
-    """``caller_region, callee_region, calls, total_duration, callers``.
-
-    ``history`` should be a saved table: joins then deal out both sides anew,
-    and adaptive execution can split a number with a large part of all calls.
+def regions_at_start(calls: DataFrame, subscribers: DataFrame, scratch: Scratch) -> DataFrame:
+    """``call_id, caller_region, callee_region``: where both numbers of a call
+    belonged when it started, by the latest subscriber entry not after that.
+    Regions are trimmed and lower-cased; an empty one is null.
+
+    Calls and entries of a number are put on one timeline, cut into hours.  A
+    call looks back within its hour, and before that to the last entry of
+    earlier hours.  So neither a number with very many calls nor one with very
+    many entries is one task's work.
     """
-    for role in ("caller", "callee"):
-        held = history.select(F.col("number").alias("_number"), F.col("region").alias(f"{role}_region"), "since", "until")
-        at = F.col("started_at")
-        fits = (F.col(role) == F.col("_number")) & (at >= F.col("since")) & (F.col("until").isNull() | (at < F.col("until")))
-        calls = calls.join(held, fits, "left").drop("_number", "since", "until")
+    entry = F.struct(F.nullif(F.lower(F.trim("region")), F.lit("")).alias("region"))
+    entries = subscribers.select("number", F.col("valid_from").alias("at"), entry.alias("entry"))
+    ends = calls.select(F.inline(F.array(*[
+        F.struct(F.col(role).alias("number"), F.col("started_at").alias("at"), "call_id", F.lit(role).alias("role"))
+        for role in ("caller", "callee")])))
+    timeline = scratch.save(ends.unionByName(entries, allowMissingColumns=True).withColumn(
+        "hour", _start_of(F.unix_micros("at"), HOUR)), "timeline")
+    last_entry = F.max_by("entry", F.when(F.col("entry").isNotNull(), F.col("at"))).alias("entry")
+    earlier = Window.partitionBy("number").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = timeline.groupBy("number", "hour").agg(last_entry).select(
+        "number", "hour", F.last("entry", ignorenulls=True).over(earlier).alias("before"))
+    # An entry that starts with the call holds for it: entries, without a role, come first.
+    so_far = Window.partitionBy("number", "hour").orderBy("at", F.col("role").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    found = timeline.withColumn("entry", F.last("entry", ignorenulls=True).over(so_far)).filter(
+        F.col("role").isNotNull()).join(before, ["number", "hour"]).select(
+        "call_id", "role", F.coalesce("entry", "before")["region"].alias("region"))
+    return found.groupBy("call_id").agg(*[
+        F.max(F.when(F.col("role") == role, F.col("region"))).alias(f"{role}_region") for role in ("caller", "callee")])
+
+
+def traffic_between_regions(calls: DataFrame, subscribers: DataFrame, scratch: Scratch) -> DataFrame:
+    """``caller_region, callee_region, calls, total_duration, callers`` of
+    calls that each have a ``call_id`` of their own."""
+    calls = scratch.save(calls, "calls")
+    placed = calls.join(regions_at_start(calls, subscribers, scratch), "call_id")
     regions = ["caller_region", "callee_region"]
-    by_caller = calls.groupBy(*regions, "caller").agg(
+    by_caller = placed.groupBy(*regions, "caller").agg(
         F.count(F.lit(1)).alias("calls"), F.sum(F.coalesce("duration", F.lit(0)).cast("bigint")).alias("total_duration"))
     return by_caller.groupBy(*regions).agg(
         F.sum("calls").alias("calls"), F.sum("total_duration").alias("total_duration"), F.count(F.lit(1)).alias("callers"))
@@ -137,8 +153,7 @@ def peak_concurrent_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_call_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = latest_calls(load(spark, data_dir, "call_records"), ["caller", "callee", "started_at", "duration"])
-    history = Scratch(spark, "regions").save(region_history(load(spark, data_dir, "subscribers")), "history")
-    return traffic_between_regions(calls, history)
+    return traffic_between_regions(calls, load(spark, data_dir, "subscribers"), Scratch(spark, "regional-traffic"))
 
 
 def registered_call_graph(spark: SparkSession, data_dir: str) -> DataFrame:
