@@ -6,6 +6,7 @@ whole result in a compact form: digests of texts instead of the texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from weft.llm.simhash import near_duplicate_groups
 from weft.llm.substring_dedup import cut_repeated_strings
 from weft.llm.toxicity import fit_toxicity, score_toxicity
 from weft.llm.url_filter import UrlRule, judge_urls
+from weft.llm.vector_codes import compress_vectors
+from weft.llm.warc import build_index, find_captures, read_records, write_archives
 from weft.storage import Scratch
 from weft.tables import load
 
@@ -124,3 +127,25 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of ``documents`` without strings of 200 bytes that occur twice."""
     kept = cut_repeated_strings(load(spark, data_dir, "documents").select("doc_id", "text"), Scratch(spark, "strings"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-byte codes of ``embeddings``, with each vector's error and that
+    of all vectors with its label."""
+    scratch = Scratch(spark, "codes")
+    coded, books = compress_vectors(load(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"), scratch)
+    coded = scratch.save(coded, "coded")
+    # Saved, so that a join too large to broadcast moves both sides and can split a hot label.
+    by_label = scratch.save(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "labels")
+    digest = hashlib.sha256(",".join(map(str, books.components() if books else [])).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write ``pages`` as web archives, look each URL up in their index and
+    read the records back: what each holds, and which repeat another."""
+    pages, scratch = load(spark, data_dir, "pages").select("page_id", "url", "html"), Scratch(spark, "archives")
+    index = build_index(write_archives(pages, scratch), scratch)
+    return read_records(find_captures(pages, index), scratch).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))
