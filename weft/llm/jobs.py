@@ -17,6 +17,7 @@ from weft.llm.decontaminate import find_items
 from weft.llm.line_dedup import drop_common_lines
 from weft.llm.neighbours import nearest
 from weft.llm.packing import pack_documents
+from weft.llm.prefix_trie import build_trie, member_digests
 from weft.llm.quality import QualityModel, fit_quality, score_quality
 from weft.llm.sampling import in_fold
 from weft.llm.simhash import near_duplicate_groups
@@ -149,3 +150,15 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     index = build_index(write_archives(pages, scratch), scratch)
     return read_records(find_captures(pages, index), scratch).select(
         F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every beginning of the ``conversations``, who shares it and what that
+    would save, with a digest of the ids that end there."""
+    trie = build_trie(turns, scratch, conversations)
+    ends = scratch.save(member_digests(trie.members), "digests")
+    nodes = scratch.save(trie.nodes, "beginnings")
+    same = (nodes["key.a"] == ends["key.a"]) & (nodes["key.b"] == ends["key.b"])
+    return nodes.join(ends, same, "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.lit(hashlib.sha256(b"").hexdigest())).alias("ends_sha256"))
