@@ -1,5 +1,8 @@
 """Chats, URLs and vectors over small tables made up for the test."""
 
+import os
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -25,7 +28,20 @@ def test_windows_read_back_and_repeat_history(spark):
     long = windows.filter("conv_id = 3").orderBy("window").collect()
     assert len(long) > 30 and all(r.text.startswith("[INST]system\nRules[/INST]") for r in long)
     assert all(r.repeated >= 2 for r in long[1:]) and long[0].repeated == 0
-    assert windows.filter("conv_id = 3").select(F.max(F.length("text") / 3)).first()[0] <= 512
+    assert chat.format_windows(turns.limit(0), Scratch(spark, "t")).count() == 0
+
+
+def test_windows_hold_few_enough_real_tokens(spark):
+    from tokenizers import Tokenizer
+
+    # Made up: prose, numbers, signs, code and Chinese characters.
+    rng = random.Random(3)
+    kinds = ["the quick brown foxes jump over lazy dogs ", "3.14159 2718281828 [42] ", "if (x != y) { return &z[0]; } ", "天地玄黃宇宙洪荒日月盈昃", "Größe überprüfen änderte "]
+    rows = [(c, t, "assistant" if t % 2 else "user", kinds[c] * rng.randint(1, 40 // len(kinds[c]) + 6)) for c in range(5) for t in range(120)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    windows = chat.format_windows(turns, Scratch(spark, "t"), budget=512, history=100).collect()
+    assert max(len(tokenizer.encode(w.text, add_special_tokens=False).ids) for w in windows) <= 512
 
 
 def test_rules_decide_first_and_models_the_rest(spark):

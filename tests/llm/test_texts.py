@@ -121,12 +121,34 @@ def test_repeated_strings_go(spark, docs, texts):
         assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == sorted(expected)
 
 
+def test_near_copies_keep_what_differs(spark):
+    rng, length = random.Random(8), 200
+    base = "".join(rng.choices("abcdefgh ", k=4000))
+    rows = []
+    for i in range(60):  # copies with single letters changed
+        text = list(base[rng.randrange(500):rng.randrange(2500, 4000)])
+        for _ in range(rng.randrange(12)):
+            text[rng.randrange(len(text))] = rng.choice("xyz")
+        rows.append((i, "".join(text), 7))
+    seen = collections.Counter(t[j:j + length] for _, t, _ in rows for j in range(len(t) - length + 1))
+    expected = {}
+    for i, t, _ in rows:
+        gone = np.zeros(len(t), bool)
+        for j in range(len(t) - length + 1):
+            if seen[t[j:j + length]] > 1:
+                gone[j:j + length] = True
+        expected[i] = "".join(np.array(list(t))[~gone])
+    table = spark.createDataFrame(rows, "doc_id long, text string, _ranges int")
+    got = substring_dedup.cut_repeated_strings(table, Scratch(spark, "t"), length=length).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == expected and all(r._ranges == 7 for r in got)
+
+
 def test_suffix_array_and_prefixes():
     rng = np.random.default_rng(0)
     for n in (1, 2, 7, 60, 300):
         for letters in (1, 2, 4):
             text = rng.integers(97, 97 + letters, n).astype(np.uint8)
-            raw, order = text.tobytes(), suffix_array(text, 10 ** 6)
+            raw, order = text.tobytes(), suffix_array(text)
             assert order.tolist() == sorted(range(n), key=lambda i: raw[i:])
             shared = permuted_common_prefixes(text, order, 10 ** 6)
             for a, b in zip(order[1:].tolist(), order[:-1].tolist()):
@@ -138,7 +160,6 @@ def test_packing_places_every_token_once(spark, docs, texts):
 
     path, size = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 64
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     ids = [np.array([*tokenizer.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for _, t in texts]
     expected = sorted((str(i), s, len(x[s:s + size]), zlib.crc32(x[s:s + size].tobytes())) for (i, _), x in zip(texts, ids)
                       for s in range(0, len(x), size))
@@ -172,8 +193,11 @@ def test_items_are_found_inside_long_documents(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     bench = spark.createDataFrame([*enumerate(items), (9, None), (3, items[3])], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.containment for r in decontaminate.find_items(docs, bench).collect()}
-    assert found == {(1, 1): 1, (2, 2): 1, (3, 3): 1, (4, 4): 1, (14, 3): 32 / 36}
-    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} == {0, 10, 11, 12, 13}
+    assert found == {(0, 0): 1, (1, 1): 1, (2, 2): 1, (3, 3): 1, (4, 4): 1, (14, 3): 32 / 36}
+    assert {r.doc_id for r in decontaminate.drop_contaminated(docs, bench).collect()} == {10, 11, 12, 13}
+    short = spark.createDataFrame([(1, "Xy"), (2, "one Two"), (3, "a b c d"), (4, " "), (5, "xy")], "item_id long, text string")
+    texts = spark.createDataFrame([(1, "is xy here"), (2, "one\ntwo"), (3, "two one"), (4, "a b c"), (5, "x a B c d"), (6, None)], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_items(texts, short).collect()} == {(1, 1), (1, 5), (2, 2), (5, 3)}
     assert decontaminate.find_items(docs, bench.limit(0)).count() == 0
 
 
@@ -195,6 +219,40 @@ def test_classifiers_on_held_out_texts(spark):
     assert quality.fit_quality(docs, good.limit(0)) is None and toxicity.fit_toxicity(docs, labels.limit(0)) is None
 
 
+def test_pairs_of_neutral_words_decide(spark):
+    # Made up: each word is in half of the toxic texts and half of the others.
+    rng = random.Random(6)
+    filler = ["".join(rng.choices("aeiourst", k=5)) for _ in range(300)]
+    rows = []
+    for i in range(3000):
+        one, other = rng.randrange(2), rng.randrange(2)
+        words = [("these", "those")[one], ("people", "tables")[other], *rng.choices(filler, k=30)]
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(one == other)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.filter("doc_id < 2000").select("doc_id", "toxic"))
+    right = lambda: docs.filter("doc_id >= 2000").count() - toxicity.score_toxicity(docs.filter("doc_id >= 2000"), model).filter(
+        "(score >= 0.5) != (toxic = 1)").count()
+    assert right() >= 900
+    model.vectors[:] = 0  # what is left adds the words up
+    assert right() <= 600
+
+
+def test_share_of_good_texts(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choices("aeiourst", k=rng.randint(2, 8))) for _ in range(500)]
+    # Made up: good and bad texts differ only in how often they repeat themselves, so some look alike.
+    text = lambda good: " ".join(rng.choices(words, k=80) if good else rng.choices(words[:60], k=rng.randint(20, 120)))
+    kinds = [rng.random() < 0.8 for _ in range(1200)]
+    docs = spark.createDataFrame([(i, text(g)) for i, g in enumerate(kinds)], "doc_id long, text string")
+    good = docs.filter(F.col("doc_id").isin([i for i, g in enumerate(kinds) if g and i % 3])).select("doc_id")
+    model = quality.fit_quality(docs, good)
+    assert abs(model.prior - sum(kinds) / 1200) <= 0.1
+    kept = {r.doc_id for r in quality.keep_good(docs, model, 0.3).collect()}
+    unseen = [i for i, g in enumerate(kinds) if g and not i % 3]
+    assert len(kept & set(unseen)) >= 0.9 * len(unseen)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert line_dedup.drop_common_lines(none, Scratch(spark, "t")).count() == 0

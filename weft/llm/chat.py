@@ -37,8 +37,21 @@ def unescape(text: Column) -> Column:
 
 
 def about_tokens(text: Column) -> Column:
-    """A token for every three bytes, and four for the template."""
-    return F.ceil(F.octet_length(text) / 3).cast("long") + 4
+    """A token for every two ASCII letters or spaces and one for every other
+    byte.  Byte-level vocabularies need fewer for any prose, Chinese and
+    numbers included; only random letters can take more."""
+    other = F.octet_length(F.regexp_replace(text, "[A-Za-z ]", ""))
+    return F.ceil((F.octet_length(text) - other) / 2).cast("long") + other
+
+
+def _formatted(role: Column, text: Column) -> Column:
+    """A turn from its opening up to and with its end."""
+    says = role == ASSISTANT
+    return F.concat(_opening(role), escape(text), F.when(says, "</s>").otherwise("[/INST]"))
+
+
+def _opening(role: Column) -> Column:
+    return F.concat(F.when(role == ASSISTANT, "<s>").otherwise("[INST]"), F.url_encode(role), F.lit("\n"))
 
 
 def format_windows(turns: DataFrame, scratch: Scratch, budget: int = 2048, history: int = 256,
@@ -48,8 +61,8 @@ def format_windows(turns: DataFrame, scratch: Scratch, budget: int = 2048, histo
 
     ``loss`` lists the ``start`` (from 0) and ``length`` of each stretch of
     ``text`` to learn, in code points; the first ``repeated`` turns of a
-    window stand in earlier ones too.  A window has at most ``budget`` tokens
-    by ``tokens`` (each turn needs one at least), unless one turn or the
+    window stand in earlier ones too.  A window has at most ``budget`` tokens,
+    as ``tokens`` counts those of formatted turns, unless one turn or the
     system turn alone leaves no room; turns are never cut.  Null texts and
     roles are empty, rows of one turn number follow by role and text, null
     turn numbers come first, and repeated rows are turns of their own.  Rows
@@ -58,7 +71,7 @@ def format_windows(turns: DataFrame, scratch: Scratch, budget: int = 2048, histo
     rows = turns.select(
         "conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(F.floor(F.col("turn") / _TURNS), F.lit(-(1 << 62))).alias("part"),
-    ).withColumn("tokens", tokens(F.col("text")))
+    ).withColumn("tokens", tokens(_formatted(F.col("role"), F.col("text"))))
     # Running sums within parts of a conversation, then over its parts.
     order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
     summed = rows.withColumn("end", F.sum("tokens").over(order))
@@ -101,12 +114,10 @@ def format_windows(turns: DataFrame, scratch: Scratch, budget: int = 2048, histo
             "conv_id", "window", "system.begin", "system.role", "system.text", F.lit(True).alias("again")))
     )
     says = F.col("role") == ASSISTANT
-    body = escape(F.col("text"))
-    opening = F.concat(F.when(says, "<s>").otherwise("[INST]"), F.url_encode("role"), F.lit("\n"))
     formatted = lines.select(
         "conv_id", "window", "begin", "again", (says & ~F.col("again")).alias("learned"),
-        F.length(opening).alias("lead"), F.length(body).alias("size"),
-        F.concat(opening, body, F.when(says, "</s>").otherwise("[/INST]")).alias("piece"),
+        F.length(_opening(F.col("role"))).alias("lead"), F.length(escape(F.col("text"))).alias("size"),
+        _formatted(F.col("role"), F.col("text")).alias("piece"),
     )
     so_far = Window.partitionBy("conv_id", "window").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
     formatted = formatted.withColumn("at", F.coalesce(F.sum(F.length("piece")).over(so_far), F.lit(0)))

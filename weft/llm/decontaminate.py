@@ -6,7 +6,8 @@ windows four times the class's least size, so an item that a window holds has
 a Jaccard similarity of about a fifth with it at least, however long the
 document is; one equal MinHash value out of 64 then finds it with near
 certainty.  Each candidate is verified by the exact share of the item's
-shingles that the whole document holds.
+shingles that the whole document holds.  Items too short to have a shingle
+are one themselves and are looked up as they are.
 
 Signatures are only computed for windows with a shingle that is some item's
 minimum: no other window can share a MinHash value.  Documents stay where
@@ -32,10 +33,11 @@ GROUP_BYTES = 16 << 20
 WINDOW_SHINGLES = 1 << 20
 
 
-def _shingles(block: textops.Block, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _words(block: textops.Block) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words, and the index of each row's first."""
     lower = textops.Block(block.first, textops.TO_LOWER[block.data], block.bounds)
     starts, ends, first = textops.word_spans(lower)
-    return textops.shingle_hashes(textops.SubstringHashes(lower.data).of(starts, ends), first, size)
+    return textops.SubstringHashes(lower.data).of(starts, ends), first
 
 
 _SEEDS = textops.mix(np.arange(1, HASHES + 1, dtype=np.uint64))
@@ -47,9 +49,20 @@ class ItemIndex:
     def __init__(self, texts: pa.Array, size: int, threshold: float):
         self.size, self.threshold = size, threshold
         self.items: list[np.ndarray] = []
+        #: By number of words, the hashes of the items of fewer than ``size``, in order, and their numbers.
+        self.short: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        whole: dict[int, list[tuple[int, int]]] = {}
         for block in textops.blocks(texts):
-            hashes, bounds = _shingles(block, size)
+            words, first = _words(block)
+            for row in np.flatnonzero((np.diff(first) > 0) & (np.diff(first) < size)).tolist():
+                own = words[first[row]:first[row + 1]]
+                only, _ = textops.shingle_hashes(own, np.array([0, len(own)]), len(own))
+                whole.setdefault(len(own), []).append((int(only[0]), len(self.items) + row))
+            hashes, bounds = textops.shingle_hashes(words, first, size)
             self.items += [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
+        for count, found in whole.items():
+            values, owners = zip(*sorted(found))
+            self.short[count] = np.array(values, np.uint64), np.array(owners)
         lengths = np.array([len(x) for x in self.items])
         self.classes = []
         least = []
@@ -73,7 +86,15 @@ class ItemIndex:
 
     def search(self, block: textops.Block) -> Iterator[tuple[int, int, float]]:
         """``(row, item, containment)`` for every item found in the block."""
-        hashes, bounds = _shingles(block, self.size)
+        words, first = _words(block)
+        for count, (values, owners) in self.short.items():
+            hashes, bounds = textops.shingle_hashes(words, first, count)
+            low, high = np.searchsorted(values, hashes, "left"), np.searchsorted(values, hashes, "right")
+            at = np.flatnonzero(high > low)
+            rows = np.searchsorted(bounds, at, "right") - 1
+            for row, item in sorted({(r, int(i)) for r, k in zip(rows.tolist(), at.tolist()) for i in owners[low[k]:high[k]]}):
+                yield block.first + row, item, 1.0
+        hashes, bounds = textops.shingle_hashes(words, first, self.size)
         near = np.flatnonzero(self.marked[hashes & np.uint64((1 << 22) - 1)])
         if not len(near):
             return
@@ -124,9 +145,9 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """``(doc id, item id, containment)`` for every item of which a document
     holds at least ``threshold`` of the distinct ``words``-word shingles.
 
-    Words are runs without ASCII white space, A-Z in lower case.  Items of
-    fewer than ``words`` words have no shingles and are never found, nor is
-    anything in null or shorter documents.  Repeated rows of ``docs`` are
+    Words are runs without ASCII white space, A-Z in lower case.  An item of
+    fewer than ``words`` words is found where all of them stand in a row;
+    items without any word, and anything in documents without, never are.  Repeated rows of ``docs`` are
     each reported.
     """
     source = docs.select(F.col(id_col), F.col(text_col))

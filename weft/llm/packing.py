@@ -103,7 +103,8 @@ class WordEncoder:
 
     Such a tokenizer never joins bytes across a single space or line end, so
     texts are cut there, a space staying with the word after it, and each
-    word is encoded once.  The ids of recent words are kept in a table with
+    word is encoded once.  The vocabulary's special tokens hold neither, so
+    they stay whole and get the ids that they have in the whole text.  The ids of recent words are kept in a table with
     one word for each value of some hash bits; others are encoded again.
     """
 
@@ -113,7 +114,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.line_end = self._encode(["\n"])[0][0]
         self.hashes = np.zeros(self.SLOTS, np.uint64)
         self.sizes = np.zeros(self.SLOTS, np.uint8)

@@ -167,9 +167,18 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
         return QualityModel(mixed.mean(0), mixed.std(0) + 1e-3, weights, 0.5)
 
     if prior is None:
-        rough = fresh()
-        _train(rough, good, mixed, None, steps // 2, 2)
-        prior = estimate_prior(rough.logits(good), rough.logits(mixed))
+        # Each half is judged by a rough model of the other: on the texts that
+        # a model was fitted to, good ones score higher than they should.
+        rng = np.random.default_rng(2)
+        halves = [rng.permutation(len(x)) % 2 == 0 for x in (good, mixed)]
+        scores = [np.zeros(len(good)), np.zeros(len(mixed))]
+        for side in (True, False):
+            fit = [x[h == side] if (h == side).any() else x for x, h in zip((good, mixed), halves)]
+            rough = fresh()
+            _train(rough, *fit, None, steps // 4, 2)
+            for own, x, h in zip(scores, (good, mixed), halves):
+                own[h != side] = rough.score(x[h != side])
+        prior = estimate_prior(*scores)
     model = fresh()
     model.prior = prior
     _train(model, good, mixed, prior, steps, 3)

@@ -87,7 +87,7 @@ def _repeated_in_shard(key: tuple, contexts: pa.Table, length: int) -> pa.Table:
     inside = np.ones(len(text), bool)
     inside[begins[1:] - 1] = False
     text[inside] = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
-    suffixes = suffix_array(text, length)
+    suffixes = suffix_array(text)
     shared = permuted_common_prefixes(text, suffixes, length)[suffixes] >= length
     repeated = np.zeros(len(text) + 1, bool)
     repeated[suffixes] = shared | np.append(shared[1:], False)
@@ -177,7 +177,7 @@ def cut_repeated_strings(docs: DataFrame, scratch: Scratch, id_col: str = "doc_i
         F.col("id").alias("_id"), F.col("body").alias("_body")
     ).agg(F.collect_list(F.struct("start", "count")).alias("_ranges")), "ranges")
     source = docs.join(found, docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_body"]), "left").select(
-        *[docs[c] for c in others], "_ranges", docs[text_col])
+        *[docs[c].alias(f"c{i}") for i, c in enumerate(others)], found["_ranges"].alias("ranges"), docs[text_col].alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

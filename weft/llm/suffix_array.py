@@ -70,9 +70,8 @@ def _induce(text: np.ndarray, is_s: np.ndarray, seeds: np.ndarray) -> np.ndarray
     return np.concatenate([part for pair in zip(l_part, s_part) for part in pair])
 
 
-def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
-    """Starts of all suffixes of a byte array, ordered by their first
-    ``depth`` bytes at least."""
+def suffix_array(text: np.ndarray) -> np.ndarray:
+    """Starts of all suffixes of a byte array, in order."""
     if not len(text):
         return np.zeros(0, np.int32)
     is_s = _types(text)
@@ -93,9 +92,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     names = np.empty(len(leftmost), np.int64)
     names[in_order] = np.maximum.accumulate(np.where(np.append(True, content[1:] != content[:-1]), index, 0))
     # Order the suffixes of the string of names: each round doubles the names
-    # that count, among those still equal.  A name stands for two bytes or more.
+    # that count, among those still equal.
     reach = 1
-    while 2 * reach < depth:
+    while True:
         tied = np.flatnonzero(np.bincount(names, minlength=len(names))[names] > 1)
         if not len(tied):
             break
@@ -117,8 +116,9 @@ def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray, most: int)
     """For each start in text order, how many bytes its suffix shares with the
     one before it in ``suffixes``, up to ``most``.
 
-    A start shares at most one byte less than the start before it, so the
-    count begins there; starts are filled in from every 64th to all."""
+    A start shares at least what the start before it shares, less one byte, so
+    the count begins there; starts are filled in from every 64th to all.  That
+    only holds if all suffixes are in their full order."""
     n = len(text)
     previous = np.empty(n, np.int64)
     previous[suffixes[1:]] = suffixes[:-1]

@@ -84,6 +84,32 @@ def _telling_terms(seen: np.ndarray, toxic: np.ndarray, share: float, most: int)
     return np.sort(best[surprise[best] > 3])
 
 
+def _telling_pairs(found: np.ndarray, toxic: np.ndarray, most: int) -> np.ndarray:
+    """Columns of ``found`` (texts by terms) that decide together what neither
+    decides alone: those of the pairs whose share of toxic texts is furthest
+    from what the shares of both terms add up to."""
+    share = toxic.mean()
+    both, bad = found.T @ found, found.T @ (found * toxic[:, None].astype(np.float32))
+    alone = np.diag(bad) / np.maximum(np.diag(both), 1)
+    expected = np.clip(alone[:, None] + alone[None] - share, share / 4, 1 - share / 4)
+    surprise = np.triu(np.abs(bad - both * expected) / np.sqrt(both * expected * (1 - expected) + 1), 1)
+    best = np.argsort(-surprise, axis=None, kind="stable")[:most]
+    best = best[surprise.ravel()[best] > 6]  # one in a billion pairs by chance
+    return np.unique(np.concatenate(np.unravel_index(best, surprise.shape)))
+
+
+def _presence(table: pa.Table, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``terms`` each text has, and the column of every hash."""
+    column = np.full(1 << BITS, len(terms), np.int32)
+    column[terms] = np.arange(len(terms))
+    x = np.zeros((len(table), len(terms)), np.float32)
+    for own, found, rows in _parts(table):
+        columns = column[found]
+        known = columns < len(terms)
+        x[own][rows[known], columns[known]] = 1
+    return x, column
+
+
 def _parts(table: pa.Table, rows: int = 512) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The table's terms a few texts at a time, with the row of each."""
     for start in range(0, len(table), rows):
@@ -93,11 +119,15 @@ def _parts(table: pa.Table, rows: int = 512) -> Iterator[tuple[slice, np.ndarray
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 label_col: str = "toxic", sample: int = 12_000, terms: int = 1024, factors: int = 4,
-                 steps: int = 300) -> ToxicityModel | None:
-    """Learn from at most ``sample`` labelled ids.  Null labels are left out;
-    an id with several labels is toxic if one says so.  None if there are no
-    toxic or no harmless examples among them."""
+                 label_col: str = "toxic", sample: int = 12_000, terms: int = 1024, paired: int = 2048,
+                 factors: int = 4, steps: int = 300) -> ToxicityModel | None:
+    """Learn from at most ``sample`` labelled ids.
+
+    The model knows the ``terms`` most telling terms, and those that only tell
+    something as pairs, at most ``terms / 4`` pairs among the ``paired`` terms
+    that split the texts most evenly.  Null labels are left out; an id with
+    several labels is toxic if one says so.  None if there are no toxic or no
+    harmless examples among them."""
     known = labels.filter(F.col(label_col).isNotNull())
     chosen = known.join(F.broadcast(sample_ids(known, id_col, sample)), id_col).groupBy(id_col).agg(
         F.max(F.col(label_col).cast("int")).alias("toxic")
@@ -124,14 +154,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     for own, found, rows in _parts(table):
         seen += np.bincount(found, minlength=1 << BITS)
         bad += np.bincount(found, toxic[own][rows], minlength=1 << BITS)
-    chosen_terms = _telling_terms(seen, bad, toxic.mean(), terms)
-    column = np.full(1 << BITS, len(chosen_terms), np.int32)
-    column[chosen_terms] = np.arange(len(chosen_terms))
-    x = np.zeros((len(toxic), len(chosen_terms)), np.float32)
-    for own, found, rows in _parts(table):
-        columns = column[found]
-        known = columns < len(chosen_terms)
-        x[own][rows[known], columns[known]] = 1
+    common = np.argsort(-seen * (len(toxic) - seen), kind="stable")[:paired]
+    common = common[seen[common] > 0]
+    pairs = common[_telling_pairs(_presence(table, common)[0], toxic, terms // 4)]
+    x, column = _presence(table, np.union1d(_telling_terms(seen, bad, toxic.mean(), terms), pairs))
     del table
     order = np.lexsort([x @ np.arange(1, x.shape[1] + 1), toxic])  # rows arrive in any order
     x, toxic = x[order], toxic[order]
