@@ -131,11 +131,14 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """Share of good text among unlabelled text, from the scores of both.
 
     Above any threshold there are at least ``share * good`` unlabelled texts,
-    so the share is at most the least ratio of the two tails; tails with under
-    a tenth of the good texts are too small to count.
+    so the share is at most the least ratio of the two tails.  Each ratio is
+    taken one standard error higher, or the least one would be a small tail's
+    chance; tails with under a tenth of the good texts don't count.
     """
     cuts = np.quantile(good, np.linspace(0.01, 0.9, 90))
-    return float(np.clip(min((mixed >= c).mean() / (good >= c).mean() for c in cuts), 0.05, 0.99))
+    own, all_ = (np.array([(x >= c).mean() for c in cuts]) for x in (good, mixed))
+    error = np.sqrt((1 - own) / (own * len(good)) + (1 - all_) / (np.maximum(all_, 1e-9) * len(mixed)))
+    return float(np.clip((all_ / own * (1 + error)).min(), 0.05, 0.99))
 
 
 def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -167,17 +170,17 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
         return QualityModel(mixed.mean(0), mixed.std(0) + 1e-3, weights, 0.5)
 
     if prior is None:
-        # Each half is judged by a rough model of the other: on the texts that
-        # a model was fitted to, good ones score higher than they should.
-        rng = np.random.default_rng(2)
-        halves = [rng.permutation(len(x)) % 2 == 0 for x in (good, mixed)]
+        # Texts are judged by rough models of the other four fifths: where a
+        # model was fitted, good texts score higher than they should.  Equal
+        # texts, such as a trusted one among the unlabelled, stay together.
+        folds = [textops.mix(np.ascontiguousarray(x).view(np.uint64).sum(axis=1)) % np.uint64(5) for x in (good, mixed)]
         scores = [np.zeros(len(good)), np.zeros(len(mixed))]
-        for side in (True, False):
-            fit = [x[h == side] if (h == side).any() else x for x, h in zip((good, mixed), halves)]
+        for fold in range(5):
+            seen = [x[f != fold] if (f != fold).any() else x for x, f in zip((good, mixed), folds)]
             rough = fresh()
-            _train(rough, *fit, None, steps // 4, 2)
-            for own, x, h in zip(scores, (good, mixed), halves):
-                own[h != side] = rough.score(x[h != side])
+            _train(rough, *seen, None, steps // 10, 2)
+            for own, x, f in zip(scores, (good, mixed), folds):
+                own[f == fold] = rough.score(x[f == fold])
         prior = estimate_prior(*scores)
     model = fresh()
     model.prior = prior
