@@ -13,7 +13,7 @@ def test_registered_calls_fixture(spark):
     rows = [(1, 2, 176, "主叫"), (1, 2, 32, "主叫"), (1, 3, 12, "主叫"), (2, 3, 78, "主叫"),
             (2, 3, 12, "被叫"), (2, 5, 52, "被叫"), (2, 4, 28, "主叫")]
     df = spark.createDataFrame(rows, "caller long, callee long, duration int, call_type string")
-    got = sorted(tuple(r) for r in calls.keep_registered_calls(df).collect())
+    got = sorted(tuple(r) for r in calls.keep_registered_calls(df, Scratch(spark, "test")).collect())
     assert got == [(1, 2, 32, "主叫"), (1, 2, 176, "主叫")]
 
 

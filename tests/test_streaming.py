@@ -148,3 +148,64 @@ def test_hourly_traffic_takes_back_older_copies_and_survives_stops(spark, tmp_di
         traffic.add(batch, epoch)
         got = {r.hour.hour: (r.calls, r.total_duration) for r in traffic.read(spark).collect()}
         assert got == expected
+
+
+def test_sessions_join_split_and_move_as_copies_arrive(spark, tmp_dir, monkeypatch):
+    import datetime as dt
+
+    import pytest
+
+    from weft.streaming.jobs import CALL_RECORD_SCHEMA
+    from weft.streaming.sessions import CallerSessions
+
+    start = dt.datetime(2017, 3, 1, 12)
+
+    def record(call, caller, minute, received, duration=1):  # a made-up call record
+        return call, caller, 9, duration, "x", start + dt.timedelta(minutes=minute), start + dt.timedelta(days=received)
+
+    batches = [
+        [record(1, 1, 0, 1), record(2, 1, 60, 1), record(3, 2, 5, 1, None), record(3, 2, 5, 1, None)],
+        [record(4, 1, 30, 1, 7)],  # joins the two sessions, exactly the quiet time from both
+        [record(4, 2, 31, 3), record(5, 1, 200, 1), record(5, 1, 190, 0)],  # moves to another caller; an older copy changes nothing
+        [record(3, 1, 210, 4, 5), record(4, 3, 0, 5), record(4, 1, 0, 2)],  # the second caller has no call left
+    ]
+    expected, latest = [], {}
+    for rows in batches:
+        for r in rows:
+            if r[0] not in latest or r[6] > latest[r[0]][6]:
+                latest[r[0]] = r
+        sessions = []
+        for _, caller, _, duration, _, at, _ in sorted(latest.values(), key=lambda r: (r[1], r[5])):
+            if sessions and sessions[-1][0] == caller and at - sessions[-1][2] <= dt.timedelta(minutes=30):
+                sessions[-1] = (caller, sessions[-1][1], at, sessions[-1][3] + 1, sessions[-1][4] + (duration or 0))
+            else:
+                sessions.append((caller, at, at, 1, duration or 0))
+        expected.append(sessions)
+    table = CallerSessions(os.path.join(tmp_dir, "sessions"), buckets=2)
+    for epoch, (rows, sessions) in enumerate(zip(batches, expected)):
+        batch = spark.createDataFrame(rows, CALL_RECORD_SCHEMA)
+
+        def stop(*args):
+            raise OSError("stopped for the test")
+
+        for step in (table.slots, table.calls) if epoch % 2 else (table.sessions,):
+            with monkeypatch.context() as patch:
+                patch.setattr(step, "merge", stop)
+                with pytest.raises(OSError):
+                    table.add(batch, epoch)
+        table.add(batch, epoch)
+        assert sorted(map(tuple, table.read(spark).collect())) == sessions
+
+
+def test_keyed_table_removes_what_it_replaced(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "counts")
+    table, rows = word_counts_table(path, buckets=2), [(f"word{i}", i) for i in range(2000)]
+    size = lambda: sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(path) for f in names)
+    for epoch in range(12):
+        table.merge(spark.createDataFrame(rows, "word string, count bigint"), epoch)
+        first = size() if not epoch else first
+    assert size() < 4 * first and table.read(spark).count() == 2000
+    # Another run leaves alone what it has not written itself.
+    before = set(os.listdir(os.path.join(path, "data")))
+    word_counts_table(path, buckets=2).merge(spark.createDataFrame(rows, "word string, count bigint"), 99)
+    assert before < set(os.listdir(os.path.join(path, "data")))

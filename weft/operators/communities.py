@@ -15,7 +15,7 @@ from weft.storage import Scratch
 STEPS_PER_JOB = 8
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
     """Distinct ``id, other`` of two different vertices that an edge joins."""
     ends = F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("other")),
                    F.struct(F.col("dst").alias("id"), F.col("src").alias("other")))
@@ -30,7 +30,7 @@ def propagate_labels(edges: DataFrame, scratch: Scratch, rounds: int) -> DataFra
     ``size`` is the number of vertices with the label.
     """
     ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    near = scratch.save(_both_ways(edges).unionByName(ids.select("id", F.col("id").alias("other"))), "near")
+    near = scratch.save(both_ways(edges).unionByName(ids.select("id", F.col("id").alias("other"))), "near")
     labels = scratch.save(ids.select("id", F.col("id").alias("label")), "labels-0")
     for done in range(rounds):
         votes = near.join(labels.withColumnRenamed("id", "other"), "other").groupBy("id", "label").agg(
@@ -51,7 +51,7 @@ def count_triangles(edges: DataFrame, scratch: Scratch) -> DataFrame:
     links going out, however many neighbours it has, and every triangle is
     found once, at its vertex with the fewest neighbours.
     """
-    links = scratch.save(_both_ways(edges), "links")
+    links = scratch.save(both_ways(edges), "links")
     degrees = scratch.save(links.groupBy("id").agg(F.count(F.lit(1)).alias("neighbours")), "degrees")
     other = degrees.select(F.col("id").alias("other"), F.col("neighbours").alias("other_neighbours"))
     up = scratch.save(

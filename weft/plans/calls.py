@@ -118,9 +118,12 @@ def audit_call_cleaning(lines: DataFrame) -> DataFrame:
     )
 
 
-def keep_registered_calls(calls: DataFrame, caller: str = "caller", callee: str = "callee") -> DataFrame:
-    """Calls whose callee is also a caller somewhere (one pass, no fixed point)."""
-    callers = calls.select(F.col(caller).alias("_registered")).distinct()
+def keep_registered_calls(calls: DataFrame, scratch: Scratch, caller: str = "caller", callee: str = "callee") -> DataFrame:
+    """Calls whose callee is also a caller somewhere (one pass, no fixed point).
+
+    The callers are saved first, so that adaptive execution can split the
+    calls to a number that very many call."""
+    callers = scratch.save(calls.select(F.col(caller).alias("_registered")).distinct(), "callers")
     return calls.join(callers, calls[callee] == callers["_registered"], "left_semi")
 
 
@@ -210,7 +213,7 @@ def text_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registered_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = load(spark, data_dir, "call_records")
-    return keep_registered_calls(calls).select("call_id", "caller", "callee", "duration", "call_type")
+    return keep_registered_calls(calls, Scratch(spark, "registered")).select("call_id", "caller", "callee", "duration", "call_type")
 
 
 def sum_by_key(spark: SparkSession, data_dir: str) -> DataFrame:

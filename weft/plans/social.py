@@ -15,6 +15,8 @@ from weft.functions.fields import format_sentence
 from weft.operators.communities import count_triangles, hops_to
 from weft.operators.components import connected_components as weak_components
 from weft.operators.components import strongly_connected_components as strong_components
+from weft.operators.cores import core_numbers as deepest_cores
+from weft.operators.forests import bridges
 from weft.operators.graph import Graph
 from weft.operators.ordering import with_position
 from weft.operators.pagerank import pagerank as delta_pagerank
@@ -40,6 +42,14 @@ def load_graph(spark: SparkSession, data_dir: str) -> Graph:
     return social_graph(load(spark, data_dir, "members"), load(spark, data_dir, "follows"))
 
 
+def load_saved_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The graph with its vertices saved once, for jobs that join edges to all
+    of them: both sides are then dealt out for the join, and adaptive execution
+    can split a celebrity's edges or those of one who follows very many."""
+    graph = load_graph(spark, data_dir)
+    return Graph(Scratch(spark, "vertices").save(graph.vertices, "all"), graph.edges)
+
+
 def load_linked_members(spark: SparkSession, data_dir: str) -> Graph:
     """The graph for jobs that start from its edges.  Endpoints without a
     member row are left out of the vertices: a join finds nothing for them
@@ -179,7 +189,7 @@ def aggregate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def oldest_follower(spark: SparkSession, data_dir: str) -> DataFrame:
-    graph = load_graph(spark, data_dir)
+    graph = load_saved_graph(spark, data_dir)
     joined = graph.vertices.select("id", "name").join(follower_stats(graph), "id", "left")
     return _as_members(joined).select(
         "member_id", "name", "oldest_follower_id", "oldest_follower_name", "oldest_follower_age"
@@ -187,7 +197,7 @@ def oldest_follower(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_follower_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    graph = load_graph(spark, data_dir)
+    graph = load_saved_graph(spark, data_dir)
     means = graph.aggregate_messages(
         message={"age": F.col("src_age")}, merge={"mean_follower_age": F.avg("age")}, sender_attrs=["age"]
     )
@@ -212,11 +222,11 @@ def follower_age_gaps(graph: Graph) -> DataFrame:
 
 
 def follower_age_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return follower_age_gaps(load_graph(spark, data_dir))
+    return follower_age_gaps(load_saved_graph(spark, data_dir))
 
 
 def follower_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return follower_profile_table(load_graph(spark, data_dir))
+    return follower_profile_table(load_saved_graph(spark, data_dir))
 
 
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,6 +266,23 @@ def hops_to_most_followed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_members(hops).withColumnRenamed("target", "landmark_id")
 
 
+def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep each member sits in the follows graph, direction ignored: the
+    greatest k for which it belongs to a set whose members each have k
+    neighbours in the set."""
+    graph = load_graph(spark, data_dir)
+    cores = deepest_cores(graph.edges, Scratch(spark, "cores"))
+    return _as_members(graph.outer_join_vertices(cores, {"core": 0})).select("member_id", "core")
+
+
+def follow_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between two members whose loss would split a connected group, and
+    how many members the smaller part would have."""
+    follows = load(spark, data_dir, "follows").filter(F.col("src") != F.col("dst"))
+    links = follows.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    return bridges(links, Scratch(spark, "bridges")).select(F.col("a").alias("member_a"), F.col("b").alias("member_b"), "cut_off")
+
+
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return _as_members(weak_components(load_graph(spark, data_dir), Scratch(spark, "connected-components")))
 
@@ -265,7 +292,7 @@ def strongly_connected_components(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def cohort_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cohort_component_table(load_graph(spark, data_dir), Scratch(spark, "cohort-components"))
+    return cohort_component_table(load_saved_graph(spark, data_dir), Scratch(spark, "cohort-components"))
 
 
 def mutual_pairs(graph: Graph) -> DataFrame:
@@ -286,7 +313,7 @@ def mutual_pairs(graph: Graph) -> DataFrame:
 
 
 def mutual_follows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mutual_pairs(load_graph(spark, data_dir))
+    return mutual_pairs(load_saved_graph(spark, data_dir))
 
 
 def follow_back_rates(graph: Graph) -> DataFrame:

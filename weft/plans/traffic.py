@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from weft.functions.fields import field_at
 from weft.operators.communities import propagate_labels
+from weft.operators.forests import strongest_forest
+from weft.operators.spread import earliest_arrival
 from weft.plans.calls import INCOMING, OUTGOING, TYPE_FIELD, call_fields, call_outcome, keep_registered_calls
 from weft.plans.sql import split_sql
 from weft.storage import Scratch
@@ -141,7 +143,7 @@ def load_registered_calls(lines: DataFrame, scratch: Scratch, malformed_path: st
         malformed.write.parquet(malformed_path)
     calls = scratch.save(
         parsed.filter(F.col("outcome") == "loaded").select("caller", "callee", "duration", "call_type"), "calls")
-    return keep_registered_calls(calls)
+    return keep_registered_calls(calls, scratch)
 
 
 # ---------------------------------------------------------------------------
@@ -167,6 +169,31 @@ def call_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select(F.col("id").alias("number"), F.col("label").alias("community"), F.col("size").alias("community_size"))
 
 
+def strongest_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ties with the most talk time that are just enough to keep all
+    connected numbers connected."""
+    scratch = Scratch(spark, "ties")
+    calls = latest_calls(load(spark, data_dir, "call_records"), ["caller", "callee", "duration"]).filter("caller != callee")
+    ties = scratch.save(calls.groupBy(F.least("caller", "callee").alias("a"), F.greatest("caller", "callee").alias("b")).agg(
+        F.count(F.lit(1)).alias("calls"), F.sum(F.coalesce("duration", F.lit(0)).cast("bigint")).alias("weight")), "all")
+    backbone = strongest_forest(ties.select("a", "b", "weight"), scratch)
+    return ties.join(backbone, ["a", "b"]).select(
+        F.col("a").alias("number_a"), F.col("b").alias("number_b"), "calls", F.col("weight").alias("total_duration"))
+
+
+def earliest_contact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon news from the number with the most contacts could have reached
+    every other number by phone, and through whom."""
+    scratch = Scratch(spark, "news")
+    calls = latest_calls(load(spark, data_dir, "call_records"), ["caller", "callee", "started_at"]).filter("caller != callee")
+    contacts = scratch.save(calls.select(F.col("caller").alias("a"), F.col("callee").alias("b"), F.unix_micros("started_at").alias("at")), "calls")
+    ends = F.inline(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("other")), F.struct(F.col("b").alias("id"), F.col("a").alias("other"))))
+    best = contacts.select(ends).distinct().groupBy("id").agg(F.count(F.lit(1)).alias("n")).orderBy(F.col("n").desc(), "id").first()
+    found = earliest_arrival(contacts, best["id"] if best else 0, scratch)
+    return found.select(F.col("id").alias("number"), F.timestamp_micros("reached").alias("reached_at"), "told_by", "steps")
+
+
+
 # ---------------------------------------------------------------------------
 # Expected results as DuckDB SQL.
 

@@ -54,6 +54,12 @@ def rename_path(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder.  Only for what the caller itself has made in this run."""
+    fs, p = _filesystem(spark, path)
+    fs.delete(p, True)
+
+
 class Scratch:
     """A run-specific folder of Parquet stages under the checkpoint root.
 

@@ -36,7 +36,7 @@ def arriving(spark: SparkSession, source: str, schema: str | StructType, files_p
     return reader.parquet(source)
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_query(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if trigger:
         writer = writer.trigger(**trigger)
@@ -51,7 +51,7 @@ def start_call_cleaning(spark: SparkSession, source: str, output: str, checkpoin
     readers of ``output`` see each kept line exactly once across restarts.
     """
     cleaned = normalize_call_lines(arriving(spark, source, CDR_SCHEMA, files_per_batch))
-    return _start(cleaned.writeStream.format("text").option("path", output), checkpoint, trigger)
+    return start_query(cleaned.writeStream.format("text").option("path", output), checkpoint, trigger)
 
 
 def call_type_counts_table(path: str, buckets: int = 64) -> KeyedTable:
@@ -73,7 +73,7 @@ def start_call_type_counts(spark: SparkSession, source: str, table: KeyedTable,
         .agg(F.count(F.lit(1)).alias("lines"))
     )
     writer = counts.writeStream.outputMode("update").foreachBatch(table.merge)
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger)
 
 
 def word_counts_table(path: str, buckets: int = 64) -> KeyedTable:
@@ -86,7 +86,7 @@ def start_word_counts(spark: SparkSession, source: str, table: KeyedTable, check
     lines = arriving(spark, source, TEXT_SCHEMA, files_per_batch)
     counts = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     writer = counts.writeStream.outputMode("update").foreachBatch(table.merge)
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger)
 
 
 def call_records_table(path: str, buckets: int = 64) -> KeyedTable:
@@ -103,7 +103,7 @@ def start_call_record_ingest(spark: SparkSession, source: str, table: KeyedTable
     """
     records = arriving(spark, source, CALL_RECORD_SCHEMA, files_per_batch)
     writer = records.writeStream.foreachBatch(table.merge)
-    return _start(writer, checkpoint, trigger)
+    return start_query(writer, checkpoint, trigger)
 
 
 class HourlyTraffic:
@@ -163,4 +163,4 @@ def start_hourly_traffic(spark: SparkSession, source: str, traffic: HourlyTraffi
                          trigger: dict | None = None, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep ``traffic`` current with the call records that arrive."""
     records = arriving(spark, source, CALL_RECORD_SCHEMA, files_per_batch)
-    return _start(records.writeStream.foreachBatch(traffic.add), checkpoint, trigger)
+    return start_query(records.writeStream.foreachBatch(traffic.add), checkpoint, trigger)
