@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.sql_check import assert_same, connect
 from weft.plans import friends, social, text, traffic
@@ -49,3 +50,24 @@ def test_regions_hold_from_their_start_and_are_not_filled_in(spark):
     found = traffic.regions_at_start(calls, entries, Scratch(spark, "test")).orderBy("call_id").collect()
     assert [r.caller_region for r in found] == [None, "north", "north", None, None, "south", "south", "south"]
     assert {r.callee_region for r in found} == {"east"}
+
+
+def test_duration_summaries_merge(spark):
+    import datetime as dt
+    import random
+
+    # Made-up calls: one busy hour beyond the size of a summary, one with a single call, one without known durations.
+    rng = random.Random(3)
+    start = dt.datetime(2017, 3, 1, 5)
+    rows = [(start + dt.timedelta(seconds=rng.randrange(3600)), int(rng.expovariate(0.01))) for _ in range(30_000)]
+    rows += [(start + dt.timedelta(hours=2), 77), (start + dt.timedelta(hours=4), None)]
+    saved = traffic.duration_summaries(spark.createDataFrame(rows, "started_at timestamp, duration int").repartition(5)).cache()
+    hours = {r.period.hour: r for r in traffic.summarized_durations(saved, F.col("hour")).collect()}
+    assert set(hours) == {5, 7} and tuple(hours[7])[1:] == (1, 77, 77)
+    day = traffic.summarized_durations(saved, F.to_date("hour")).collect()
+    assert len(day) == 1 and day[0].calls == 30_001
+    known = [d for _, d in rows if d is not None]
+    for found, own in ((hours[5], known[:-1]), (day[0], known)):
+        for value, share in ((found.median_duration, 0.5), (found.p99_duration, 0.99)):
+            assert value in own and sum(d < value for d in own) <= (share + 0.005) * len(own)
+            assert sum(d <= value for d in own) >= (share - 0.005) * len(own)

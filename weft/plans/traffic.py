@@ -10,7 +10,9 @@ from weft.functions.fields import field_at
 from weft.operators.communities import propagate_labels
 from weft.operators.forests import strongest_forest
 from weft.operators.spread import earliest_arrival
-from weft.plans.calls import INCOMING, OUTGOING, TYPE_FIELD, call_fields, call_outcome, keep_registered_calls
+from weft.plans.calls import (
+    INCOMING, OUTGOING, TYPE_FIELD, call_fields, call_outcome, keep_registered_calls, start_of_hour,
+)
 from weft.plans.sql import split_sql
 from weft.storage import Scratch
 from weft.tables import load
@@ -18,6 +20,8 @@ from weft.tables import load
 HOUR = 3_600_000_000  # microseconds
 MINUTE = 60_000_000
 COMMUNITY_ROUNDS = 5
+#: Size of a duration summary: its quantiles are off by about 0.1% of the calls.
+SUMMARY_SIZE = 4096
 
 
 def latest_calls(records: DataFrame, columns: list[str]) -> DataFrame:
@@ -169,6 +173,31 @@ def call_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.select(F.col("id").alias("number"), F.col("label").alias("community"), F.col("size").alias("community_size"))
 
 
+def duration_summaries(calls: DataFrame) -> DataFrame:
+    """``hour, calls, summary`` from ``started_at`` and ``duration``: a quantile
+    sketch of the known durations of each UTC hour's calls.  A sketch holds
+    about 35 KB at most, however many calls an hour has, and tasks build
+    their own parts of it before anything moves."""
+    return calls.filter(F.col("duration").isNotNull()).groupBy(start_of_hour(F.col("started_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("calls"), F.kll_sketch_agg_bigint(F.col("duration").cast("bigint"), SUMMARY_SIZE).alias("summary"))
+
+
+def summarized_durations(summaries: DataFrame, period: Column) -> DataFrame:
+    """``period, calls, median_duration, p99_duration`` from saved summaries
+    alone; ``period`` is an expression over their ``hour``."""
+    merged = summaries.groupBy(period.alias("period")).agg(
+        F.sum("calls").alias("calls"), F.kll_merge_agg_bigint("summary", SUMMARY_SIZE).alias("summary"))
+    share = lambda p: F.kll_sketch_get_quantile_bigint("summary", F.lit(p)).cast("int")
+    return merged.select("period", "calls", share(0.5).alias("median_duration"), share(0.99).alias("p99_duration"))
+
+
+def duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 99th percentile of call length for every hour."""
+    calls = latest_calls(load(spark, data_dir, "call_records"), ["started_at", "duration"])
+    saved = Scratch(spark, "durations").save(duration_summaries(calls), "hours")
+    return summarized_durations(saved, F.col("hour")).withColumnRenamed("period", "hour")
+
+
 def strongest_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ties with the most talk time that are just enough to keep all
     connected numbers connected."""
