@@ -21,6 +21,8 @@ from weft.operators.graph import Graph
 from weft.operators.ordering import with_position
 from weft.operators.pagerank import pagerank as delta_pagerank
 from weft.operators.pagerank import pagerank_fixed_point as fixed_point_pagerank
+from weft.operators.similar_sets import similar_sets
+from weft.operators.walks import expected_visits
 from weft.sources.text import read_csv, write_csv
 from weft.storage import Scratch
 from weft.tables import load
@@ -30,6 +32,7 @@ ADULT_AGE = 30        # cohort threshold, inclusive
 OLDER_THAN = 30       # vertex filter threshold, exclusive
 HEAVY_WEIGHT = 5      # edge filter threshold, exclusive
 TOP_PER_AGE = 3       # members reported per age by follower count
+SUGGESTIONS = 10      # people suggested to a member from walks
 PAGERANK_TOL = 1e-4
 RESET_PROBABILITY = 0.15
 
@@ -103,6 +106,36 @@ def cohort_component_table(graph: Graph, scratch: Scratch, min_age: int = ADULT_
     return _as_members(joined).select("member_id", "name", "weak_component", "strong_component")
 
 
+def _followings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "follows").filter("src != dst").select("src", "dst").distinct()
+
+
+def similar_followings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members with the same interests: pairs that share at least half of all
+    whom either of them follows.  Who follows fewer than three is left out."""
+    scratch = Scratch(spark, "similar-followings")
+    followings = scratch.save(_followings(spark, data_dir).select(F.col("src").alias("id"), F.col("dst").alias("item")), "followings")
+    return similar_sets(followings, scratch).withColumnsRenamed({"a": "member_a", "b": "member_b"})
+
+
+def most_met(edges: DataFrame, scratch: Scratch, most: int = SUGGESTIONS) -> DataFrame:
+    """``member_id, suggested_id, visits``: for every ``src`` of distinct edges
+    up to ``most`` vertices that random walks from it meet most often, without
+    itself and those it leads to already.  Ties go to the lower id."""
+    met = expected_visits(edges, scratch).filter("id != other")
+    known = edges.select(F.col("src").alias("id"), F.col("dst").alias("other"))
+    best_first = Window.partitionBy("id").orderBy(F.col("visits").desc(), "other")
+    ranked = met.join(known, ["id", "other"], "left_anti").withColumn("_rank", F.row_number().over(best_first))
+    return ranked.filter(F.col("_rank") <= most).select(F.col("id").alias("member_id"), F.col("other").alias("suggested_id"), "visits")
+
+
+def walk_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom to follow next: the ten people that random walks along follows meet
+    most often, of those a member doesn't follow yet."""
+    scratch = Scratch(spark, "walks")
+    return most_met(scratch.save(_followings(spark, data_dir), "followings"), scratch)
+
+
 # ---------------------------------------------------------------------------
 # Query functions over a folder of input tables.
 
@@ -607,3 +640,11 @@ walk(member_id, landmark_id, hops) USING KEY (member_id, landmark_id) AS (
   GROUP BY e.src, w.landmark_id)
 SELECT member_id, landmark_id, hops FROM walk
 """
+
+SIMILAR_FOLLOWINGS_SQL = """
+WITH e AS (SELECT DISTINCT src, dst FROM follows WHERE src <> dst),
+s AS (SELECT src, count(*) AS n FROM e GROUP BY src HAVING count(*) >= 3),
+c AS (SELECT a.src AS a, b.src AS b, count(*) AS common FROM e a JOIN e b ON a.dst = b.dst AND a.src < b.src GROUP BY 1, 2)
+SELECT a AS member_a, b AS member_b, common::BIGINT AS common, common / (x.n + y.n - common) AS similarity
+FROM c JOIN s x ON x.src = a JOIN s y ON y.src = b WHERE 2 * common >= x.n + y.n - common
+"""
