@@ -209,3 +209,36 @@ def test_keyed_table_removes_what_it_replaced(spark, tmp_dir):
     before = set(os.listdir(os.path.join(path, "data")))
     word_counts_table(path, buckets=2).merge(spark.createDataFrame(rows, "word string, count bigint"), 99)
     assert before < set(os.listdir(os.path.join(path, "data")))
+
+
+def test_history_is_the_same_in_any_order_of_arrival(spark, tmp_dir, monkeypatch):
+    import datetime as dt
+    import random
+
+    import pytest
+
+    from weft.streaming.history import SUBSCRIBER_SCHEMA, SubscriberHistory
+
+    day = lambda n: dt.datetime(2017, 3, 1) + dt.timedelta(days=n)
+    # Made-up entries: regions differ in case and spaces, some are missing, some entries arrive twice.
+    entries = [(1, "a", " North", day(0)), (1, "b", "NORTH ", day(1)), (1, "a", "South", day(2)), (1, "a", None, day(3)), (1, "a", "  ", day(4)),
+               (1, "a", "north", day(5)), (2, None, None, day(0)), (2, None, "x", day(9)), (3, "c", "x", day(1))]
+    expected = [(1, "north", day(0), day(2)), (1, "south", day(2), day(3)), (1, None, day(3), day(5)), (1, "north", day(5), None),
+                (2, None, day(0), day(9)), (2, "x", day(9), None), (3, "x", day(1), None)]
+    for seed in range(3):
+        arriving = entries + entries[:3]
+        random.Random(seed).shuffle(arriving)
+        history = SubscriberHistory(os.path.join(tmp_dir, f"history-{seed}"), buckets=2)
+        for epoch in range(3):
+            batch = spark.createDataFrame(arriving[epoch * 4:epoch * 4 + 4], SUBSCRIBER_SCHEMA)
+
+            def stop(*args):
+                raise OSError("stopped for the test")
+
+            with monkeypatch.context() as patch:
+                patch.setattr(history.entries, "_publish", stop)
+                with pytest.raises(OSError):
+                    history.add(batch, epoch)
+            history.add(batch, epoch)
+            history.add(batch, epoch)
+        assert sorted(map(tuple, history.read(spark).collect()), key=lambda r: (r[0], r[2])) == expected
