@@ -44,12 +44,12 @@ def test_similar_followings_match_sql(spark, data_root, folder):
     assert_same(social.similar_followings(spark, data_dir), connect(data_dir), social.SIMILAR_FOLLOWINGS_SQL)
 
 
-def exact_visits(edges, n):
+def exact_visits(edges, n, steps):
     step = np.zeros((n, n))
     for a, b in edges:
         step[a, b] = 1
     step = 0.85 * step / np.maximum(step.sum(1), 1)[:, None]
-    return np.linalg.solve(np.eye(n) - step, step)
+    return sum(np.linalg.matrix_power(step, k) for k in range(1, steps + 1))
 
 
 @pytest.fixture(scope="module")
@@ -61,11 +61,11 @@ def edges():
 
 
 def test_suggestions_and_their_visits_are_close_to_exact(spark, edges):
-    exact = exact_visits(edges, 105)
+    exact = exact_visits(edges, 105, 8)
     for a, b in edges:
         exact[a, b] = 0
     np.fill_diagonal(exact, 0)
-    rows = [tuple(r) for r in social.most_met(spark.createDataFrame(edges, "src long, dst long"), Scratch(spark, "t"), most=100).collect()]
+    rows = [tuple(r) for r in social.most_met(spark.createDataFrame(edges, "src long, dst long"), Scratch(spark, "t"), most=100, steps=8).collect()]
     assert len({r[:2] for r in rows}) == len(rows) and all(exact[a, b] > 0 for a, b, _ in rows)
     seen = np.zeros_like(exact)
     for a, b, visits in rows:

@@ -22,7 +22,7 @@ from weft.operators.ordering import with_position
 from weft.operators.pagerank import pagerank as delta_pagerank
 from weft.operators.pagerank import pagerank_fixed_point as fixed_point_pagerank
 from weft.operators.similar_sets import similar_sets
-from weft.operators.walks import expected_visits
+from weft.operators.walks import STEPS, expected_visits
 from weft.sources.text import read_csv, write_csv
 from weft.storage import Scratch
 from weft.tables import load
@@ -118,11 +118,11 @@ def similar_followings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_sets(followings, scratch).withColumnsRenamed({"a": "member_a", "b": "member_b"})
 
 
-def most_met(edges: DataFrame, scratch: Scratch, most: int = SUGGESTIONS) -> DataFrame:
+def most_met(edges: DataFrame, scratch: Scratch, most: int = SUGGESTIONS, steps: int = STEPS) -> DataFrame:
     """``member_id, suggested_id, visits``: for every ``src`` of distinct edges
     up to ``most`` vertices that random walks from it meet most often, without
     itself and those it leads to already.  Ties go to the lower id."""
-    met = expected_visits(edges, scratch).filter("id != other")
+    met = expected_visits(edges, scratch, steps=steps).filter("id != other")
     known = edges.select(F.col("src").alias("id"), F.col("dst").alias("other"))
     best_first = Window.partitionBy("id").orderBy(F.col("visits").desc(), "other")
     ranked = met.join(known, ["id", "other"], "left_anti").withColumn("_rank", F.row_number().over(best_first))
