@@ -77,3 +77,18 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest(table.limit(0), F.col("id") % 20 == 0, Scratch(spark, "t")).count() == 0
     few = neighbours.nearest(table.filter("vec_id < 3"), F.col("id") == 0, Scratch(spark, "t"))
     assert few.count() == 2
+
+
+def test_queries_visit_few_parts_and_find_most_neighbours():
+    rng = np.random.default_rng(5)
+    centres = 2 * rng.normal(size=(40, 16))
+    stored = rng.normal(size=(6000, 16)) + centres[rng.integers(0, 40, 6000)]
+    model = neighbours.fit_partitions(stored[:3000], 64, 0.95)
+    asking, home = stored[3000::10], model.home(stored)
+    sizes = np.bincount(home, minlength=64)
+    visits = model.visits(asking, sizes, 21)
+    near = np.argsort(-(asking @ stored.T), axis=1)[:, :20]
+    assert np.take_along_axis(visits, home[near], 1).mean() >= 0.9
+    assert (visits @ sizes).mean() <= 0.5 * len(stored)
+    assert ((model.visits(asking, sizes, 1000) @ sizes) >= 1000).all()
+    assert [g.tolist() for g in neighbours.grouped_parts(np.array([3, 4, 9, 0, 2]), 8)] == [[0, 1], [2], [3, 4]]
