@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from weft.storage import Scratch
 
 #: Vectors and queries that meet in one cell at most, about.
-CELL_VECTORS, CELL_QUERIES = 8192, 2048
+CELL_VECTORS, CELL_QUERIES = 2048, 2048
 
 
 @dataclass
