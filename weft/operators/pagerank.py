@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators.graph import Graph
+from weft.operators.links import shuffle_partitions
 from weft.storage import Scratch, path_exists
 
 
@@ -45,11 +46,6 @@ def _links(graph: Graph, scratch: Scratch, part_links: int) -> DataFrame:
     )
 
 
-def _shuffle_partitions(spark) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _step(links: DataFrame, active: DataFrame, reset: float) -> DataFrame:
     """Deltas received in one round from the ``active`` senders."""
     sent = active.select("id", "delta", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to_part"))
@@ -77,7 +73,7 @@ def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_delta: f
     """Rounds are computed ``rounds_per_job`` at a time and written together,
     partitioned by round.  Rounds after the last send
     receive nothing and write no rows, so batching never changes a rank."""
-    links = scratch.save_bucketed(_links(graph, scratch, part_links), "links", ["src", "part"], _shuffle_partitions(scratch.spark))
+    links = scratch.save_bucketed(_links(graph, scratch, part_links), "links", ["src", "part"], shuffle_partitions(scratch.spark))
     # The joins ask for this anyway; said here, all rounds share one plan and none is computed twice.
     links = links.filter(" and ".join(f"{c} is not null" for c in ("src", "part", "dst")))
     active = scratch.spark.read.parquet(scratch.path("senders")).select(
