@@ -3,6 +3,7 @@
 import pytest
 
 from weft.operators.links import Links
+from weft.operators.spread import earliest_arrival
 from weft.operators.walks import expected_visits
 from weft.storage import Scratch
 
@@ -38,6 +39,15 @@ def test_walks_do_not_send_all_edges_to_every_task(spark):
     assert "BroadcastHashJoin" not in scratch.plans["step-2"]
 
 
+@pytest.mark.parametrize("stage, run", [
+    ("known-2", lambda edges, scratch: earliest_arrival(edges.selectExpr("src a", "dst b", "src + 1 at"), 0, scratch)),
+])
+def test_rounds_read_edges_from_their_buckets(spark, no_broadcast, stage, run):
+    scratch = Watched(spark, "rounds")
+    run(spark.createDataFrame(RING, "src bigint, dst bigint"), scratch)
+    assert "Bucketed: true" in scratch.plans[stage]
+
+
 def test_links_of_a_hot_key_meet_what_comes_to_it(spark, no_broadcast):
     rows = spark.createDataFrame([(1, n) for n in range(50)] + [(2, 7), (None, 8)], "id bigint, other bigint")
     links = Links(rows, ["id"], Scratch(spark, "hot"), "links", part_rows=10)
