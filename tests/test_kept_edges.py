@@ -2,6 +2,8 @@
 
 import pytest
 
+from weft.operators.components import strongly_connected_components
+from weft.operators.graph import Graph
 from weft.operators.links import Links
 from weft.operators.spread import earliest_arrival
 from weft.operators.walks import expected_visits
@@ -41,6 +43,7 @@ def test_walks_do_not_send_all_edges_to_every_task(spark):
 
 @pytest.mark.parametrize("stage, run", [
     ("known-2", lambda edges, scratch: earliest_arrival(edges.selectExpr("src a", "dst b", "src + 1 at"), 0, scratch)),
+    ("scc-1-labels-2", lambda edges, scratch: strongly_connected_components(Graph.from_edges(edges), scratch)),
 ])
 def test_rounds_read_edges_from_their_buckets(spark, no_broadcast, stage, run):
     scratch = Watched(spark, "rounds")
