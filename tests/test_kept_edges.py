@@ -3,6 +3,7 @@
 import pytest
 
 from weft.operators.components import strongly_connected_components
+from weft.operators.cores import core_numbers
 from weft.operators.graph import Graph
 from weft.operators.links import Links
 from weft.operators.spread import earliest_arrival
@@ -21,6 +22,10 @@ class Watched(Scratch):
         self.plans[name] = df._jdf.queryExecution().executedPlan().toString()
         return super().save(df, name)
 
+    def save_bucketed(self, df, name, keys, buckets):
+        self.plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return super().save_bucketed(df, name, keys, buckets)
+
 
 @pytest.fixture()
 def no_broadcast(spark):
@@ -42,6 +47,7 @@ def test_walks_do_not_send_all_edges_to_every_task(spark):
 
 
 @pytest.mark.parametrize("stage, run", [
+    ("cores-2", lambda edges, scratch: core_numbers(edges, scratch)),
     ("known-2", lambda edges, scratch: earliest_arrival(edges.selectExpr("src a", "dst b", "src + 1 at"), 0, scratch)),
     ("scc-1-labels-2", lambda edges, scratch: strongly_connected_components(Graph.from_edges(edges), scratch)),
 ])
