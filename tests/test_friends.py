@@ -1,4 +1,5 @@
 import os
+import re
 
 import pytest
 
@@ -58,3 +59,9 @@ def test_a_long_list_is_shared_out_and_complete(spark):
     lists = spark.createDataFrame([(0, " ".join(map(str, range(1, 601)))), (1, "0")], "member_id long, friends string")
     found = friends.friend_of_friend_candidates(lists)
     assert {r.member_id: len(r.candidates) for r in found.collect()} == {0: 0, 1: 599}
+
+
+def test_pairs_of_people_are_not_moved(spark):
+    lists = spark.createDataFrame(LISTS, "member_id long, friends string")
+    plan = friends.friend_of_friend_candidates(lists)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(f#" in plan and not re.search(r"hashpartitioning\(f#\d+L?, g#", plan)

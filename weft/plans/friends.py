@@ -60,15 +60,24 @@ def unreciprocated_friends(friend_lists: DataFrame) -> DataFrame:
 _SHARE = 256
 
 
-def _co_listed(pairs: DataFrame) -> DataFrame:
-    """``f, g`` for every two entries of one list, once for each list.  A long
-    list is divided into shares that each meet the whole list in a task of
-    their own."""
+def _shares(pairs: DataFrame):
+    """``pairs`` with the ``share`` of the list that each belongs to, and a
+    function that repeats pairs for every share of their list.  A long list is
+    divided into shares that each meet the whole list in a task of their own."""
     shares = pairs.groupBy("member_id").agg((1 + F.floor(F.count(F.lit(1)) / _SHARE)).alias("shares"))
-    sized = pairs.join(shares, "member_id")
-    one = sized.select("member_id", "friend", F.pmod(F.xxhash64("friend"), F.col("shares")).alias("share"))
-    whole = sized.select("member_id", "friend", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share"))
-    return one.alias("a").join(whole.alias("b"), ["member_id", "share"]).select(
+    one = pairs.join(shares, "member_id").select("member_id", "friend", F.pmod(F.xxhash64("friend"), F.col("shares")).alias("share"))
+
+    def whole(some: DataFrame) -> DataFrame:
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1)).alias("share")
+        return some.join(shares, "member_id").select("member_id", "friend", every)
+
+    return one, whole
+
+
+def _co_listed(pairs: DataFrame) -> DataFrame:
+    """``f, g`` for every two entries of one list, once for each list."""
+    one, whole = _shares(pairs)
+    return one.alias("a").join(whole(pairs).alias("b"), ["member_id", "share"]).select(
         F.col("a.friend").alias("f"), F.col("b.friend").alias("g"))
 
 
@@ -82,21 +91,26 @@ def friend_of_friend_candidates(friend_lists: DataFrame, symmetrize: bool = Fals
     Only members listed by someone and owning a well-formed row appear.
     Friendship is taken as listed, or with ``symmetrize`` as mutual if either
     lists the other; then everyone listed by a well-formed row has a list.
-    Co-listed pairs come from a self-join of the exploded pairs on the list
-    owner, so no list is ever gathered into one row.  Pairs are deduplicated
-    map-side before the shuffle, and only the distinct
-    candidates reach the final per-member collect.
+    Lists travel to those they name in shares of about ``_SHARE`` ids, as
+    arrays, and so does everyone's own list.  They are only taken apart where
+    they arrive, so no pair of people is ever moved.
     """
     pairs = friend_pairs(friend_lists)
     if symmetrize:
         pairs = _either_way(pairs)
-    co_listed = _co_listed(pairs).filter(F.col("f") != F.col("g")).distinct()
-    own = pairs.select(F.col("member_id").alias("f"), F.col("friend").alias("g"))
-    candidates = co_listed.join(own, ["f", "g"], "left_anti").withColumnRenamed("f", "member_id")
-    owners = (pairs if symmetrize else parsed_rows(friend_lists)).select("member_id").distinct()
-    listed = pairs.select(F.col("friend").alias("member_id")).distinct()
-    subjects = listed.join(owners, "member_id", "left_semi")
-    return _collect_sorted(candidates, subjects, "g", "candidates")
+    owners = (pairs if symmetrize else parsed_rows(friend_lists)).select(F.col("member_id").alias("friend")).distinct()
+    one, whole = _shares(pairs)
+    lists = one.groupBy("member_id", "share").agg(F.collect_list("friend").alias("ids"))
+    told = whole(pairs.join(owners, "friend", "left_semi")).join(lists, ["member_id", "share"]).select(
+        F.col("friend").alias("f"), "ids", F.lit(False).alias("own"))
+    arrived = told.unionByName(lists.select(F.col("member_id").alias("f"), "ids", F.lit(True).alias("own"))).repartition("f")
+    known = arrived.select("f", "own", F.explode("ids").alias("g")).groupBy("f", "g").agg(
+        F.max("own").alias("own"), F.min("own").alias("only_own"))
+    # Who is listed by someone is told of at least one id, the own one.
+    stranger = F.when(~F.col("own") & (F.col("f") != F.col("g")), F.col("g"))
+    return known.groupBy(F.col("f").alias("member_id")).agg(
+        F.array_sort(F.collect_list(stranger)).alias("candidates"), F.min("only_own").alias("_unlisted")
+    ).filter("not _unlisted").select("member_id", "candidates")
 
 
 def suggest_friends(friend_lists: DataFrame) -> DataFrame:
