@@ -266,3 +266,12 @@ def test_ranks_do_not_depend_on_parts_of_a_senders_links(spark, cyclic):
     parted, _ = ranking._run(cyclic, Scratch(spark, "t"), 0.15, 1e-4, None, None, 8, part_links=1)
     whole, parted = as_dict(whole, value="rank"), as_dict(parted, value="rank")
     assert whole.keys() == parted.keys() and all(abs(whole[v] - parted[v]) < 1e-12 for v in whole)
+
+
+def test_exact_ranks_of_a_circle_take_few_rounds(spark):
+    # Made-up edges: 300 followers of one of two who follow each other.
+    edges = spark.createDataFrame([(0, 1), (1, 0)] + [(n, 0) for n in range(2, 302)], "src bigint, dst bigint")
+    ranks = as_dict(pagerank_fixed_point(Graph.from_edges(edges), Scratch(spark, "t"), max_rounds=20), value="rank")
+    first = (0.15 + 0.85 * (300 * 0.15 + 0.15)) / (1 - 0.85 ** 2)
+    assert ranks[0] == pytest.approx(first, rel=0.01) and ranks[1] == pytest.approx(0.15 + 0.85 * first, rel=0.01)
+    assert ranks[2] == pytest.approx(0.15)

@@ -18,7 +18,8 @@ all deltas a vertex received, computed once at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators.graph import Graph
@@ -56,28 +57,41 @@ def _step(links: DataFrame, active: DataFrame, reset: float) -> DataFrame:
     )
 
 
-def _rounds(links: DataFrame, active: DataFrame, reset: float, tol: float, first: int, count: int) -> DataFrame:
+def _rounds(links: DataFrame, active: DataFrame, reset: float, tol: float | None, first: int, count: int) -> DataFrame:
     """``count`` rounds in one plan, each derived from the one before it, as
-    ``(id, delta, parts, round)`` with numbers from ``first`` on."""
+    ``(id, delta, parts, round)`` with numbers from ``first`` on.  Without a
+    tolerance everyone keeps sending."""
     together = None
     for number in range(first, first + count):
         received = _step(links, active, reset)
         numbered = received.withColumn("round", F.lit(number))
         together = numbered if together is None else together.unionByName(numbered)
-        active = received.filter(F.col("delta") > F.lit(float(tol)))
+        active = received if tol is None else received.filter(F.col("delta") > F.lit(float(tol)))
     return together
 
 
+def _saved_links(graph: Graph, scratch: Scratch, reset: float, part_links: int) -> tuple[DataFrame, DataFrame]:
+    """The links in their buckets, and what every sender has to send first."""
+    links = scratch.save_bucketed(_links(graph, scratch, part_links), "links", ["src", "part"], shuffle_partitions(scratch.spark))
+    # The joins ask for this anyway; said here, all rounds share one plan and none is computed twice.
+    links = links.filter(" and ".join(f"{c} is not null" for c in ("src", "part", "dst")))
+    return links, scratch.spark.read.parquet(scratch.path("senders")).select(
+        F.col("src").alias("id"), F.lit(float(reset)).alias("delta"), "parts")
+
+
+def _ranks(graph: Graph, received: DataFrame, reset: float) -> DataFrame:
+    gained = received.groupBy("id").agg(F.sum("delta").alias("_gain"))
+    return graph.vertices.select("id").join(gained, "id", "left").select(
+        "id", (F.lit(float(reset)) + F.coalesce("_gain", F.lit(0.0))).alias("rank")
+    )
+
+
 def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_delta: float | None,
          max_rounds: int | None, rounds_per_job: int, part_links: int = PART_LINKS) -> tuple[DataFrame, int]:
     """Rounds are computed ``rounds_per_job`` at a time and written together,
     partitioned by round.  Rounds after the last send
     receive nothing and write no rows, so batching never changes a rank."""
-    links = scratch.save_bucketed(_links(graph, scratch, part_links), "links", ["src", "part"], shuffle_partitions(scratch.spark))
-    # The joins ask for this anyway; said here, all rounds share one plan and none is computed twice.
-    links = links.filter(" and ".join(f"{c} is not null" for c in ("src", "part", "dst")))
-    active = scratch.spark.read.parquet(scratch.path("senders")).select(
-        F.col("src").alias("id"), F.lit(float(reset)).alias("delta"), "parts")
+    links, active = _saved_links(graph, scratch, reset, part_links)
     rounds = 0
     while True:
         batch = _rounds(links, active, reset, tol, rounds, rounds_per_job)
@@ -102,11 +116,7 @@ def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_delta: f
         received = spark.read.schema("id BIGINT, delta DOUBLE, round INT").parquet(scratch.path("rounds"))
     else:
         received = spark.createDataFrame([], "id BIGINT, delta DOUBLE")
-    gained = received.groupBy("id").agg(F.sum("delta").alias("_gain"))
-    ranks = graph.vertices.select("id").join(gained, "id", "left").select(
-        "id", (F.lit(float(reset)) + F.coalesce("_gain", F.lit(0.0))).alias("rank")
-    )
-    result = scratch.save(ranks, "ranks")
+    result = scratch.save(_ranks(graph, received, reset), "ranks")
     scratch.forget("rounds")
     scratch.drop("links")
     scratch.drop("senders")
@@ -127,19 +137,67 @@ def pagerank(graph: Graph, scratch: Scratch, tol: float = 1e-4, reset: float = 0
     return ranks.select("id", (F.col("rank") * F.lit(factor)).alias("rank"))
 
 
+def _weighted(deltas: list[str], weights: list[float]) -> Column:
+    return sum((F.col(name) * F.lit(float(weight)) for name, weight in zip(deltas, weights)), F.lit(0.0))
+
+
+def _missing_after(taken: np.ndarray) -> np.ndarray:
+    """Weights of the deltas in what ranks still miss once ``taken`` of each but the last was added."""
+    return np.append(1.0, taken) - np.append(taken, 0.0)
+
+
+def _best_shares(table: DataFrame, deltas: list[str]) -> np.ndarray:
+    """How much of each delta but the last to add to the ranks, so that the
+    squares of what they then miss have the lowest sum."""
+    pairs = [(i, j) for i in range(len(deltas)) for j in range(i, len(deltas))]
+    sums = table.agg(*[F.sum(F.col(deltas[i]) * F.col(deltas[j])) for i, j in pairs]).first()
+    products = np.zeros((len(deltas), len(deltas)))
+    for (i, j), value in zip(pairs, sums):
+        products[i, j] = products[j, i] = value
+    plain = np.ones(len(deltas) - 1)
+    change = np.eye(len(deltas))[:, :-1] - np.eye(len(deltas), k=-1)[:, :-1]
+    best = np.linalg.lstsq(change.T @ products @ change, change.T @ products[:, 0], rcond=1e-12)[0]
+    # Plain rounds always come closer, so others count only if they are no worse.
+    left, left_plain = table.agg(*[F.sum(F.abs(_weighted(deltas, _missing_after(shares)))) for shares in (best, plain)]).first()
+    return best if left <= left_plain else plain
+
+
 def pagerank_fixed_point(graph: Graph, scratch: Scratch, rel_error: float = 0.01,
                          reset: float = 0.15, max_rounds: int | None = None,
                          rounds_per_job: int = 8) -> DataFrame:
     """``(id, rank)`` within ``rel_error`` of the exact solution of
     ``r(v) = reset + (1 - reset) * sum over u->v of r(u) / out(u)``.
 
-    Every vertex that received something keeps sending.  What is still
-    missing from the ranks is ``sum_{j>=1} A^j d`` for the last round's deltas
-    ``d`` (``A`` the non-negative propagation step), which is at most
-    ``(I - A)^-1 d <= (max(d) / reset) * r``.  So once the largest delta of a
-    round is at most ``rel_error * reset``, every rank is within
-    ``rel_error`` of its exact value.
+    Every vertex that received something keeps sending.  Ranks ``x`` miss
+    ``d = reset + A x - x`` (``A`` the propagation step), and their error
+    ``(I - A)^-1 d`` is at most ``(max(|d|) / reset) * r``.  So once no vertex
+    misses more than ``rel_error * reset``, every rank is within ``rel_error``
+    of its exact value.
+
+    Where ranks go round in circles, a round makes up for only ``reset`` of
+    what is missing.  After every ``rounds_per_job`` rounds, their deltas are
+    therefore weighted so that as little as possible is missing, which takes
+    far fewer rounds.
     """
-    stop_delta = rel_error * reset
-    ranks, _ = _run(graph, scratch, reset, 0.0, stop_delta, max_rounds, rounds_per_job)
-    return ranks
+    links, senders = _saved_links(graph, scratch, reset, PART_LINKS)
+    missing = scratch.save(_step(links, senders, reset), "missing")
+    deltas = [f"d{number}" for number in range(rounds_per_job + 1)]
+    gains, rounds, made = [], 1, ["missing", "links", "senders"]
+    while (missing.agg(F.max(F.abs("delta"))).first()[0] or 0.0) > rel_error * reset:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+        sent = missing.withColumn("round", F.lit(0)).unionByName(_rounds(links, missing, reset, None, 1, rounds_per_job))
+        by_round = [F.sum(F.when(F.col("round") == number, F.col("delta")).otherwise(0.0)).alias(name) for number, name in enumerate(deltas)]
+        made.append(f"deltas-{rounds}")
+        table = scratch.save(sent.groupBy("id").agg(*by_round, F.max("parts").alias("parts")), made[-1])
+        shares = _best_shares(table, deltas)
+        gains.append(table.select("id", _weighted(deltas, shares).alias("delta")))
+        missing = table.select("id", _weighted(deltas, _missing_after(shares)).alias("delta"), "parts")
+        rounds += rounds_per_job
+    gained = missing.select("id", "delta")
+    for gain in gains:
+        gained = gained.unionByName(gain)
+    result = scratch.save(_ranks(graph, gained, reset), "ranks")
+    for name in made:
+        scratch.drop(name)
+    return result
