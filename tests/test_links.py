@@ -5,6 +5,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.sql_check import connect
 from weft.operators.cores import core_numbers
@@ -12,7 +13,7 @@ from weft.operators.forests import bridges, strongest_forest
 from weft.operators.pointers import follow_to_end
 from weft.operators.spread import earliest_arrival
 from weft.plans import social, traffic
-from weft.storage import Scratch
+from weft.storage import Scratch, list_children
 
 
 def reachable(start, links):
@@ -119,6 +120,18 @@ def test_chains_end_where_nothing_follows(spark):
     assert all((r.end, r.steps) == (-(-i // 50) * 50, -i % 50) for i, r in found.items()) and found[48].bits == 48 ^ 49
 
 
+def test_long_chains_move_few_ids(spark):
+    scratch = Scratch(spark, "t")
+    chain = spark.range(3000).select("id", F.when(F.col("id") < 2999, F.col("id") + 1).alias("next"), F.col("id").alias("bits"))
+    found = {r.id: r for r in follow_to_end(chain, scratch, "chain", levels=2).collect()}
+    bits = 0
+    for i in range(2999, -1, -1):
+        bits ^= i if i < 2999 else 0
+        assert (found[i].end, found[i].steps, found[i].bits) == (2999, 2999 - i, bits)
+    saved = sum(spark.read.parquet(scratch.path(name)).count() for name in list_children(spark, scratch.root))
+    assert len(found) == 3000 and saved < 6 * 3000  # moving all in every round saves 12 times as many
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_jobs_over_whole_tables(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
