@@ -9,7 +9,7 @@ from weft.operators.components import connected_components, strongly_connected_c
 from weft.operators.graph import Graph
 from weft.operators.pagerank import pagerank, pagerank_fixed_point
 from weft.plans import social
-from weft.storage import Scratch
+from weft.storage import Scratch, list_children
 
 PEOPLE = [(1, "Alice", 28), (2, "Bob", 27), (3, "Charlie", 65), (4, "David", 42), (5, "Ed", 55), (6, "Fran", 50)]
 LIKES = [(2, 1, 7), (2, 4, 2), (3, 2, 4), (3, 6, 3), (4, 1, 1), (5, 2, 2), (5, 3, 8), (5, 6, 3)]
@@ -261,6 +261,21 @@ def test_rank_rounds_join_once_and_leave_links_in_place(spark, cyclic, without_b
     scratch.drop("links")
 
 
+def test_rank_links_are_one_file_a_bucket_and_deltas_stay_in_place(spark, cyclic, without_broadcast):
+    scratch, partitions = Scratch(spark, "t"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        links, active, *keys = ranking._saved_links(cyclic, scratch, 0.15, 1 << 17)
+        files = [name for name in list_children(spark, scratch.path("links")) if name.startswith("part-")]
+        assert len(files) <= partitions
+        plan = final_plan(ranking._rounds(links, active, 0.15, 1e-4, 0, 4, *keys))
+        # The first deltas are dealt out, then only what each round sends.
+        assert plan.count("SortMergeJoin") == 4 and plan.count("+- Exchange hashpartitioning") == 5
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    scratch.drop("links")
+
+
 def test_ranks_do_not_depend_on_parts_of_a_senders_links(spark, cyclic):
     whole, _ = ranking._run(cyclic, Scratch(spark, "t"), 0.15, 1e-4, None, None, 8)
     parted, _ = ranking._run(cyclic, Scratch(spark, "t"), 0.15, 1e-4, None, None, 8, part_links=1)

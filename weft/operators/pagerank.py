@@ -8,12 +8,13 @@ its rank; all others get delta 0.  The run stops when nothing is sent.
 Sinks pass nothing on and ranks are not rescaled unless asked.
 
 Only the deltas of one round move between rounds.  The links are saved
-once, bucketed by sender into as many buckets as there are shuffle
-partitions, and each round joins the deltas to them without moving the links
-again.  A sender with very many links has them in several parts, each in a
-bucket of its own, and its delta goes to all of them.  Each round's deltas are
-saved to the checkpoint folder, and the ranks are ``reset`` plus the sum of
-all deltas a vertex received, computed once at the end.
+once, those of a sender together in one row, in as many buckets by sender as
+there are shuffle partitions.  Deltas are summed up in the same partitions, so
+each round joins them to the links where both are, and only what is sent is
+dealt out.  If a sender has very many links, they are kept in several parts,
+each in a bucket of its own, and its delta goes to all of them.  Each round's
+deltas are saved to the checkpoint folder, and the ranks are ``reset`` plus the
+sum of all deltas a vertex received, computed once at the end.
 """
 
 from __future__ import annotations
@@ -28,55 +29,63 @@ from weft.storage import Scratch, path_exists
 
 
 #: Out-edges of a sender in one part, about.
-PART_LINKS = 1 << 20
+PART_LINKS = 1 << 17
+#: What buckets go by if some senders have several parts.
+BY_PART = ["src", "part"]
+
+
+def _most_parts(keys: list[str]) -> list[Column]:
+    return [F.max("parts").alias("parts")] if "part" in keys else []
 
 
 def _links(graph: Graph, scratch: Scratch, part_links: int) -> DataFrame:
-    """``(src, part, dst, share, parts)``: parallel edges merged, share =
-    multiplicity / out-degree; ``parts`` is how many ``dst`` has its own links in."""
+    """``(src, part, dst)``, where ``dst`` lists ``id``, ``share`` and ``parts`` of
+    receivers: parallel edges merged, share = multiplicity / out-degree; ``parts``
+    is how many a receiver has its own links in."""
     edges = graph.edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    # Saved, so that both sides of the joins are shuffled and a hot vertex can be split.
+    # Saved, so that both sides of the join are shuffled and a hot vertex can be split.
     senders = scratch.save(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")).withColumn(
         "parts", (1 + F.floor(F.col("out") / part_links)).cast("int")), "senders")
-    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    shares = pairs.join(senders, "src").select(
-        "src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part"), "dst", (F.col("mult") / F.col("out")).alias("share")
-    )
-    return shares.join(senders.select(F.col("src").alias("dst"), "parts"), "dst", "left").select(
-        "src", "part", "dst", "share", F.coalesce("parts", F.lit(1)).alias("parts")
-    )
+    split = F.broadcast(senders.filter("parts > 1").select(F.col("src").alias("dst"), F.col("parts").alias("_parts")))
+    pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).join(split, "dst", "left")
+    receiver = F.struct(F.col("dst").alias("id"), (F.col("mult") / F.col("out")).alias("share"), F.coalesce("_parts", F.lit(1)).alias("parts"))
+    return pairs.join(senders, "src").groupBy(
+        "src", F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int").alias("part")).agg(F.collect_list(receiver).alias("dst"))
 
 
-def _step(links: DataFrame, active: DataFrame, reset: float) -> DataFrame:
-    """Deltas received in one round from the ``active`` senders."""
-    sent = active.select("id", "delta", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("to_part"))
-    return (
-        links.join(sent, (links.src == sent.id) & (links.part == sent.to_part))
-        .groupBy(F.col("dst").alias("id"))
-        .agg((F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("share"))).alias("delta"), F.max(links.parts).alias("parts"))
-    )
+def _step(links: DataFrame, active: DataFrame, reset: float, keys: list[str]) -> DataFrame:
+    """Deltas received in one round from the ``active`` senders, with ``parts`` if any has several."""
+    part = [F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")] if "part" in keys else []
+    sent = active.select(F.col("id").alias("src"), "delta", *part)
+    # The next round asks for ids that are not null; said here, it shares the plan of this one.
+    received = links.join(sent, keys).select("delta", F.inline("dst")).filter("id is not null").groupBy("id")
+    return received.agg((F.lit(1.0 - reset) * F.sum(F.col("delta") * F.col("share"))).alias("delta"), *_most_parts(keys))
 
 
-def _rounds(links: DataFrame, active: DataFrame, reset: float, tol: float | None, first: int, count: int) -> DataFrame:
+def _rounds(links: DataFrame, active: DataFrame, reset: float, tol: float | None, first: int, count: int,
+            keys: list[str] = BY_PART) -> DataFrame:
     """``count`` rounds in one plan, each derived from the one before it, as
     ``(id, delta, parts, round)`` with numbers from ``first`` on.  Without a
     tolerance everyone keeps sending."""
     together = None
     for number in range(first, first + count):
-        received = _step(links, active, reset)
+        received = _step(links, active, reset, keys)
         numbered = received.withColumn("round", F.lit(number))
         together = numbered if together is None else together.unionByName(numbered)
         active = received if tol is None else received.filter(F.col("delta") > F.lit(float(tol)))
     return together
 
 
-def _saved_links(graph: Graph, scratch: Scratch, reset: float, part_links: int) -> tuple[DataFrame, DataFrame]:
-    """The links in their buckets, and what every sender has to send first."""
-    links = scratch.save_bucketed(_links(graph, scratch, part_links), "links", ["src", "part"], shuffle_partitions(scratch.spark))
+def _saved_links(graph: Graph, scratch: Scratch, reset: float, part_links: int) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The links in their buckets, what every sender has to send first, and what the buckets go by."""
+    links, buckets = _links(graph, scratch, part_links), shuffle_partitions(scratch.spark)
+    senders = scratch.spark.read.parquet(scratch.path("senders"))
+    keys = ["src"] if senders.filter("parts > 1").isEmpty() else BY_PART
+    # Dealt out first, so that each bucket is one file and not one from every task.
+    links = scratch.save_bucketed(links.repartition(buckets, *keys), "links", keys, buckets)
     # The joins ask for this anyway; said here, all rounds share one plan and none is computed twice.
-    links = links.filter(" and ".join(f"{c} is not null" for c in ("src", "part", "dst")))
-    return links, scratch.spark.read.parquet(scratch.path("senders")).select(
-        F.col("src").alias("id"), F.lit(float(reset)).alias("delta"), "parts")
+    links = links.filter(" and ".join(f"{c} is not null" for c in [*keys, "dst"]))
+    return links, senders.select(F.col("src").alias("id"), F.lit(float(reset)).alias("delta"), *(["parts"] if keys == BY_PART else [])), keys
 
 
 def _ranks(graph: Graph, received: DataFrame, reset: float) -> DataFrame:
@@ -91,10 +100,10 @@ def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_delta: f
     """Rounds are computed ``rounds_per_job`` at a time and written together,
     partitioned by round.  Rounds after the last send
     receive nothing and write no rows, so batching never changes a rank."""
-    links, active = _saved_links(graph, scratch, reset, part_links)
+    links, active, keys = _saved_links(graph, scratch, reset, part_links)
     rounds = 0
     while True:
-        batch = _rounds(links, active, reset, tol, rounds, rounds_per_job)
+        batch = _rounds(links, active, reset, tol, rounds, rounds_per_job, keys)
         rounds += rounds_per_job
         batch.write.mode("append").partitionBy("round").parquet(scratch.path("rounds"))
         last = scratch.spark.read.schema("id BIGINT, delta DOUBLE, parts INT").parquet(
@@ -179,20 +188,20 @@ def pagerank_fixed_point(graph: Graph, scratch: Scratch, rel_error: float = 0.01
     therefore weighted so that as little as possible is missing, which takes
     far fewer rounds.
     """
-    links, senders = _saved_links(graph, scratch, reset, PART_LINKS)
-    missing = scratch.save(_step(links, senders, reset), "missing")
+    links, senders, keys = _saved_links(graph, scratch, reset, PART_LINKS)
+    missing = scratch.save(_step(links, senders, reset, keys), "missing")
     deltas = [f"d{number}" for number in range(rounds_per_job + 1)]
     gains, rounds, made = [], 1, ["missing", "links", "senders"]
     while (missing.agg(F.max(F.abs("delta"))).first()[0] or 0.0) > rel_error * reset:
         if max_rounds is not None and rounds >= max_rounds:
             raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-        sent = missing.withColumn("round", F.lit(0)).unionByName(_rounds(links, missing, reset, None, 1, rounds_per_job))
+        sent = missing.withColumn("round", F.lit(0)).unionByName(_rounds(links, missing, reset, None, 1, rounds_per_job, keys))
         by_round = [F.sum(F.when(F.col("round") == number, F.col("delta")).otherwise(0.0)).alias(name) for number, name in enumerate(deltas)]
         made.append(f"deltas-{rounds}")
-        table = scratch.save(sent.groupBy("id").agg(*by_round, F.max("parts").alias("parts")), made[-1])
+        table = scratch.save(sent.groupBy("id").agg(*by_round, *_most_parts(keys)), made[-1])
         shares = _best_shares(table, deltas)
         gains.append(table.select("id", _weighted(deltas, shares).alias("delta")))
-        missing = table.select("id", _weighted(deltas, _missing_after(shares)).alias("delta"), "parts")
+        missing = table.select("id", _weighted(deltas, _missing_after(shares)).alias("delta"), *table.columns[len(deltas) + 1:])
         rounds += rounds_per_job
     gained = missing.select("id", "delta")
     for gain in gains:
