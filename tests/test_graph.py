@@ -290,3 +290,15 @@ def test_exact_ranks_of_a_circle_take_few_rounds(spark):
     first = (0.15 + 0.85 * (300 * 0.15 + 0.15)) / (1 - 0.85 ** 2)
     assert ranks[0] == pytest.approx(first, rel=0.01) and ranks[1] == pytest.approx(0.15 + 0.85 * first, rel=0.01)
     assert ranks[2] == pytest.approx(0.15)
+
+
+def test_a_core_is_merged_before_components_are_looked_for(spark):
+    # Made-up edges: a circle of 50 with short cuts through 30, a tail in, a tail out and two others.
+    circle = [(n, n % 50 + 11) for n in range(11, 61)] + [(n, 30) for n in range(11, 61)] + [(30, n) for n in range(11, 50)]
+    edges = spark.createDataFrame([*circle, (5, 12), (40, 70), (70, 3), (80, 81), (81, 80)], "src long, dst long")
+    graph = Graph.from_edges(edges)
+    merged, core = components.merge_core(graph, Scratch(spark, "t"), max_steps=1)
+    assert core == 11 and merged.edges.count() < 30
+    for find in (connected_components, strongly_connected_components):
+        whole, rest = (as_dict(find(g, Scratch(spark, "t")), value="component") for g in (graph, merged))
+        assert whole == {v: rest.get(v, rest[core]) for v in whole}
