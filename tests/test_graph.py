@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force as ref
-from weft.operators import components, pagerank as ranking
+from weft.operators import components, pagerank as ranking, rank_blocks
 from weft.operators.components import connected_components, strongly_connected_components
 from weft.operators.graph import Graph
 from weft.operators.pagerank import pagerank, pagerank_fixed_point
@@ -292,6 +292,26 @@ def test_exact_ranks_of_a_circle_take_few_rounds(spark):
     assert ranks[2] == pytest.approx(0.15)
 
 
+def test_rank_blocks_tell_each_other_in_one_row(spark):
+    # Made-up edges: everyone follows 20 others, some of them twice.
+    edges = spark.range(400).selectExpr("id as src", "explode(sequence(1, 20)) as n").selectExpr("src", "(src * n + n * n) % 397 as dst")
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    told = []
+
+    class Watched(Scratch):
+        def save(self, df, name):
+            saved = super().save(df, name)
+            if name.startswith("told"):
+                told.append(saved.groupBy("block").count().agg(F.max("count"), F.count("*")).first())
+            return saved
+
+    received, _ = rank_blocks.gains(edges, degrees, Watched(spark, "t"), 0.15, 1e-4, None, 8, block_links=800)
+    assert told and all(most <= blocks + 1 for most, blocks in told) and told[0][1] > 8
+    plain, _ = ranking._run(Graph.from_edges(edges), Scratch(spark, "t"), 0.15, 1e-4, None, None, 8, part_links=1)
+    plain, received = as_dict(plain, value="rank"), as_dict(received, value="delta")
+    assert all(plain[v] == pytest.approx(0.15 + received[v], abs=1e-12) for v in plain)
+
+
 def test_a_core_is_merged_before_components_are_looked_for(spark):
     # Made-up edges: a circle of 50 with short cuts through 30, a tail in, a tail out and two others.
     circle = [(n, n % 50 + 11) for n in range(11, 61)] + [(n, 30) for n in range(11, 61)] + [(30, n) for n in range(11, 50)]

@@ -15,6 +15,10 @@ dealt out.  If a sender has very many links, they are kept in several parts,
 each in a bucket of its own, and its delta goes to all of them.  Each round's
 deltas are saved to the checkpoint folder, and the ranks are ``reset`` plus the
 sum of all deltas a vertex received, computed once at the end.
+
+In a large graph where no sender has that many links, ranks to a tolerance are
+computed on blocks of vertices instead, which takes less time a round (see
+``rank_blocks``).
 """
 
 from __future__ import annotations
@@ -25,11 +29,14 @@ from pyspark.sql import functions as F
 
 from weft.operators.graph import Graph
 from weft.operators.links import shuffle_partitions
+from weft.operators.rank_blocks import gains
 from weft.storage import Scratch, path_exists
 
 
 #: Out-edges of a sender in one part, about.
 PART_LINKS = 1 << 17
+#: Links from which on blocks of vertices are worth their setup.
+LARGE_GRAPH = 1 << 17
 #: What buckets go by if some senders have several parts.
 BY_PART = ["src", "part"]
 
@@ -100,6 +107,16 @@ def _run(graph: Graph, scratch: Scratch, reset: float, tol: float, stop_delta: f
     """Rounds are computed ``rounds_per_job`` at a time and written together,
     partitioned by round.  Rounds after the last send
     receive nothing and write no rows, so batching never changes a rank."""
+    edges = graph.edges.filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    degrees = scratch.save(edges.groupBy("src").agg(F.count(F.lit(1)).alias("out")), "degrees")
+    most, total = degrees.agg(F.max("out"), F.sum("out")).first()
+    if total and total >= LARGE_GRAPH and most < part_links:
+        received, rounds = gains(edges, degrees, scratch, reset, tol, max_rounds, rounds_per_job)
+        result = scratch.save(_ranks(graph, received, reset), "ranks")
+        scratch.drop("gained")
+        scratch.drop("degrees")
+        return result, rounds
+    scratch.drop("degrees")
     links, active, keys = _saved_links(graph, scratch, reset, part_links)
     rounds = 0
     while True:
