@@ -197,6 +197,30 @@ def test_sessions_join_split_and_move_as_copies_arrive(spark, tmp_dir, monkeypat
         assert sorted(map(tuple, table.read(spark).collect())) == sessions
 
 
+def test_sessions_read_a_batch_and_its_slots_once(spark, tmp_dir):
+    import datetime as dt
+
+    from weft.streaming.jobs import CALL_RECORD_SCHEMA
+    from weft.streaming.sessions import CallerSessions, join_slots
+
+    at = dt.datetime(2017, 3, 1, 12)
+    # Made-up call records, some without a caller, a start or a time of receipt.
+    rows = [(1, 1, 9, 5, "x", at, at), (2, None, 9, 5, "x", at, at), (3, 1, 9, 5, "x", None, at), (4, 2, 9, None, None, at, at),
+            (5, 3, 9, 5, "x", at, None)]
+    table, read = CallerSessions(os.path.join(tmp_dir, "sessions"), buckets=2), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    for epoch in range(2):
+        table.add(spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), CALL_RECORD_SCHEMA), epoch)
+        assert sorted(map(tuple, table.read(spark).collect())) == [(1, at, at, 1, 5), (2, at, at, 1, 0)]
+        assert read.value == (epoch + 1) * len(rows)
+    plan = join_slots(table.slots.read(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_keyed_table_removes_what_it_replaced(spark, tmp_dir):
     path = os.path.join(tmp_dir, "counts")
     table, rows = word_counts_table(path, buckets=2), [(f"word{i}", i) for i in range(2000)]

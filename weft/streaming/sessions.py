@@ -37,7 +37,7 @@ class CallerSessions:
         self.sessions = table("sessions", ["caller"], ["caller", "sessions"])
 
     def add(self, batch: DataFrame, epoch_id: int) -> None:
-        copies = self._changed_copies(batch).persist()
+        copies = self._changed_copies(batch)
         try:
             self.copies.merge(copies, epoch_id)
             counted = lambda c: F.when(F.col("counts"), F.col(c))
@@ -54,16 +54,23 @@ class CallerSessions:
             copies.unpersist()
 
     def _changed_copies(self, batch: DataFrame) -> DataFrame:
-        """The batch's newer copies, and a mark where one is no longer counted."""
+        """The batch's newer copies, and a mark where one is no longer counted.
+        They are persisted, so the batch is read only once."""
         slot = F.floor(F.unix_timestamp("started_at") / QUIET).alias("slot")
         newest = batch.groupBy("call_id").agg(
-            F.max_by(F.struct("caller", slot, "received_at", "started_at", "duration"), F.col("received_at")).alias("new")).select("call_id", "new.*")
-        old = self.calls.stored_for(newest.select(*self.calls.columns)).select(
-            "call_id", F.struct("caller", "slot", "received_at").alias("old"))
-        changed = newest.join(old, "call_id", "left").filter(F.col("old").isNull() | (F.col("received_at") > F.col("old.received_at")))
-        moved = changed.filter((F.col("caller") != F.col("old.caller")) | (F.col("slot") != F.col("old.slot"))).withColumns(
-            {"caller": F.col("old.caller"), "slot": F.col("old.slot"), "counts": F.lit(False)})
-        return changed.withColumn("counts", F.lit(True)).unionByName(moved).select(*self.copies.columns)
+            F.max_by(F.struct("caller", slot, "received_at", "started_at", "duration"), F.col("received_at")).alias("new")).select("call_id", "new.*").persist()
+        try:
+            old = self.calls.stored_for(newest.select(*self.calls.columns)).select(
+                "call_id", F.struct("caller", "slot", "received_at").alias("old"))
+            changed = newest.join(old, "call_id", "left").filter(F.col("old").isNull() | (F.col("received_at") > F.col("old.received_at")))
+            moved = (F.col("caller") != F.col("old.caller")) | (F.col("slot") != F.col("old.slot"))
+            marked = changed.withColumn("counts", F.explode(F.when(moved, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+            place = {c: F.when(F.col("counts"), F.col(c)).otherwise(F.col(f"old.{c}")) for c in ("caller", "slot")}
+            copies = marked.withColumns(place).select(*self.copies.columns).persist()
+            copies.count()  # fills the cache before what it comes from is released
+            return copies
+        finally:
+            newest.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """``caller, session_start, last_call_at, calls, total_duration``."""
@@ -74,15 +81,14 @@ def join_slots(slots: DataFrame) -> DataFrame:
     """``caller, sessions`` from all slots of some callers; the sessions are
     empty if none of a caller's calls is counted any more."""
     by_time = Window.partitionBy("caller").orderBy("slot")
-    full = slots.filter("calls > 0").withColumn("begins", F.coalesce(
-        F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(by_time)) > QUIET * 1_000_000, F.lit(True)))
-    numbered = full.withColumn("number", F.count_if("begins").over(by_time))
+    before = F.last("last_at", ignorenulls=True).over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.unix_micros("first_at") - F.unix_micros(before) > QUIET * 1_000_000, F.lit(True))
+    numbered = slots.withColumn("begins", (F.col("calls") > 0) & begins).withColumn("number", F.count_if("begins").over(by_time))
     sessions = numbered.groupBy("caller", "number").agg(
         F.min("first_at").alias("session_start"), F.max("last_at").alias("last_call_at"),
         F.sum("calls").alias("calls"), F.sum("total_duration").alias("total_duration"))
-    listed = sessions.groupBy("caller").agg(F.sort_array(F.collect_list(F.struct("session_start", "last_call_at", "calls", "total_duration"))).alias("sessions"))
-    gone = slots.groupBy("caller").agg(F.sum("calls").alias("n")).filter("n = 0").select("caller")
-    return listed.unionByName(gone, allowMissingColumns=True)
+    counted = F.when(F.col("calls") > 0, F.struct("session_start", "last_call_at", "calls", "total_duration"))
+    return sessions.groupBy("caller").agg(F.sort_array(F.collect_list(counted)).alias("sessions"))
 
 
 def start_caller_sessions(spark: SparkSession, source: str, sessions: CallerSessions, checkpoint: str,
