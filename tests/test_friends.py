@@ -3,6 +3,8 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.sql_check import assert_same, connect
 from weft.plans import friends
 
@@ -65,3 +67,15 @@ def test_pairs_of_people_are_not_moved(spark):
     lists = spark.createDataFrame(LISTS, "member_id long, friends string")
     plan = friends.friend_of_friend_candidates(lists)._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(f#" in plan and not re.search(r"hashpartitioning\(f#\d+L?, g#", plan)
+
+
+def test_tasks_follow_the_pairs_that_lists_make(spark):
+    everyone = " ".join(map(str, range(1, 1201)))
+    lists = spark.createDataFrame([(0, everyone), *((i, "0") for i in range(1, 1201))], "member_id long, friends string")
+    found = friends.friend_of_friend_candidates(lists)
+    assert found.select(F.spark_partition_id()).distinct().count() == 3  # for 1,200 times 1,200 pairs
+
+
+def test_second_degree_with_missing_ids_and_empty_lists(spark):
+    assert candidates(spark, [(None, "1 2"), (1, "2 2 1"), (2, ""), (3, None)]) == {1: []}
+    assert candidates(spark, [(1, None)]) == {}

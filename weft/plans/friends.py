Deal second_degree_friends among as many tasks as its pairs need

Symptom: The last stage spilled to disk. Spark joined its tasks by the small size of the friend lists, but each task then held millions of pairs of people.
Evidence: With a 1 GB heap and 122,232 lists it spilled 379 MB from 8 tasks, the largest holding 415 MB.
Fix: Save the friend pairs once, count the pairs of people they will make, and deal the lists among tasks of about 500,000 pairs each.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1271 -> 909 s, shuffle 1.42 -> 1.47 GB, spill 4.23 -> 0.00 GB, read 0.12 -> 0.27 GB, longest task 68 -> 9 s, peak JVM execution memory of a task 2215 -> 612 MB; at 6 GB of input CPU 5668 -> 3908 s, shuffle 8.64 -> 10.33 GB, spill 23.60 -> 6.39 GB, read 0.71 -> 1.60 GB, longest task 47 -> 21 s, peak JVM execution memory of a task 1678 -> 1292 MB; with hot keys, at 1 GB of input CPU 1272 -> 870 s, shuffle 1.42 -> 1.47 GB, spill 4.23 -> 0.00 GB, read 0.12 -> 0.27 GB, longest task 72 -> 6 s, peak JVM execution memory of a task 2215 -> 612 MB.

@@ -10,11 +10,14 @@ list is ever held whole except as one output row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.fields import parse_id_set
 from weft.plans.sql import split_sql
+from weft.storage import Scratch
 from weft.tables import load
 
 def _empty_ids():
@@ -59,6 +62,18 @@ def unreciprocated_friends(friend_lists: DataFrame) -> DataFrame:
 #: Friends of one list that a task pairs with the whole list at once.
 _SHARE = 256
 
+#: Pairs of people that a task should hold.  Lists say little of that by their
+#: size in bytes, as each of them is told to everyone on it.
+_HELD = 500_000
+
+
+def _tasks(pairs: DataFrame, told: str) -> int:
+    """Tasks among which to deal the pairs that arise when each list is told to
+    those on it for whom the column ``told`` isn't null.  There are two at least:
+    Spark gives up dealing by key for one."""
+    arising = pairs.groupBy("member_id").agg((F.count(F.lit(1)).cast("double") * (1 + F.count(told))).alias("n"))
+    return max(2, math.ceil((arising.agg(F.sum("n")).first()[0] or 0) / _HELD))
+
 
 def _shares(pairs: DataFrame):
     """``pairs`` with the ``share`` of the list that each belongs to, and a
@@ -93,17 +108,20 @@ def friend_of_friend_candidates(friend_lists: DataFrame, symmetrize: bool = Fals
     lists the other; then everyone listed by a well-formed row has a list.
     Lists travel to those they name in shares of about ``_SHARE`` ids, as
     arrays, and so does everyone's own list.  They are only taken apart where
-    they arrive, so no pair of people is ever moved.
+    they arrive, so no pair of people is ever moved.  Tasks there are as many
+    as the pairs need, which are counted first.
     """
     pairs = friend_pairs(friend_lists)
     if symmetrize:
         pairs = _either_way(pairs)
     owners = (pairs if symmetrize else parsed_rows(friend_lists)).select(F.col("member_id").alias("friend")).distinct()
+    pairs = Scratch(friend_lists.sparkSession, "friend-pairs").save(
+        pairs.join(owners.withColumn("owns", F.lit(True)), "friend", "left"), "pairs")
     one, whole = _shares(pairs)
     lists = one.groupBy("member_id", "share").agg(F.collect_list("friend").alias("ids"))
-    told = whole(pairs.join(owners, "friend", "left_semi")).join(lists, ["member_id", "share"]).select(
+    told = whole(pairs.filter("owns")).join(lists, ["member_id", "share"]).select(
         F.col("friend").alias("f"), "ids", F.lit(False).alias("own"))
-    arrived = told.unionByName(lists.select(F.col("member_id").alias("f"), "ids", F.lit(True).alias("own"))).repartition("f")
+    arrived = told.unionByName(lists.select(F.col("member_id").alias("f"), "ids", F.lit(True).alias("own"))).repartition(_tasks(pairs, "owns"), "f")
     known = arrived.select("f", "own", F.explode("ids").alias("g")).groupBy("f", "g").agg(
         F.max("own").alias("own"), F.min("own").alias("only_own"))
     # Who is listed by someone is told of at least one id, the own one.
