@@ -79,3 +79,19 @@ def test_tasks_follow_the_pairs_that_lists_make(spark):
 def test_second_degree_with_missing_ids_and_empty_lists(spark):
     assert candidates(spark, [(None, "1 2"), (1, "2 2 1"), (2, ""), (3, None)]) == {1: []}
     assert candidates(spark, [(1, None)]) == {}
+
+
+def suggested(spark, rows):
+    found = friends.suggest_friends(spark.createDataFrame(rows, "member_id long, friends string"))
+    return found.select(F.spark_partition_id()).distinct().count(), sorted(map(tuple, found.collect()))
+
+
+def test_suggestions_count_common_friends_both_ways(spark):
+    assert suggested(spark, [(1, "2 3"), (1, "2 2 1"), (4, "3 2"), (5, "4"), (None, "1 5"), (2, ""), (3, None), (6, "x 1")])[1] == [
+        (1, 4, 2), (2, 3, 2), (2, 5, 1), (3, 2, 2), (3, 5, 1), (4, 1, 2), (5, 2, 1), (5, 3, 1)]
+    assert suggested(spark, [(1, "2"), (3, None)])[1] == []
+
+
+def test_tasks_follow_the_pairs_that_are_suggested(spark):
+    tasks, found = suggested(spark, [(0, " ".join(map(str, range(1, 1601))))])
+    assert tasks == 3 and len(found) == 1600 * 1599  # half of them are counted

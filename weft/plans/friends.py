Count friends and common friends together in friend_suggestions

Symptom: Two stages spilled to disk: one combined pairs of people before moving them, the other counted them again and sorted them to leave out friends.
Evidence: With a 1 GB heap and 122,232 lists it spilled 221 MB, and the largest of 7 tasks held 336 MB.
Fix: Save the friend pairs once, deal the pairs of people they make among tasks of about 500,000 each, and count common friends and find existing friends in one grouping, without combining before the shuffle and without a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 674 -> 674 s, shuffle 1.65 -> 2.00 GB, spill 0.55 -> 0.00 GB, read 0.04 -> 0.31 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 1208 -> 268 MB; at 6 GB of input CPU 3150 -> 2883 s, shuffle 9.87 -> 13.96 GB, spill 5.80 -> 0.00 GB, read 0.24 -> 1.87 GB, longest task 83 -> 22 s, peak JVM execution memory of a task 1376 -> 1074 MB; with hot keys, at 1 GB of input CPU 691 -> 599 s, shuffle 1.65 -> 2.00 GB, spill 0.55 -> 0.00 GB, read 0.04 -> 0.31 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 1208 -> 268 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.fields import parse_id_set
@@ -67,12 +67,12 @@ _SHARE = 256
 _HELD = 500_000
 
 
-def _tasks(pairs: DataFrame, told: str) -> int:
-    """Tasks among which to deal the pairs that arise when each list is told to
-    those on it for whom the column ``told`` isn't null.  There are two at least:
-    Spark gives up dealing by key for one."""
-    arising = pairs.groupBy("member_id").agg((F.count(F.lit(1)).cast("double") * (1 + F.count(told))).alias("n"))
-    return max(2, math.ceil((arising.agg(F.sum("n")).first()[0] or 0) / _HELD))
+def _tasks(pairs: DataFrame, made: Column) -> int:
+    """Tasks among which to deal the pairs of people that arise, ``made`` of
+    them from each list.  There are two at least: Spark gives up dealing by key
+    for one."""
+    arising = pairs.groupBy("member_id").agg(made.alias("n")).agg(F.sum("n")).first()[0] or 0
+    return max(2, math.ceil(arising / _HELD))
 
 
 def _shares(pairs: DataFrame):
@@ -89,10 +89,13 @@ def _shares(pairs: DataFrame):
     return one, whole
 
 
-def _co_listed(pairs: DataFrame) -> DataFrame:
-    """``f, g`` for every two entries of one list, once for each list."""
+def _co_listed(pairs: DataFrame, tasks: int) -> DataFrame:
+    """``f, g`` for every two entries of one list, once for each list, made in
+    so many tasks.  A join keeps the rows of one key on its right side in
+    memory, so the short shares stand there and not the whole lists."""
     one, whole = _shares(pairs)
-    return one.alias("a").join(whole(pairs).alias("b"), ["member_id", "share"]).select(
+    dealt = lambda some: some.repartition(tasks, "member_id", "share")
+    return dealt(whole(pairs)).alias("b").join(dealt(one).alias("a"), ["member_id", "share"]).select(
         F.col("a.friend").alias("f"), F.col("b.friend").alias("g"))
 
 
@@ -117,11 +120,12 @@ def friend_of_friend_candidates(friend_lists: DataFrame, symmetrize: bool = Fals
     owners = (pairs if symmetrize else parsed_rows(friend_lists)).select(F.col("member_id").alias("friend")).distinct()
     pairs = Scratch(friend_lists.sparkSession, "friend-pairs").save(
         pairs.join(owners.withColumn("owns", F.lit(True)), "friend", "left"), "pairs")
+    tasks = _tasks(pairs, F.count(F.lit(1)).cast("double") * (1 + F.count("owns")))
     one, whole = _shares(pairs)
     lists = one.groupBy("member_id", "share").agg(F.collect_list("friend").alias("ids"))
     told = whole(pairs.filter("owns")).join(lists, ["member_id", "share"]).select(
         F.col("friend").alias("f"), "ids", F.lit(False).alias("own"))
-    arrived = told.unionByName(lists.select(F.col("member_id").alias("f"), "ids", F.lit(True).alias("own"))).repartition(_tasks(pairs, "owns"), "f")
+    arrived = told.unionByName(lists.select(F.col("member_id").alias("f"), "ids", F.lit(True).alias("own"))).repartition(tasks, "f")
     known = arrived.select("f", "own", F.explode("ids").alias("g")).groupBy("f", "g").agg(
         F.max("own").alias("own"), F.min("own").alias("only_own"))
     # Who is listed by someone is told of at least one id, the own one.
@@ -136,12 +140,15 @@ def suggest_friends(friend_lists: DataFrame) -> DataFrame:
     not friends but share one.  Being listed by either side makes friends.
 
     Common friends are counted for the lower id first and then written for
-    both, so each pair moves once.
+    both, so each pair moves once.  Friends are found by that same count.
     """
     pairs = _either_way(friend_pairs(friend_lists).filter(F.col("member_id") != F.col("friend")))
-    shared = _co_listed(pairs).filter(F.col("f") < F.col("g")).groupBy("f", "g").agg(
-        F.count(F.lit(1)).alias("common_friends"))
-    strangers = shared.join(pairs.select(F.col("member_id").alias("f"), F.col("friend").alias("g")), ["f", "g"], "left_anti")
+    pairs = Scratch(friend_lists.sparkSession, "friend-pairs").save(pairs, "pairs")
+    tasks = _tasks(pairs, F.pow(F.count(F.lit(1)), F.lit(2)) / 2)
+    friends = pairs.select(F.col("member_id").alias("f"), F.col("friend").alias("g"), F.lit(True).alias("friends"))
+    met = _co_listed(pairs, tasks).withColumn("friends", F.lit(False)).unionByName(friends).filter(F.col("f") < F.col("g"))
+    strangers = met.repartition(tasks, "f", "g").groupBy("f", "g").agg(
+        F.count(F.lit(1)).alias("common_friends"), F.max("friends").alias("friends")).filter("not friends")
     return strangers.select(F.inline(F.array(
         F.struct(F.col("f").alias("member_id"), F.col("g").alias("suggested_id"), "common_friends"),
         F.struct(F.col("g").alias("member_id"), F.col("f").alias("suggested_id"), "common_friends"),
